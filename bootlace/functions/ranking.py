@@ -9,16 +9,21 @@ partition numbers its own rows from its offset.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bootlace.session import ensure_checkpoint_dir
 
+# Tasks receive the numbering code itself, so executors need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def with_global_position(df: DataFrame, order: Sequence[Column], out_col: str = "position") -> DataFrame:
     """Add ``out_col``, the 1-based position of each row in ``order``.

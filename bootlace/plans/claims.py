@@ -239,3 +239,8 @@ def full_fraction_identity(
         "n_rows",
         F.coalesce("values_sum", F.lit(0.0)).alias("values_sum"),
     ).orderBy("rep")
+
+
+def median_interval(spark: SparkSession, data_dir: str, *, replicates: int = 200, seed: int = SEED) -> DataFrame:
+    """95% bootstrap percentile interval of the median claim amount."""
+    return iv.median_bootstrap_interval(valued_claims(spark, data_dir), "values", KEY, replicates, seed)
