@@ -11,7 +11,9 @@ steps.  The replicated input is never materialised: weights are recomputed
 from the cached narrow table on every pass.
 
 Families: ``tweedie`` with variance power p (log link), ``gaussian``
-(identity link, one step).
+(identity link, one step).  For 1 < p < 2 each step is a full Newton step
+(the observed information is positive there), which converges in a handful
+of passes; other powers use Fisher scoring.
 """
 
 from __future__ import annotations
@@ -127,7 +129,16 @@ def fit_replicates(
         y = F.col(label).cast("double")
         if family == "gaussian":
             z, ww = y, w
+        elif 1.0 < power < 2.0:
+            # Newton step: for 1 < p < 2 the observed information weight
+            # (2-p) mu^(2-p) - (1-p) y mu^(1-p) is positive on every row.
+            mu = F.exp(eta)
+            m1, m2 = F.pow(mu, 1 - power), F.pow(mu, 2 - power)
+            h = (2 - power) * m2 - (1 - power) * y * m1
+            z = eta + (y * m1 - m2) / h
+            ww = w * h
         else:
+            # Fisher scoring (expected information).
             mu = F.exp(eta)
             z = eta + (y - mu) / mu
             ww = w * F.pow(mu, 2 - power)

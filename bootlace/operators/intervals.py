@@ -275,42 +275,6 @@ def column_summary(df: DataFrame, value: str) -> DataFrame:
     )
 
 
-def weighted_medians(weighted: DataFrame, value: str, *, buckets: int = 1000) -> DataFrame:
-    """Weighted median per replicate: the smallest value whose cumulative
-    weight reaches half the replicate's total weight.  (rep, n, stat).
-
-    Exact, and no replicate's rows are gathered in one task: values are cut
-    into ``buckets`` global quantile buckets, weights are summed per
-    (replicate, bucket) (B x buckets rows), the bucket holding each
-    replicate's half-weight point is found from those sums, and only the rows
-    of that bucket are ranked, per replicate.
-    """
-    from pyspark.ml.feature import Bucketizer
-    from pyspark.sql.window import Window
-
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = weighted.agg(F.percentile_approx(F.col(value), probs, 10 * buckets).alias("q")).first()["q"] or []
-    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="_bucket", handleInvalid="keep").transform(weighted)
-    w = F.col(WEIGHT)
-    per_bucket = bucketed.groupBy(REP, "_bucket").agg(F.sum(w).alias("_w"))
-    by_rep = Window.partitionBy(REP).orderBy("_bucket")
-    cum = per_bucket.withColumn("_cum", F.sum("_w").over(by_rep.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
-        "_total", F.sum("_w").over(Window.partitionBy(REP))
-    )
-    target = cum.where((F.col("_cum") >= F.col("_total") / 2) & (F.col("_cum") - F.col("_w") < F.col("_total") / 2)).select(
-        REP, "_bucket", (F.col("_total") / 2 - (F.col("_cum") - F.col("_w"))).alias("_need"), F.col("_total").alias("n")
-    )
-    in_target = bucketed.join(target, [REP, "_bucket"], "inner")
-    per_value = in_target.groupBy(REP, value).agg(F.sum(w).alias("_w"), F.first("_need").alias("_need"), F.first("n").alias("n"))
-    by_value = Window.partitionBy(REP).orderBy(value)
-    ranked = per_value.withColumn("_cum", F.sum("_w").over(by_value.rowsBetween(Window.unboundedPreceding, 0)))
-    first = ranked.where(F.col("_cum") >= F.col("_need")).groupBy(REP).agg(
-        F.min(F.col(value)).alias("stat"), F.first("n").alias("n")
-    )
-    return first.select(REP, F.col("n").cast("long").alias("n"), "stat")
-
-
 def median_bootstrap_interval(
     df: DataFrame,
     value: str,
@@ -322,8 +286,57 @@ def median_bootstrap_interval(
     buckets: int = 1000,
 ) -> DataFrame:
     """Percentile interval of the weighted median over B Poisson row
-    bootstraps; the full-data median rides along as replicate -1."""
-    weighted = rs.poisson_weights(df.select(key, value), key, num_replicates, seed, include_full=True)
-    per_rep = weighted_medians(weighted, value, buckets=buckets).withColumn("sd", F.lit(None).cast("double"))
+    bootstraps; the full-data median rides along as replicate -1.
+
+    A replicate's median is the smallest value whose cumulative weight
+    reaches half its total weight.  It is found exactly without gathering a
+    replicate's rows in one task:
+
+    1. the values are cut into ``buckets`` buckets at approximate quantiles
+       of the data (the bucket index is computed once per row);
+    2. weights are summed per (replicate, bucket), B x buckets rows, and the
+       bucket holding each replicate's half-weight point is read off their
+       running sums;
+    3. only rows of those few buckets are drawn again (draws depend only on
+       seed, replicate and key, so they are the same draws) and ranked within
+       their replicate's target bucket.
+    """
+    from pyspark.ml.feature import Bucketizer
+    from pyspark.sql.window import Window
+
+    base = df.select(key, value)
+    qs = [i / buckets for i in range(1, buckets)]
+    cuts = base.agg(F.percentile_approx(F.col(value), qs, 10 * buckets).alias("q")).first()["q"] or []
+    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="_bucket").transform(base)
+    bucketed = bucketed.withColumn("_bucket", F.col("_bucket").cast("int"))
+
+    weighted = rs.poisson_weights(bucketed, key, num_replicates, seed, include_full=True)
+    w = F.col(WEIGHT)
+    per_bucket = weighted.groupBy(REP, "_bucket").agg(F.sum(w).alias("_w"))
+    running = Window.partitionBy(REP).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    cum = per_bucket.withColumn("_cum", F.sum("_w").over(running)).withColumn(
+        "_total", F.sum("_w").over(Window.partitionBy(REP))
+    )
+    half = F.col("_total") / 2
+    target = cum.where((F.col("_cum") >= half) & (F.col("_cum") - F.col("_w") < half)).select(
+        REP, "_bucket", (half - (F.col("_cum") - F.col("_w"))).alias("_need"), F.col("_total").alias("n")
+    )
+    # At most B + 1 rows: one target bucket per replicate.
+    target = F.broadcast(target)
+    hit = bucketed.join(target.select("_bucket").distinct(), "_bucket", "left_semi")
+    redrawn = rs.poisson_weights(hit, key, num_replicates, seed, include_full=True)
+    in_target = redrawn.join(target, [REP, "_bucket"], "inner")
+    per_value = in_target.groupBy(REP, value).agg(
+        F.sum(w).alias("_w"), F.first("_need").alias("_need"), F.first("n").alias("n")
+    )
+    by_value = Window.partitionBy(REP).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = per_value.withColumn("_cum", F.sum("_w").over(by_value))
+    per_rep = (
+        ranked.where(F.col("_cum") >= F.col("_need"))
+        .groupBy(REP)
+        .agg(F.min(F.col(value)).alias("stat"), F.first("n").cast("long").alias("n"))
+        .withColumn("sd", F.lit(None).cast("double"))
+    )
     out = _summarise_replicates(per_rep, probs)
     return out.select("n_rows", F.col("mean").alias("median"), "n_replicates", "lower", "upper")

@@ -23,6 +23,7 @@ from bootlace.functions import draws
 REP = "rep"
 WEIGHT = "weight"
 _HASH = "_draw_hash"
+_U = "_draw_u"
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -50,21 +51,27 @@ def poisson_weights(
     mean: float = 1.0,
     stream: str = draws.STREAM_ROW,
     include_full: bool = False,
-    keep_zero: bool = False,
+    drop_zero: bool = False,
 ) -> DataFrame:
     """Poisson(mean) bootstrap weights per (replicate, key): the repeatable
     form of ``df.sample(withReplacement=True, fraction=mean)`` run B times.
 
-    Rows with weight 0 are dropped unless ``keep_zero``; replicate -1 (with
-    ``include_full``) has weight 1 on every row.
+    Replicate -1 (with ``include_full``) has weight 1 on every row.  Rows
+    drawn zero times stay in (they add nothing to weighted sums, and a filter
+    on the weight would be evaluated apart from the projection that computes
+    it); ``drop_zero`` removes them, for replicate tables that list draws.
     """
     keyed = df.withColumn(_HASH, draws.key_hash(seed, stream, _keys(key)))
     out = with_replicates(keyed, num_replicates, include_full=include_full)
-    w = draws.poisson(draws.uniform32(F.col(_HASH), F.col(REP)), mean)
+    # The uniform draw gets its own projection: the Poisson CASE chain reads
+    # it many times, and the optimizer keeps a non-cheap expression that is
+    # read more than once in its own projection, so it is hashed once.
+    out = out.withColumn(_U, draws.uniform32(F.col(_HASH), F.col(REP)))
+    w = draws.poisson(F.col(_U), mean)
     if include_full:
         w = F.when(F.col(REP) < 0, F.lit(1)).otherwise(w)
-    out = out.withColumn(WEIGHT, w).drop(_HASH)
-    return out if keep_zero else out.where(F.col(WEIGHT) > 0)
+    out = out.withColumn(WEIGHT, w).drop(_HASH, _U)
+    return out.where(F.col(WEIGHT) > 0) if drop_zero else out
 
 
 def bernoulli_keep(
@@ -95,9 +102,9 @@ def sample_with_replacement(
 ) -> DataFrame:
     """One Poisson bootstrap sample: each key gets a Poisson(fraction) copy
     count in ``weight``; keys drawn zero times are left out."""
-    keyed = df.withColumn(_HASH, draws.key_hash(seed, draws.STREAM_ROW, _keys(key)))
-    w = draws.poisson(draws.uniform32(F.col(_HASH), rep), fraction)
-    return keyed.withColumn(WEIGHT, w).drop(_HASH).where(F.col(WEIGHT) > 0)
+    keyed = df.withColumn(_U, draws.uniform32(draws.key_hash(seed, draws.STREAM_ROW, _keys(key)), rep))
+    w = draws.poisson(F.col(_U), fraction)
+    return keyed.withColumn(WEIGHT, w).drop(_U).where(F.col(WEIGHT) > 0)
 
 
 def sample_without_replacement(

@@ -211,7 +211,7 @@ def policy_subsample_replicates(
 def policy_bootstrap_replicates(spark: SparkSession, data_dir: str, *, replicates: int = 20, seed: int = SEED) -> DataFrame:
     """Clustered bootstrap as policy weights: (rep, policyid, weight, n_rows)."""
     sizes = policy_sizes(spark, data_dir)
-    out = rs.poisson_weights(sizes, CLUSTER, replicates, seed, stream=draws.STREAM_CLUSTER)
+    out = rs.poisson_weights(sizes, CLUSTER, replicates, seed, stream=draws.STREAM_CLUSTER, drop_zero=True)
     return out.select(
         F.col(rs.REP).cast("int").alias("rep"), CLUSTER, F.col(rs.WEIGHT).cast("int").alias("weight"), "n_rows"
     )

@@ -98,13 +98,6 @@ def tweedie_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         df.unpersist()
 
 
-def _bootstrap_fits(spark: SparkSession, data_dir: str, replicates: int, seed: int, family: str = "tweedie"):
-    df = usable_sim(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    replicated = bootstrap_replicated(df, replicates, seed)
-    fits = fit_tweedie(df, replicated, family=family)
-    return df, replicated, fits
-
-
 def gaussian_bootstrap_fits(spark: SparkSession, data_dir: str, *, replicates: int = 10, seed: int = SEED) -> DataFrame:
     """Plain weighted least squares of the label on the eight predictors on
     each row bootstrap: (rep, term, estimate, n_rows)."""
@@ -162,17 +155,20 @@ def tweedie_bootstrap_metrics(
     )
 
 
-def tweedie_coef_intervals(spark: SparkSession, data_dir: str, *, replicates: int = 10, seed: int = SEED) -> DataFrame:
-    """Per term: full-data estimate, and over converged bootstrap fits the
-    mean, standard error and interpolated 2.5% / 97.5% percentiles."""
+def _full_and_bootstrap_fits(spark: SparkSession, data_dir: str, replicates: int, seed: int) -> dict[int, glm.GlmFit]:
+    """The full-data fit (rep -1) and the B bootstrap fits, grown together:
+    every IRLS pass serves all of them."""
     df = usable_sim(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        full = fit_tweedie(df, full_replicate(df))
-        boot = fit_tweedie(df, bootstrap_replicated(df, replicates, seed))
+        return fit_tweedie(df, rs.poisson_weights(df, KEY, replicates, seed, include_full=True))
     finally:
         df.unpersist()
-    fits = dict(boot)
-    fits[-1] = full[-1]
+
+
+def tweedie_coef_intervals(spark: SparkSession, data_dir: str, *, replicates: int = 10, seed: int = SEED) -> DataFrame:
+    """Per term: full-data estimate, and over converged bootstrap fits the
+    mean, standard error and interpolated 2.5% / 97.5% percentiles."""
+    fits = _full_and_bootstrap_fits(spark, data_dir, replicates, seed)
     table = _coefficient_table(spark, fits)
     order = F.create_map(*[v for i, t in enumerate(["intercept"] + PREDICTORS) for v in (F.lit(t), F.lit(i))])
     is_full = F.col("rep") < 0
@@ -200,22 +196,19 @@ def tweedie_prediction_intervals(
 ) -> DataFrame:
     """Every usable policy's fitted mean from the full fit, with the smallest
     and largest fitted mean over the bootstrap fits."""
-    df = usable_sim(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        full = fit_tweedie(df, full_replicate(df))[-1]
-        boot = fit_tweedie(df, bootstrap_replicated(df, replicates, seed))
-    finally:
-        df.unpersist()
+    fits = _full_and_bootstrap_fits(spark, data_dir, replicates, seed)
+    full = fits[-1]
 
     def mean_of(fit: glm.GlmFit):
         coef = F.array(*[F.lit(float(v)) for v in fit.vector()])
         return F.exp(glm.linear_predictor(coef, PREDICTORS))
 
-    reps = [f for _, f in sorted(boot.items()) if f.converged and f.intercept is not None]
+    reps = [f for r, f in sorted(fits.items()) if r >= 0 and f.converged and f.intercept is not None]
     fitted = mean_of(full)
     if reps:
         means = [mean_of(f) for f in reps]
-        lower, upper = F.least(*means) if len(means) > 1 else means[0], F.greatest(*means) if len(means) > 1 else means[0]
+        lower = F.least(*means) if len(means) > 1 else means[0]
+        upper = F.greatest(*means) if len(means) > 1 else means[0]
     else:
         lower = upper = F.lit(None).cast("double")
     return usable_sim(spark, data_dir).select(KEY, fitted.alias("fitted"), lower.alias("lower"), upper.alias("upper"))
@@ -232,7 +225,7 @@ def zero_share_interval(spark: SparkSession, data_dir: str, *, replicates: int =
 def bootstrap_weight_table(spark: SparkSession, data_dir: str, *, replicates: int = 10, seed: int = SEED) -> DataFrame:
     """B row bootstraps as weights: (rep, sim_id, weight >= 1)."""
     df = distinct_rows(simdata(spark, data_dir).select(KEY), KEY)
-    out = rs.poisson_weights(df, KEY, replicates, seed)
+    out = rs.poisson_weights(df, KEY, replicates, seed, drop_zero=True)
     return out.select(F.col(rs.REP).cast("int").alias("rep"), KEY, F.col(rs.WEIGHT).cast("int").alias("weight"))
 
 

@@ -129,8 +129,8 @@ def online_bootstrap_means(
     )
     h = draws.key_hash(seed, draws.STREAM_ROW, ["row_id"])
     exploded = rows.withColumn("_h", h).withColumn("rep", F.explode(draws.replicate_ids(replicates)))
-    w = draws.poisson(draws.uniform32(F.col("_h"), F.col("rep")), 1.0)
-    weighted = exploded.withColumn("weight", w).where(F.col("weight") > 0)
+    exploded = exploded.withColumn("_u", draws.uniform32(F.col("_h"), F.col("rep")))
+    weighted = exploded.withColumn("weight", draws.poisson(F.col("_u"), 1.0)).where(F.col("weight") > 0)
     sums = weighted.groupBy("rep").agg(
         F.sum("weight").cast("long").alias("n_rows"), F.sum(F.col("weight") * F.col("values")).alias("sum_wx")
     )
