@@ -21,9 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def fit_concurrently(fit_one: Callable[[int], list[tuple]], reps: Sequence[int], parallelism: int) -> list[tuple]:
+def fit_concurrently(
+    spark: SparkSession, fit_one: Callable[[int], list[tuple]], reps: Sequence[int], parallelism: int
+) -> list[tuple]:
     """Call ``fit_one(rep)`` for every replicate with at most ``parallelism``
-    at a time; concatenate their rows in replicate order."""
+    at a time; concatenate their rows in replicate order.  Threads inherit
+    the session's job tags and local properties."""
     if parallelism < 1:
         raise ValueError(f"parallelism must be at least 1, got {parallelism}")
     reps = list(reps)
@@ -31,7 +34,7 @@ def fit_concurrently(fit_one: Callable[[int], list[tuple]], reps: Sequence[int],
         results = [fit_one(r) for r in reps]
     else:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(inheritable_thread_target(fit_one), reps))
+            results = list(pool.map(inheritable_thread_target(spark)(fit_one), reps))
     rows: list[tuple] = []
     for r in results:
         rows.extend(r)

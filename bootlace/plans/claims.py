@@ -109,20 +109,22 @@ def policy_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- table hygiene and profiles -----------------------------------------
 
 
-CLAIM_CHECKS = [
-    ("null_policyid", F.col(CLUSTER).isNull()),
-    ("null_age", F.col("age").isNull()),
-    ("null_value", F.col("values").isNull()),
-    ("nan_value", F.isnan(F.col("values"))),
-    ("negative_value", F.col("values") < 0),
-]
+def claim_checks() -> list:
+    """Checks in order, as (reason, failing condition)."""
+    return [
+        ("null_policyid", F.col(CLUSTER).isNull()),
+        ("null_age", F.col("age").isNull()),
+        ("null_value", F.col("values").isNull()),
+        ("nan_value", F.isnan(F.col("values"))),
+        ("negative_value", F.col("values") < 0),
+    ]
 
 
 def claims_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the quarantine table (row_id, reason) and the clean claims, each
     row_id once; return the quarantine table."""
     output = output or new_path(spark, "policy_claims_validation")
-    q_path, _ = quality.write_quarantine(claims(spark, data_dir), KEY, CLAIM_CHECKS, output)
+    q_path, _ = quality.write_quarantine(claims(spark, data_dir), KEY, claim_checks(), output)
     return spark.read.parquet(q_path)
 
 

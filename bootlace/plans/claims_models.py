@@ -172,7 +172,7 @@ def concurrent_subsample_fits(
         return _fit_rows(g, [rep], cx, cy)
 
     try:
-        rows = rf.fit_concurrently(fit_one, range(replicates), parallelism)
+        rows = rf.fit_concurrently(spark, fit_one, range(replicates), parallelism)
     finally:
         units.unpersist()
     return spark.createDataFrame(rows, COEF_SCHEMA)

@@ -65,12 +65,14 @@ def sim_tweedie_glm_bootstrap(
     return f"{output}/metrics"
 
 
-GBM_CHECKS = [
-    ("null_key", F.col("policyid").isNull()),
-    ("null_predictor", F.col("age").isNull()),
-    ("null_label", F.col("values").isNull() | F.isnan("values")),
-    ("negative_label", F.col("values") < 0),
-]
+def gbm_checks() -> list:
+    """Checks in order, as (reason, failing condition)."""
+    return [
+        ("null_key", F.col("policyid").isNull()),
+        ("null_predictor", F.col("age").isNull()),
+        ("null_label", F.col("values").isNull() | F.isnan("values")),
+        ("negative_label", F.col("values") < 0),
+    ]
 
 
 def policy_tweedie_gbm_bootstrap(
@@ -79,7 +81,7 @@ def policy_tweedie_gbm_bootstrap(
     """50-tree Tweedie boosting of value on age on each clustered sample;
     writes the quarantined rows and per-replicate training metrics."""
     raw = read_input(spark, input_path, "policy_claims")
-    quarantine, _ = quality.split_quarantine(raw, "row_id", GBM_CHECKS)
+    quarantine, _ = quality.split_quarantine(raw, "row_id", gbm_checks())
     quarantine.select("row_id", "reason").write.mode("overwrite").parquet(f"{output}/quarantine")
     df = cm.usable_fit_rows(raw, non_negative=True)
     fitted = cm.gbm_subsample_metrics(df, replicates=replicates, fraction=fraction, seed=seed)

@@ -1,6 +1,6 @@
 """Queries over the simulated policies: Tweedie claim-cost regression.
 
-The model is the one the bootstrapped GLM example asks for: label
+The model: label
 ``y_tweedie1``, predictors ind1, x1, x2, x4, x5, log_ga1, log_ga2 and the
 interaction log_ga1_x2 = log_ga1 * x2, variance power 1.8, log link, no
 penalty.  Replicates are Poisson(1) row bootstraps keyed by ``sim_id``.
@@ -28,12 +28,14 @@ PREDICTORS = BASE_PREDICTORS + ["log_ga1_x2"]
 DESIGN_CANDIDATES = ["ind1", "ind2", "x1", "x2", "x3", "x4", "x5", "x6", "x7", "x8", "log_ga1", "log_ga2"]
 POWER = 1.8
 
-SIM_CHECKS = [
-    ("null_label", F.col(LABEL).isNull()),
-    ("nan_label", F.isnan(F.col(LABEL))),
-    ("negative_label", F.col(LABEL) < 0),
-    ("null_predictor", quality.any_of([quality.null_or_nan(c) for c in BASE_PREDICTORS])),
-]
+def sim_checks() -> list:
+    """Checks in order, as (reason, failing condition)."""
+    return [
+        ("null_label", F.col(LABEL).isNull()),
+        ("nan_label", F.isnan(F.col(LABEL))),
+        ("negative_label", F.col(LABEL) < 0),
+        ("null_predictor", quality.any_of([quality.null_or_nan(c) for c in BASE_PREDICTORS])),
+    ]
 
 
 def simdata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +234,7 @@ def bootstrap_weight_table(spark: SparkSession, data_dir: str, *, replicates: in
 def sim_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write quarantined simulated rows with reasons and the clean rows."""
     output = output or new_path(spark, "simdata_validation")
-    q_path, _ = quality.write_quarantine(simdata(spark, data_dir), KEY, SIM_CHECKS, output)
+    q_path, _ = quality.write_quarantine(simdata(spark, data_dir), KEY, sim_checks(), output)
     return spark.read.parquet(q_path)
 
 

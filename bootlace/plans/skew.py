@@ -48,8 +48,8 @@ def skew_sorted_means(spark: SparkSession, data_dir: str, *, replicates: int = 1
 
 
 def skew_truncated_interval(spark: SparkSession, data_dir: str, *, replicates: int = 1000, seed: int = SEED) -> DataFrame:
-    """The original form of the interval: each replicate mean truncated to a
-    whole number toward zero before the percentiles are taken."""
+    """The interval with each replicate mean truncated to a whole number
+    toward zero before the percentiles are taken, as integer reports do."""
     s = iv.row_bootstrap_interval(usable_skew(spark, data_dir), "values", KEY, replicates, seed, truncate=True)
     return s.select("n_replicates", "lower", "upper")
 
