@@ -246,3 +246,54 @@ def full_fraction_identity(
 def median_interval(spark: SparkSession, data_dir: str, *, replicates: int = 200, seed: int = SEED) -> DataFrame:
     """95% bootstrap percentile interval of the median claim amount."""
     return iv.median_bootstrap_interval(valued_claims(spark, data_dir), "values", KEY, replicates, seed)
+
+
+# ---- SQL statements of the deterministic claim queries (DuckDB dialect) ----
+
+DISTINCT_POLICIES_SQL = """
+SELECT DISTINCT policyid FROM policy_claims WHERE policyid IS NOT NULL
+"""
+
+CLUSTER_SIZE_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT row_id, policyid FROM policy_claims WHERE policyid IS NOT NULL),
+s AS (SELECT policyid, count(*) AS n_rows FROM d GROUP BY policyid)
+SELECT policyid,
+       n_rows,
+       CAST(n_rows AS DOUBLE) / CAST(sum(n_rows) OVER () AS DOUBLE) AS share,
+       CAST(row_number() OVER (ORDER BY n_rows DESC, policyid ASC) AS INTEGER) AS size_rank
+FROM s
+"""
+
+POLICY_AGE_CONFLICTS_SQL = """
+WITH d AS (SELECT DISTINCT row_id, policyid, age FROM policy_claims
+           WHERE policyid IS NOT NULL AND age IS NOT NULL),
+a AS (SELECT policyid, age, count(*) AS cnt FROM d GROUP BY policyid, age)
+SELECT policyid,
+       CAST(count(*) AS INTEGER) AS n_ages,
+       min(age) AS min_age,
+       max(age) AS max_age,
+       first(age ORDER BY cnt DESC, age ASC) AS modal_age,
+       CAST(sum(cnt) - max(cnt) AS BIGINT) AS n_off
+FROM a GROUP BY policyid HAVING count(*) >= 2
+"""
+
+CLAIMS_QUARANTINE_SQL = """
+SELECT row_id, reason FROM (
+  SELECT DISTINCT row_id,
+    CASE WHEN policyid IS NULL THEN 'null_policyid'
+         WHEN age IS NULL THEN 'null_age'
+         WHEN "values" IS NULL THEN 'null_value'
+         WHEN isnan("values") THEN 'nan_value'
+         WHEN "values" < 0 THEN 'negative_value' END AS reason
+  FROM policy_claims)
+WHERE reason IS NOT NULL
+"""
+
+FULL_FRACTION_TOTALS_SQL = """
+WITH d AS (SELECT DISTINCT row_id, policyid, "values" AS v FROM policy_claims WHERE policyid IS NOT NULL)
+SELECT CAST(rep AS INTEGER) AS rep,
+       (SELECT count(DISTINCT policyid) FROM d) AS n_policies,
+       (SELECT count(*) FROM d) AS n_rows,
+       (SELECT coalesce(sum(v) FILTER (WHERE v IS NOT NULL AND NOT isnan(v)), 0.0) FROM d) AS values_sum
+FROM range(10) t(rep)
+"""

@@ -290,3 +290,13 @@ def gbm_prediction_intervals(
         F.min("prediction").alias("lower"),
         F.max("prediction").alias("upper"),
     )
+
+
+# Ordinary least squares of value on age, as SQL (DuckDB dialect).
+LINEAR_FIT_SQL = """
+WITH d AS (SELECT DISTINCT row_id, age, "values" AS v FROM policy_claims
+           WHERE age IS NOT NULL AND "values" IS NOT NULL AND NOT isnan("values"))
+SELECT 'intercept' AS term, regr_intercept(v, age) AS estimate, count(*) AS n_rows FROM d
+UNION ALL
+SELECT 'age' AS term, regr_slope(v, age) AS estimate, count(*) AS n_rows FROM d
+"""

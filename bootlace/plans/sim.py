@@ -280,3 +280,23 @@ def predictor_design_check(spark: SparkSession, data_dir: str, *, rel_tol: float
                 break
         out.append((x, nd, nd <= 1, multiple))
     return spark.createDataFrame(out, "predictor string, n_distinct long, is_constant boolean, multiple_of string")
+
+
+# Deterministic simulated-policy queries as SQL (DuckDB dialect).
+SIM_QUARANTINE_SQL = """
+SELECT sim_id, reason FROM (
+  SELECT DISTINCT sim_id,
+    CASE WHEN y_tweedie1 IS NULL THEN 'null_label'
+         WHEN isnan(y_tweedie1) THEN 'nan_label'
+         WHEN y_tweedie1 < 0 THEN 'negative_label'
+         WHEN ind1 IS NULL OR x1 IS NULL OR isnan(x1) OR x2 IS NULL OR isnan(x2)
+           OR x4 IS NULL OR isnan(x4) OR x5 IS NULL OR isnan(x5)
+           OR log_ga1 IS NULL OR isnan(log_ga1) OR log_ga2 IS NULL OR isnan(log_ga2)
+         THEN 'null_predictor' END AS reason
+  FROM simdata)
+WHERE reason IS NOT NULL
+"""
+
+MODELLING_COLUMNS_SQL = """
+SELECT y_tweedie1, ind1, x1, x2, x4, x5, log_ga1, log_ga2, log_ga1 * x2 AS log_ga1_x2 FROM simdata
+"""

@@ -58,3 +58,17 @@ def skew_interval(spark: SparkSession, data_dir: str, *, replicates: int = 1000,
     """Full-precision 95% bootstrap interval of the mean."""
     s = iv.row_bootstrap_interval(usable_skew(spark, data_dir), "values", KEY, replicates, seed)
     return s.select("n_rows", "mean", "n_replicates", "lower", "upper")
+
+
+# Summary and exact percentiles of the usable measure, as SQL (DuckDB dialect).
+SKEW_SUMMARY_SQL = """
+WITH u AS (SELECT DISTINCT row_id, "values" AS v FROM skewdata WHERE "values" IS NOT NULL AND NOT isnan("values"))
+SELECT count(*) AS n_rows, avg(v) AS mean, stddev_samp(v) AS sd FROM u
+"""
+
+SKEW_PERCENTILES_SQL = """
+WITH u AS (SELECT DISTINCT row_id, "values" AS v FROM skewdata WHERE "values" IS NOT NULL AND NOT isnan("values"))
+SELECT 0.025 :: DOUBLE AS p, quantile_cont(v, 0.025) AS value FROM u
+UNION ALL SELECT 0.5 :: DOUBLE, quantile_cont(v, 0.5) FROM u
+UNION ALL SELECT 0.975 :: DOUBLE, quantile_cont(v, 0.975) FROM u
+"""
