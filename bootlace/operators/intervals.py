@@ -56,8 +56,10 @@ def bootstrap_means(
     spark: SparkSession, df: DataFrame, value: str, key: str, num_replicates: int, seed: int, *, ratio: float = 1.0
 ) -> DataFrame:
     """Mean of each of B Poisson(ratio) row bootstraps: (rep, n_rows, statistic)."""
-    weighted = rs.poisson_weights(df.select(key, value), key, num_replicates, seed, mean=ratio)
-    stats = replicate_means(weighted, value)
+    sums = rs.replicate_sums(df, key, num_replicates, seed, {"_s": F.col(value)}, mean=ratio)
+    stats = sums.select(
+        REP, F.col("n").cast("long").alias("n_rows"), _div(F.col("_s"), F.col("n").cast("double")).alias("statistic")
+    )
     return complete_replicates(spark, stats, num_replicates).orderBy(REP)
 
 
@@ -86,14 +88,15 @@ def row_bootstrap_interval(
     the percentiles; ``approximate`` uses ``percentile_approx`` over the
     replicate means, for very large B.
     """
-    x = "_x"
-    base = df.select(key, (indicator.cast("double") if indicator is not None else F.col(value)).alias(x))
-    weighted = rs.poisson_weights(base, key, num_replicates, seed, include_full=True)
-    w = F.col(WEIGHT)
-    per_rep = weighted.groupBy(REP).agg(
-        F.sum(w).cast("long").alias("n"),
-        _div(F.sum(w * F.col(x)), F.sum(w).cast("double")).alias("stat"),
-        F.stddev_samp(F.when(F.col(REP) < 0, F.col(x))).alias("sd"),
+    x = indicator.cast("double") if indicator is not None else F.col(value).cast("double")
+    sums = rs.replicate_sums(df, key, num_replicates, seed, {"_s": x, "_ss": x * x}, include_full=True)
+    n = F.col("n").cast("double")
+    var = _div(F.col("_ss") - F.col("_s") * F.col("_s") / n, n - 1)
+    per_rep = sums.select(
+        REP,
+        F.col("n").cast("long").alias("n"),
+        _div(F.col("_s"), n).alias("stat"),
+        F.when((F.col(REP) < 0) & (n > 1), F.sqrt(F.greatest(var, F.lit(0.0)))).alias("sd"),
     )
     return _summarise_replicates(per_rep, probs, truncate=truncate, approximate=approximate, accuracy=accuracy)
 
@@ -164,16 +167,22 @@ def cluster_bootstrap_interval(
 
     One row: n_policies, n_rows, mean, n_replicates, lower, upper.
     """
-    sums = cluster_sums(df, cluster, value)
-    weighted = rs.poisson_weights(
-        sums, cluster, num_replicates, seed, stream=draws.STREAM_CLUSTER, include_full=True
+    units = cluster_sums(df, cluster, value)
+    sums = rs.replicate_sums(
+        units,
+        cluster,
+        num_replicates,
+        seed,
+        {"_rows": F.col("_n"), "_s": F.col("_s")},
+        stream=draws.STREAM_CLUSTER,
+        include_full=True,
     )
-    w = F.col(WEIGHT)
-    per_rep = weighted.groupBy(REP).agg(
-        F.sum(w * F.col("_n")).cast("long").alias("n"),
-        _div(F.sum(w * F.col("_s")), F.sum(w * F.col("_n")).cast("double")).alias("stat"),
+    per_rep = sums.select(
+        REP,
+        F.col("_rows").cast("long").alias("n"),
+        _div(F.col("_s"), F.col("_rows").cast("double")).alias("stat"),
         F.lit(None).cast("double").alias("sd"),
-        F.count(F.lit(1)).alias("k"),
+        F.col("n").alias("k"),
     )
     out = _summarise_replicates(
         per_rep, probs, extra=[F.coalesce(F.max(F.when(F.col(REP) < 0, F.col("k"))), F.lit(0)).cast("long").alias("n_policies")]
@@ -224,11 +233,10 @@ def per_cluster_intervals(
     passes over its own rows, aggregated per (cluster, rep) before the
     shuffle, so a hot cluster is spread over the tasks that read it.
     """
-    weighted = rs.poisson_weights(df.select(cluster, key, value), key, num_replicates, seed, include_full=True)
-    w = F.col(WEIGHT)
-    per_rep = weighted.groupBy(cluster, REP).agg(
-        F.sum(w).alias("n"), _div(F.sum(w * F.col(value)), F.sum(w).cast("double")).alias("stat")
+    sums = rs.replicate_sums(
+        df, key, num_replicates, seed, {"_s": F.col(value)}, group_cols=[cluster], include_full=True
     )
+    per_rep = sums.select(cluster, REP, F.col("n"), _div(F.col("_s"), F.col("n").cast("double")).alias("stat"))
     full = F.col(REP) < 0
     rep_stat = F.when(~full, F.col("stat"))
     out = per_rep.groupBy(cluster).agg(

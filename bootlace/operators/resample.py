@@ -183,3 +183,61 @@ def assign_stratified_fold(
 
 def weight_col() -> Column:
     return F.col(WEIGHT)
+
+
+def replicate_sums(
+    df: DataFrame,
+    key: str | Sequence[str],
+    num_replicates: int,
+    seed: int,
+    sums: dict[str, Column],
+    *,
+    group_cols: Sequence[str] = (),
+    mean: float = 1.0,
+    stream: str = draws.STREAM_ROW,
+    include_full: bool = False,
+) -> DataFrame:
+    """Poisson-weighted sums per replicate (and group), two replicates per row.
+
+    Gives, per ``group_cols`` and ``rep``, ``n`` = sum of weights and, for
+    each ``name -> expr`` of ``sums``, ``name`` = sum(weight * expr).  The
+    draws are those of :func:`poisson_weights`: replicates 2j and 2j+1 take
+    the two halves of one hash, so here each row is repeated once per *pair*
+    of replicates, hashed once, and both halves are summed side by side; the
+    pairs are unfolded into replicates after the aggregation, when only a few
+    rows per group are left.  With ``include_full`` replicate -1 (weight 1 on
+    every row) carries the full-data sums.
+    """
+    pairs = (int(num_replicates) + 1) // 2
+    start = -1 if include_full else 0
+    keyed = df.select(*group_cols, *[e.alias(n) for n, e in sums.items()], draws.key_hash(seed, stream, _keys(key)).alias(_HASH))
+    exploded = keyed.withColumn("_pair", F.explode(F.sequence(F.lit(start), F.lit(pairs - 1))))
+    h = F.xxhash64(F.col(_HASH), F.col("_pair"))
+    exploded = exploded.withColumn("_u0", h.bitwiseAND(F.lit(draws.MASK32))).withColumn(
+        "_u1", F.shiftrightunsigned(h, 32)
+    )
+    full = F.col("_pair") < 0
+    w0 = F.when(full, F.lit(1)).otherwise(draws.poisson(F.col("_u0"), mean))
+    w1 = F.when(full, F.lit(0)).otherwise(draws.poisson(F.col("_u1"), mean))
+    weighted = exploded.select(*group_cols, "_pair", *sums.keys(), w0.alias("_w0"), w1.alias("_w1"))
+    aggs = []
+    for i in (0, 1):
+        w = F.col(f"_w{i}")
+        aggs.append(F.sum(w).alias(f"n_{i}"))
+        aggs += [F.sum(w * F.col(n)).alias(f"{n}_{i}") for n in sums]
+    per_pair = weighted.groupBy(*group_cols, "_pair").agg(*aggs)
+    # Pair -1 is the full data: its first half is replicate -1, its second
+    # half (all weights 0) becomes -2 and is dropped, as is replicate B when
+    # B is odd.
+    halves = F.array(
+        *[
+            F.struct(
+                F.when(full, F.lit(-1 - i)).otherwise(F.col("_pair") * 2 + i).alias(REP),
+                F.col(f"n_{i}").alias("n"),
+                *[F.col(f"{n}_{i}").alias(n) for n in sums],
+            )
+            for i in (0, 1)
+        ]
+    )
+    unfolded = per_pair.select(*group_cols, F.explode(halves).alias("_h")).select(*group_cols, "_h.*")
+    return unfolded.where((F.col(REP) >= -1) & (F.col(REP) < F.lit(int(num_replicates))))

@@ -17,6 +17,7 @@ from bootlace.operators import boosting as gb
 from bootlace.operators import linear as lin
 from bootlace.operators import replicate_fit as rf
 from bootlace.operators import resample as rs
+from bootlace.session import cached
 from bootlace.sources.tables import distinct_rows, is_number, read_table
 
 SEED = 42
@@ -48,9 +49,10 @@ def full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows need age and a usable value only (policy not required).
     """
     df = read_table(spark, data_dir, "policy_claims").select(KEY, X, Y).where(F.col(X).isNotNull() & is_number(Y))
-    df = distinct_rows(df, KEY)
-    cx, cy = _shift(df)
-    g = lin.collect_grams(lin.aggregate_gram(df.withColumn("_g", F.lit(0)), [X], Y, ["_g"], cx=cx, cy=cy), 1, ["_g"], cx, cy)
+    with cached(distinct_rows(df, KEY)) as df:
+        cx, cy = _shift(df)
+        agg = lin.aggregate_gram(df.withColumn("_g", F.lit(0)), [X], Y, ["_g"], cx=cx, cy=cy)
+        g = lin.collect_grams(agg, 1, ["_g"], cx, cy)
     gram = g.get((0,))
     fit = lin.ols(gram) if gram is not None else lin.LinearFit(None, [None], 0.0, 0)
     n = int(round(fit.n))
@@ -108,11 +110,11 @@ def subsample_fits(
 def cluster_bootstrap_fits(spark: SparkSession, data_dir: str, *, replicates: int = 20, seed: int = SEED) -> DataFrame:
     """Weighted OLS on clustered bootstrap replicates (Poisson policy weights):
     (rep, term, estimate, n_rows)."""
-    df = claims_fit_rows(spark, data_dir)
-    cx, cy = _shift(df)
-    units = policy_grams(df, cx, cy)
-    weighted = rs.poisson_weights(units, CLUSTER, replicates, seed, stream=draws.STREAM_CLUSTER)
-    grams = lin.collect_grams(lin.reaggregate_gram(weighted, 1, [rs.REP], F.col(rs.WEIGHT)), 1, [rs.REP], cx, cy)
+    with cached(claims_fit_rows(spark, data_dir)) as df:
+        cx, cy = _shift(df)
+        units = policy_grams(df, cx, cy)
+        weighted = rs.poisson_weights(units, CLUSTER, replicates, seed, stream=draws.STREAM_CLUSTER)
+        grams = lin.collect_grams(lin.reaggregate_gram(weighted, 1, [rs.REP], F.col(rs.WEIGHT)), 1, [rs.REP], cx, cy)
     rows = _fit_rows(grams, range(replicates), cx, cy, with_clusters=False)
     return spark.createDataFrame(rows, "rep int, term string, estimate double, n_rows long")
 
@@ -160,9 +162,10 @@ def concurrent_subsample_fits(
 ) -> DataFrame:
     """The clustered subsample fits, one Spark job per replicate, at most
     ``parallelism`` at a time; equal to the serial run for every parallelism."""
-    df = claims_fit_rows(spark, data_dir)
-    cx, cy = _shift(df)
-    units = policy_grams(df, cx, cy).persist(StorageLevel.MEMORY_AND_DISK)
+    with cached(claims_fit_rows(spark, data_dir)) as df:
+        cx, cy = _shift(df)
+        units = policy_grams(df, cx, cy).persist(StorageLevel.MEMORY_AND_DISK)
+        units.count()
 
     def fit_one(rep: int) -> list[tuple]:
         kept = rs.sample_without_replacement(units, CLUSTER, seed, fraction, rep=rep)
@@ -193,7 +196,8 @@ def write_subsample_fits(
     done = rf.completed_replicates(spark, output, "rep", ["term"], len(TERMS))
     todo = [r for r in (range(replicates) if reps is None else reps) if r not in done]
     if todo:
-        table = subsample_fits(spark, df, replicates=replicates, fraction=fraction, seed=seed, reps=todo)
+        with cached(df):
+            table = subsample_fits(spark, df, replicates=replicates, fraction=fraction, seed=seed, reps=todo)
         rf.write_replicates(table, output, "rep")
     return todo
 

@@ -55,7 +55,7 @@ def sim_tweedie_glm_bootstrap(
     """Tweedie GLM (p = 1.8, log link) on each row bootstrap; writes the
     quarantined rows, their count, and per-replicate training metrics."""
     raw = read_input(spark, input_path, "simdata")
-    quarantine, _ = quality.split_quarantine(raw, sim.KEY, sim.SIM_CHECKS)
+    quarantine, _ = quality.split_quarantine(raw, sim.KEY, sim.sim_checks())
     quarantine.select(sim.KEY, "reason").write.mode("overwrite").parquet(f"{output}/quarantine")
     spark.read.parquet(f"{output}/quarantine").groupBy("reason").count().write.mode("overwrite").parquet(
         f"{output}/quarantine_counts"

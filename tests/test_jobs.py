@@ -53,3 +53,19 @@ def test_grouped_and_concurrent_fits_agree(spark, small_dir):
         assert grouped[k].n_rows == conc[k].n_rows
         if grouped[k].estimate is not None:
             assert grouped[k].estimate == pytest.approx(conc[k].estimate, rel=1e-9)
+
+
+@pytest.mark.parametrize("job", sorted(jobs.JOBS))
+def test_every_job_writes_its_table(spark, small_dir, scratch, job):
+    out = f"{scratch}/{job}"
+    df = jobs.run_on_dir(spark, small_dir, job, out)
+    rows = df.collect()
+    assert rows
+    if job == "sim_tweedie_glm_bootstrap":
+        assert [r.rep for r in sorted(rows, key=lambda r: r.rep)] == list(range(10))
+        assert all(r.converged and r.mean_deviance < r.null_mean_deviance for r in rows)
+        assert spark.read.parquet(f"{out}/quarantine_counts").count() >= 1
+    if job == "policy_tweedie_gbm_bootstrap":
+        assert len(rows) == 10 and len({r.n_rows for r in rows}) == 1 and all(r.r2 >= 0 for r in rows)
+    if job == "skew_mean_interval":
+        assert rows[0].n_replicates == 1000 and rows[0].lower <= rows[0].upper
