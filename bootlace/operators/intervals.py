@@ -234,9 +234,11 @@ def per_cluster_intervals(
     shuffle, so a hot cluster is spread over the tasks that read it.
     """
     sums = rs.replicate_sums(
-        df, key, num_replicates, seed, {"_s": F.col(value)}, group_cols=[cluster], include_full=True
+        df, key, num_replicates, seed, {"_s": F.col(value)}, group_cols=[cluster], include_full=True, bounds="_s"
+    )
+    per_rep = sums.select(
+        cluster, REP, "lo", "hi", F.col("n"), _div(F.col("_s"), F.col("n").cast("double")).alias("stat")
     )
-    per_rep = sums.select(cluster, REP, F.col("n"), _div(F.col("_s"), F.col("n").cast("double")).alias("stat"))
     full = F.col(REP) < 0
     rep_stat = F.when(~full, F.col("stat"))
     out = per_rep.groupBy(cluster).agg(
@@ -244,14 +246,23 @@ def per_cluster_intervals(
         F.max(F.when(full, F.col("stat"))).alias("mean"),
         F.count(rep_stat).cast("int").alias("n_replicates"),
         _percentile_pair(rep_stat, probs).alias("_q"),
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
     )
+
+    # A weighted mean lies between the cluster's smallest and largest value;
+    # clamping removes the rounding of w * x / w (a one-row cluster gets
+    # exactly its value).
+    def clamp(c: Column) -> Column:
+        return F.greatest(F.col("lo"), F.least(F.col("hi"), c.cast("double")))
+
     return out.select(
         cluster,
         "n_rows",
-        "mean",
+        clamp(F.col("mean")).alias("mean"),
         "n_replicates",
-        F.col("_q")[0].cast("double").alias("lower"),
-        F.col("_q")[1].cast("double").alias("upper"),
+        clamp(F.col("_q")[0]).alias("lower"),
+        clamp(F.col("_q")[1]).alias("upper"),
     )
 
 

@@ -196,6 +196,7 @@ def replicate_sums(
     mean: float = 1.0,
     stream: str = draws.STREAM_ROW,
     include_full: bool = False,
+    bounds: str | None = None,
 ) -> DataFrame:
     """Poisson-weighted sums per replicate (and group), two replicates per row.
 
@@ -206,7 +207,9 @@ def replicate_sums(
     of replicates, hashed once, and both halves are summed side by side; the
     pairs are unfolded into replicates after the aggregation, when only a few
     rows per group are left.  With ``include_full`` replicate -1 (weight 1 on
-    every row) carries the full-data sums.
+    every row) carries the full-data sums.  ``bounds`` names one of the sums
+    whose expression's smallest and largest value over the group's rows are
+    returned as ``lo`` and ``hi``.
     """
     pairs = (int(num_replicates) + 1) // 2
     start = -1 if include_full else 0
@@ -225,7 +228,8 @@ def replicate_sums(
         w = F.col(f"_w{i}")
         aggs.append(F.sum(w).alias(f"n_{i}"))
         aggs += [F.sum(w * F.col(n)).alias(f"{n}_{i}") for n in sums]
-    per_pair = weighted.groupBy(*group_cols, "_pair").agg(*aggs)
+    extremes = [F.min(bounds).alias("lo"), F.max(bounds).alias("hi")] if bounds else []
+    per_pair = weighted.groupBy(*group_cols, "_pair").agg(*aggs, *extremes)
     # Pair -1 is the full data: its first half is replicate -1, its second
     # half (all weights 0) becomes -2 and is dropped, as is replicate B when
     # B is odd.
@@ -239,5 +243,6 @@ def replicate_sums(
             for i in (0, 1)
         ]
     )
-    unfolded = per_pair.select(*group_cols, F.explode(halves).alias("_h")).select(*group_cols, "_h.*")
+    kept = ["lo", "hi"] if bounds else []
+    unfolded = per_pair.select(*group_cols, *kept, F.explode(halves).alias("_h")).select(*group_cols, *kept, "_h.*")
     return unfolded.where((F.col(REP) >= -1) & (F.col(REP) < F.lit(int(num_replicates))))
