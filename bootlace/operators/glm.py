@@ -2,7 +2,7 @@
 
 Iteratively reweighted least squares (IRLS) with every step a Spark job:
 the current coefficients of all replicates travel to the executors as a
-literal map keyed by ``rep`` (B x p numbers), each row computes its linear
+broadcast table of B rows keyed by ``rep``, each row computes its linear
 predictor, working response and working weight, and one grouped aggregation
 returns the weighted cross-products of every replicate (see
 :mod:`bootlace.operators.linear`).  The driver solves B small systems and
@@ -63,11 +63,17 @@ class GlmFit:
         return [self.intercept or 0.0] + [c if c is not None else 0.0 for c in self.coef]
 
 
-def _coef_map(fits: dict[int, GlmFit]) -> Column:
-    entries = []
-    for rep, fit in fits.items():
-        entries += [F.lit(int(rep)), F.array(*[F.lit(float(v)) for v in fit.vector()])]
-    return F.create_map(*entries)
+def _with_coefficients(replicated: DataFrame, fits: dict[int, GlmFit]) -> DataFrame:
+    """Attach each replicate's current coefficients (``_b``) and mean label
+    (``_ybar``), keeping only replicates in ``fits``.
+
+    The coefficients are a B-row table joined by broadcast, not literals in
+    the expressions, so every pass runs the same generated code.
+    """
+    spark = replicated.sparkSession
+    rows = [(int(r), [float(v) for v in f.vector()], float(f.mean_label or 0.0)) for r, f in fits.items()]
+    table = spark.createDataFrame(rows, f"{REP} int, _b array<double>, _ybar double")
+    return replicated.join(F.broadcast(table), REP, "inner")
 
 
 def linear_predictor(coef: Column, features: Sequence[str]) -> Column:
@@ -119,12 +125,11 @@ def fit_replicates(
         if rep not in active:
             fit.coef = [None] * p
     steps = 1 if family == "gaussian" else max_iter
+    cy = float(sum(f.intercept or 0.0 for f in active.values()) / len(active)) if active else 0.0
     for _ in range(steps):
         if not active:
             break
-        coef = _coef_map(active)
-        b = F.element_at(coef, F.col(REP))
-        eta = linear_predictor(b, features)
+        eta = linear_predictor(F.col("_b"), features)
         w = F.col(WEIGHT).cast("double")
         y = F.col(label).cast("double")
         if family == "gaussian":
@@ -142,8 +147,7 @@ def fit_replicates(
             mu = F.exp(eta)
             z = eta + (y - mu) / mu
             ww = w * F.pow(mu, 2 - power)
-        cy = float(sum(f.intercept or 0.0 for f in active.values()) / len(active))
-        step_df = replicated.where(F.col(REP).isin(list(active))).select(
+        step_df = _with_coefficients(replicated, active).select(
             REP, ww.alias("_ww"), z.alias("_z"), *[F.col(f).cast("double").alias(f) for f in features]
         )
         grams = lin.collect_grams(
@@ -187,18 +191,15 @@ def fit_metrics(
         return replicated.sparkSession.createDataFrame(
             [], "rep int, n_rows long, mean_deviance double, null_mean_deviance double, rmse double, r2 double"
         )
-    coef = _coef_map(usable)
-    b = F.element_at(coef, F.col(REP))
-    eta = linear_predictor(b, features)
+    eta = linear_predictor(F.col("_b"), features)
     mu = F.exp(eta) if family == "tweedie" else eta
-    ybar_map = F.create_map(*[v for r, f in usable.items() for v in (F.lit(int(r)), F.lit(float(f.mean_label or 0.0)))])
-    ybar = F.element_at(ybar_map, F.col(REP))
+    ybar = F.col("_ybar")
     y = F.col(label).cast("double")
     w = F.col(WEIGHT).cast("double")
     dev = tweedie_unit_deviance(y, mu, power) if family == "tweedie" else (y - mu) * (y - mu)
     dev0 = tweedie_unit_deviance(y, ybar, power) if family == "tweedie" else (y - ybar) * (y - ybar)
     agg = (
-        replicated.where(F.col(REP).isin(list(usable)))
+        _with_coefficients(replicated, usable)
         .groupBy(REP)
         .agg(
             F.sum(w).alias("_n"),

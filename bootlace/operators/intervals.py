@@ -187,7 +187,7 @@ def cluster_bootstrap_interval(
     out = _summarise_replicates(
         per_rep, probs, extra=[F.coalesce(F.max(F.when(F.col(REP) < 0, F.col("k"))), F.lit(0)).cast("long").alias("n_policies")]
     )
-    return out.select("n_policies", "n_rows", "mean", "n_replicates", "lower", "upper")
+    return out.select("n_policies", "n_rows", "mean", "n_replicates", "lower", "upper", "boot_se")
 
 
 def cluster_subsample_means(

@@ -74,7 +74,24 @@ def policy_bootstrap_interval(
     spark: SparkSession, data_dir: str, *, replicates: int = 1000, seed: int = SEED
 ) -> DataFrame:
     """Interval of the mean when whole policies are resampled with replacement."""
-    return iv.cluster_bootstrap_interval(clustered_valued_claims(spark, data_dir), "values", CLUSTER, replicates, seed)
+    s = iv.cluster_bootstrap_interval(clustered_valued_claims(spark, data_dir), "values", CLUSTER, replicates, seed)
+    return s.drop("boot_se")
+
+
+def policy_design_effect(spark: SparkSession, data_dir: str, *, replicates: int = 1000, seed: int = SEED) -> DataFrame:
+    """How much policy clustering widens the standard error of the mean
+    claim amount: the bootstrap standard error when whole policies are
+    resampled against the one when single claims are, on the same claims
+    (those with a policy), and their squared ratio, the design effect."""
+    df = clustered_valued_claims(spark, data_dir)
+    rows = iv.row_bootstrap_interval(df, "values", KEY, replicates, seed).select("n_rows", "boot_se").first()
+    clus = iv.cluster_bootstrap_interval(df, "values", CLUSTER, replicates, seed).select("n_policies", "boot_se").first()
+    row_se, cluster_se = rows["boot_se"], clus["boot_se"]
+    effect = (cluster_se / row_se) ** 2 if row_se and cluster_se is not None else None
+    return spark.createDataFrame(
+        [(int(rows["n_rows"]), int(clus["n_policies"]), row_se, cluster_se, effect)],
+        "n_rows long, n_policies long, row_se double, cluster_se double, design_effect double",
+    )
 
 
 def policy_subsample_means(
