@@ -46,3 +46,16 @@ def test_deviance_never_rises_and_mean_is_kept(spark):
     assert wmean == pytest.approx(np.mean([y for *_, y in rows]), rel=0.05)
     f = fitted.first()
     assert f.n_rows == 3000 and f.r2 <= 1
+
+
+def test_many_valued_predictor_is_binned(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, float(rng.uniform(0, 100)), float(rng.gamma(2, 1.0))) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k long, x double, y double")
+    bins = gb.predictor_bins(df, ["x"], 16)
+    assert bins["x"] is not None and len(bins["x"]) <= 17
+    binned = gb.apply_bins(df.withColumn("rep", F.lit(0)).withColumn("weight", F.lit(1)), bins)
+    stats = gb.cell_statistics(binned, ["x"], "y", 1.5)
+    assert stats.count() <= 16
+    exact = gb.predictor_bins(df.withColumn("a", (F.col("k") % 5).cast("int")), ["a"], 16)
+    assert exact["a"] is None
