@@ -303,6 +303,8 @@ def median_bootstrap_interval(
     *,
     probs: Sequence[float] = (0.025, 0.975),
     buckets: int = 1000,
+    max_exact_rows: int = 2_000_000,
+    max_levels: int = 4,
 ) -> DataFrame:
     """Percentile interval of the weighted median over B Poisson row
     bootstraps; the full-data median rides along as replicate -1.
@@ -311,41 +313,52 @@ def median_bootstrap_interval(
     reaches half its total weight.  It is found exactly without gathering a
     replicate's rows in one task:
 
-    1. the values are cut into ``buckets`` buckets at approximate quantiles
-       of the data (the bucket index is computed once per row);
-    2. weights are summed per (replicate, bucket), B x buckets rows, and the
-       bucket holding each replicate's half-weight point is read off their
-       running sums;
-    3. only rows of those few buckets are drawn again (draws depend only on
-       seed, replicate and key, so they are the same draws) and ranked within
-       their replicate's target bucket.
+    1. values are cut into ``buckets`` cells at approximate quantiles;
+    2. weights are summed per (replicate, cell), B x buckets rows, and the
+       cell holding each replicate's half-weight point is read off their
+       running sums (with the weight still needed inside it);
+    3. only rows of those few cells stay candidates; while they are more
+       than ``max_exact_rows``, they are cut again at their own quantiles
+       and step 2 repeats inside each replicate's cell;
+    4. the remaining candidates are drawn again (draws depend only on seed,
+       replicate and key, so they are the same draws) and ranked within
+       their replicate's target cell.
     """
     from pyspark.ml.feature import Bucketizer
     from pyspark.sql.window import Window
 
-    base = df.select(key, value)
-    qs = [i / buckets for i in range(1, buckets)]
-    cuts = base.agg(F.percentile_approx(F.col(value), qs, 10 * buckets).alias("q")).first()["q"] or []
-    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="_bucket").transform(base)
-    bucketed = bucketed.withColumn("_bucket", F.col("_bucket").cast("int"))
-
-    weighted = rs.poisson_weights(bucketed, key, num_replicates, seed, include_full=True)
     w = F.col(WEIGHT)
-    per_bucket = weighted.groupBy(REP, "_bucket").agg(F.sum(w).alias("_w"))
-    running = Window.partitionBy(REP).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_bucket.withColumn("_cum", F.sum("_w").over(running)).withColumn(
-        "_total", F.sum("_w").over(Window.partitionBy(REP))
-    )
-    half = F.col("_total") / 2
-    target = cum.where((F.col("_cum") >= half) & (F.col("_cum") - F.col("_w") < half)).select(
-        REP, "_bucket", (half - (F.col("_cum") - F.col("_w"))).alias("_need"), F.col("_total").alias("n")
-    )
-    # At most B + 1 rows: one target bucket per replicate.
-    target = F.broadcast(target)
-    hit = bucketed.join(target.select("_bucket").distinct(), "_bucket", "left_semi")
-    redrawn = rs.poisson_weights(hit, key, num_replicates, seed, include_full=True)
-    in_target = redrawn.join(target, [REP, "_bucket"], "inner")
+    cand = df.select(key, value).withColumn("_cell", F.lit(0).cast("long"))
+    target = None
+    for level in range(max_levels):
+        qs = [i / buckets for i in range(1, buckets)]
+        cuts = cand.agg(F.percentile_approx(F.col(value), qs, 10 * buckets).alias("q")).first()["q"] or []
+        splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
+        width = len(splits) - 1
+        cut = Bucketizer(splits=splits, inputCol=value, outputCol="_b").transform(cand.withColumnRenamed("_cell", "_parent"))
+        cand = cut.withColumn("_cell", F.col("_parent") * width + F.col("_b").cast("long")).drop("_b")
+        weighted = rs.poisson_weights(cand, key, num_replicates, seed, include_full=True)
+        if target is not None:
+            parents = target.select(REP, F.col("_cell").alias("_parent"), "_need", "n")
+            weighted = weighted.join(F.broadcast(parents), [REP, "_parent"], "inner")
+        per_cell = weighted.groupBy(REP, "_cell").agg(
+            F.sum(w).alias("_w"), *([F.first("_need").alias("_need"), F.first("n").alias("n")] if target is not None else [])
+        )
+        running = Window.partitionBy(REP).orderBy("_cell").rowsBetween(Window.unboundedPreceding, 0)
+        cum = per_cell.withColumn("_cum", F.sum("_w").over(running))
+        if target is None:
+            total = F.sum("_w").over(Window.partitionBy(REP))
+            cum = cum.withColumn("n", total).withColumn("_need", total / 2)
+        found = cum.where((F.col("_cum") >= F.col("_need")) & (F.col("_cum") - F.col("_w") < F.col("_need")))
+        # One target cell per replicate: at most B + 1 rows, kept as a small
+        # local table for the next level's joins.
+        target = found.select(REP, "_cell", (F.col("_need") - (F.col("_cum") - F.col("_w"))).alias("_need"), "n")
+        target = target.sparkSession.createDataFrame(target.collect(), target.schema)
+        cand = cand.join(F.broadcast(target.select("_cell").distinct()), "_cell", "left_semi").drop("_parent")
+        if level + 1 >= max_levels or cand.count() <= max_exact_rows:
+            break
+    redrawn = rs.poisson_weights(cand, key, num_replicates, seed, include_full=True)
+    in_target = redrawn.join(F.broadcast(target), [REP, "_cell"], "inner")
     per_value = in_target.groupBy(REP, value).agg(
         F.sum(w).alias("_w"), F.first("_need").alias("_need"), F.first("n").alias("n")
     )
