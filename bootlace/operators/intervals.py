@@ -33,15 +33,6 @@ def truncate_toward_zero(c: Column) -> Column:
     return (F.signum(c) * F.floor(F.abs(c))).cast("double")
 
 
-def replicate_means(weighted: DataFrame, value: str) -> DataFrame:
-    """Weighted mean of ``value`` per replicate: (rep, n_rows, statistic)."""
-    w = F.col(WEIGHT)
-    return weighted.groupBy(REP).agg(
-        F.sum(w).cast("long").alias("n_rows"),
-        _div(F.sum(w * F.col(value)), F.sum(w).cast("double")).alias("statistic"),
-    )
-
-
 def complete_replicates(spark: SparkSession, stats: DataFrame, num_replicates: int) -> DataFrame:
     """Every replicate 0..B-1, with zero rows and NULL statistic where a
     replicate drew nothing.  The statistics side has at most B rows."""

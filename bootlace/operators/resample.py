@@ -181,10 +181,6 @@ def assign_stratified_fold(
     )
 
 
-def weight_col() -> Column:
-    return F.col(WEIGHT)
-
-
 def replicate_sums(
     df: DataFrame,
     key: str | Sequence[str],

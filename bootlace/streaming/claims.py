@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bootlace.functions import draws
+from bootlace.operators import resample as rs
 from bootlace.sources.tables import POLICY_CLAIMS
 
 BATCH = "batch_id"
@@ -120,19 +120,16 @@ def online_bootstrap_means(
     stream: DataFrame, sink: str, checkpoint: str, *, replicates: int = 200, seed: int = 42
 ) -> None:
     """Running Poisson-bootstrap sums per replicate; each usable claim's
-    weight depends only on the seed, the replicate and its row_id, so the
-    final state is the batch bootstrap whatever the batch boundaries."""
+    weight depends only on the seed, the replicate and its row_id (the draws
+    of the batch bootstrap, two replicates per hash), so the final state is
+    the batch bootstrap whatever the batch boundaries."""
     rows = (
         stream.select("row_id", "values")
         .dropDuplicates(["row_id"])
         .where(F.col("values").isNotNull() & ~F.isnan("values"))
     )
-    h = draws.key_hash(seed, draws.STREAM_ROW, ["row_id"])
-    exploded = rows.withColumn("_h", h).withColumn("rep", F.explode(draws.replicate_ids(replicates)))
-    exploded = exploded.withColumn("_u", draws.uniform32(F.col("_h"), F.col("rep")))
-    weighted = exploded.withColumn("weight", draws.poisson(F.col("_u"), 1.0)).where(F.col("weight") > 0)
-    sums = weighted.groupBy("rep").agg(
-        F.sum("weight").cast("long").alias("n_rows"), F.sum(F.col("weight") * F.col("values")).alias("sum_wx")
+    sums = rs.replicate_sums(rows, "row_id", replicates, seed, {"sum_wx": F.col("values")}).withColumnRenamed(
+        "n", "n_rows"
     )
     writer = sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(sink))
     _run(writer)

@@ -1,6 +1,5 @@
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from bootlace.plans import bike, claims, digits, schema, sim, skew
 from bootlace.sources.tables import table_path
