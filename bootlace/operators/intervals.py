@@ -1,10 +1,12 @@
 """Bootstrap statistics and percentile intervals.
 
-All replicates of a statistic are computed by one grouped aggregation over
-the exploded ``rep`` column; the partial aggregate runs before the shuffle,
-so each task ships at most B rows whatever the table size.  Full-data
-statistics ride along as replicate -1 with weight 1, which keeps the whole
-answer in one plan over one scan, with no join between summaries.
+All replicates of a statistic are computed by one grouped aggregation:
+each row is repeated once per pair of replicates and both replicates' weighted
+sums are taken side by side (:func:`bootlace.operators.resample.replicate_sums`);
+the partial aggregate runs before the shuffle, so each task ships at most
+B / 2 rows per group whatever the table size.  Full-data statistics ride
+along as replicate -1 with weight 1, which keeps the whole answer in one plan
+over one scan, with no join between summaries.
 
 Cluster resampling first reduces rows to one row of sufficient statistics
 per cluster and then resamples clusters, so the B-fold work is over clusters,

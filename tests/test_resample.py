@@ -39,3 +39,18 @@ def test_stratified_folds_repeatable(spark):
     a = {(r.k, r.fold) for r in rs.assign_stratified_fold(df, "k", "label", 1).collect()}
     b = {(r.k, r.fold) for r in rs.assign_stratified_fold(df.repartition(5), "k", "label", 1).collect()}
     assert a == b
+
+
+def test_minimum_split_setting_is_rejected():
+    import pytest
+
+    from bootlace.plans import digits
+
+    with pytest.raises(ValueError, match="min_samples_split"):
+        digits.spark_forest_params({"min_samples_split": 3, "n_estimators": 10})
+    assert digits.spark_forest_params({"max_depth": None, "max_features": 3, "criterion": "entropy"}) == {
+        "maxDepth": 30,
+        "featureSubsetStrategy": "3",
+        "impurity": "entropy",
+    }
+    assert len(digits.grid_settings()) == 288
