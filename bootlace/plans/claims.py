@@ -40,7 +40,17 @@ def valued_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustered_valued_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valued_claims(spark, data_dir).where(F.col(CLUSTER).isNotNull())
+    """Distinct claims with a policy and a usable amount.  Filters and
+    projections come before the dedup, so only needed rows and columns are
+    shuffled (copies are identical, so the order does not change the rows)."""
+    df = claims(spark, data_dir).select(KEY, CLUSTER, "age", "values")
+    return distinct_rows(df.where(is_number("values") & F.col(CLUSTER).isNotNull()), KEY)
+
+
+def _distinct(spark: SparkSession, data_dir: str, cols: list[str], where=None) -> DataFrame:
+    """Distinct claims restricted to ``cols`` (and ``where``) before the dedup."""
+    df = claims(spark, data_dir).select(*cols)
+    return distinct_rows(df if where is None else df.where(where), KEY)
 
 
 # ---- bootstrap intervals -------------------------------------------------
@@ -162,7 +172,7 @@ def distinct_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct claims per policy."""
-    df = distinct_claims(spark, data_dir).select(KEY, CLUSTER).where(F.col(CLUSTER).isNotNull())
+    df = _distinct(spark, data_dir, [KEY, CLUSTER], F.col(CLUSTER).isNotNull())
     return df.groupBy(CLUSTER).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
 
 
@@ -178,11 +188,7 @@ def cluster_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_age_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policies whose claims disagree on the holder's age, with the modal age
     (ties to the smaller) and how many rows differ from it."""
-    df = (
-        distinct_claims(spark, data_dir)
-        .select(KEY, CLUSTER, "age")
-        .where(F.col(CLUSTER).isNotNull() & F.col("age").isNotNull())
-    )
+    df = _distinct(spark, data_dir, [KEY, CLUSTER, "age"], F.col(CLUSTER).isNotNull() & F.col("age").isNotNull())
     per_age = df.groupBy(CLUSTER, "age").agg(F.count(F.lit(1)).alias("cnt"))
     modal = F.max(F.struct(F.col("cnt"), (-F.col("age")).alias("neg_age")))
     out = per_age.groupBy(CLUSTER).agg(
@@ -207,14 +213,14 @@ def policy_age_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_bootstrap_sample(spark: SparkSession, data_dir: str, *, fraction: float = 1.0, seed: int = SEED) -> DataFrame:
     """One Poisson bootstrap sample: (row_id, values, weight >= 1)."""
-    df = distinct_claims(spark, data_dir).select(KEY, "values")
+    df = _distinct(spark, data_dir, [KEY, "values"])
     out = rs.sample_with_replacement(df, KEY, seed, fraction)
     return out.select(KEY, "values", F.col(rs.WEIGHT).cast("int").alias("weight"))
 
 
 def policy_subsample(spark: SparkSession, data_dir: str, *, fraction: float = 0.8, seed: int = SEED) -> DataFrame:
     """Claims of a random ``fraction`` of policies, each policy whole."""
-    df = distinct_claims(spark, data_dir).select(KEY, CLUSTER).where(F.col(CLUSTER).isNotNull())
+    df = _distinct(spark, data_dir, [KEY, CLUSTER], F.col(CLUSTER).isNotNull())
     return rs.sample_without_replacement(df, CLUSTER, seed, fraction)
 
 
@@ -222,7 +228,7 @@ def policy_subsample_replicates(
     spark: SparkSession, data_dir: str, *, replicates: int = 20, fraction: float = 0.8, seed: int = SEED
 ) -> DataFrame:
     """B clustered subsamples as one table (rep, row_id, policyid)."""
-    df = distinct_claims(spark, data_dir).select(KEY, CLUSTER).where(F.col(CLUSTER).isNotNull())
+    df = _distinct(spark, data_dir, [KEY, CLUSTER], F.col(CLUSTER).isNotNull())
     out = rs.bernoulli_keep(df, CLUSTER, replicates, seed, fraction)
     return out.select(F.col(rs.REP).cast("int").alias("rep"), KEY, CLUSTER)
 
@@ -241,7 +247,7 @@ def full_fraction_identity(
 ) -> DataFrame:
     """Clustered sampling at fraction 1.0 without replacement, per replicate:
     every replicate is the whole table."""
-    df = distinct_claims(spark, data_dir).select(KEY, CLUSTER, "values").where(F.col(CLUSTER).isNotNull())
+    df = _distinct(spark, data_dir, [KEY, CLUSTER, "values"], F.col(CLUSTER).isNotNull())
     per_policy = df.groupBy(CLUSTER).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.when(is_number("values"), F.col("values"))).alias("_s")
     )
