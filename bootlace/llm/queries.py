@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bootlace.llm.benchmarks import find_leaks
+from bootlace.llm.counts import count_pieces, read_vocabulary
 from bootlace.llm.id_files import read_documents, write_ids
 from bootlace.llm.language import fit_languages, identify
 from bootlace.llm.packing import pack
 from bootlace.llm.pages import extract_pages
 from bootlace.llm.passages import shared_passages
+from bootlace.llm.scoring import score_texts
 from bootlace.llm.search import top_products
 from bootlace.llm.similar import similar_groups
 from bootlace.session import new_path
@@ -74,3 +76,14 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or nearly so."""
     return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of six of seven of them."""
+    return score_texts(table(spark, data_dir, "documents"), _fold(7) == 2)
+
+
+def piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of unigram-tokenizer pieces of every document."""
+    vocabulary = read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    return count_pieces(table(spark, data_dir, "documents"), vocabulary)
