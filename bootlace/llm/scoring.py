@@ -1,7 +1,7 @@
 """Log-probabilities of texts under a smoothed n-gram model of the corpus.
 
 Counts of n-grams grow with the corpus, so no task holds them all. The corpus is
-cut into blocks of about a million tokens. Each block gets the corpus counts
+cut into blocks of about half a million tokens. Each block gets the corpus counts
 of its own n-grams, builds from them the part of the model that its texts can
 reach, an automaton with failure arcs, and reads its texts through it.
 """
@@ -21,11 +21,12 @@ from bootlace.llm.text import run_hashes, slices, words
 
 #: Token that closes every text.
 END = np.uint64(0x1F83D9ABFB41BD6B)
-#: Weight of the shorter context, in tokens, for n-grams of two and three words.
-STRENGTHS = (300.0, 3.0)
+#: Weight of the shorter context, in tokens, for pairs of words. Each longer n-gram
+#: would take another weight, and about as much shuffling again.
+STRENGTHS = (300.0,)
 #: Tokens that one traversal reads one after the other; longer texts are read in several at once.
 LANE = 128
-BUCKET_NGRAMS = 4_000_000
+BUCKET_NGRAMS = 1_500_000
 SCORE_SCHEMA = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -243,7 +244,7 @@ class BackoffAutomaton:
         return np.bincount(text, weights=score, minlength=len(lengths))
 
 
-def score_texts(docs: DataFrame, held_out, strengths: tuple[float, ...] = STRENGTHS, block_tokens: int = 1_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out, strengths: tuple[float, ...] = STRENGTHS, block_tokens: int = 500_000) -> DataFrame:
     """Log10 probability of every text under an n-gram model of those not ``held_out``.
 
     Tokens are what stands between white space, with A-Z lower-cased, and one end

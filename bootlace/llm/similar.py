@@ -61,7 +61,7 @@ def _sketch(docs: DataFrame, runs: int, depth: int) -> DataFrame:
 
 
 def _compare(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Links of each set within its bucket, counted in the first bucket that a pair shares."""
+    """Links between the sets of each bucket."""
     for table, bounds in whole_groups(batches, "part_key"):
         set_ids, copies = table.column("set_id").to_numpy(), table.column("copies").to_numpy()
         bucket, side, split = (table.column(c).to_numpy() for c in ("bucket", "side", "split"))
@@ -80,23 +80,28 @@ def _compare(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
             own_leaves, own_copies, own_side = leaves[at], copies[at], side[at]
             links, root = np.zeros(len(at), np.int64), np.arange(len(at))
             for i in range(len(at) - 1):
+                # each pair is compared in one of the buckets that it shares
+                shared_leaf = np.where(own_leaves[i + 1 :] == own_leaves[i], own_leaves[i], np.iinfo(np.int64).max).min(axis=1)
+                due = (shared_leaf == bucket[low]) & (np.minimum(size[i], size[i + 1 :]) >= threshold * np.maximum(size[i], size[i + 1 :]) - 1e-9)
+                if split[at[i]]:
+                    due &= own_side[i + 1 :] != own_side[i]
+                other = i + 1 + np.flatnonzero(due)
+                if not len(other):
+                    continue
                 mine = local[start[i] : start[i] + size[i]]
                 marked[mine] = 1
-                shared = np.add.reduceat(marked[local[start[i + 1] :]], start[i + 1 :] - start[i + 1])
+                before = np.cumsum(size[other]) - size[other]
+                place = np.arange(before[-1] + size[other[-1]]) + np.repeat(start[other] - before, size[other])
+                shared = np.add.reduceat(marked[local[place]], before)
                 marked[mine] = 0
-                alike = shared >= threshold * (size[i] + size[i + 1 :] - shared) - 1e-9
-                if split[at[i]]:
-                    alike &= own_side[i + 1 :] != own_side[i]
-                other = i + 1 + np.flatnonzero(alike)
+                other = other[shared >= threshold * (size[i] + size[other] - shared) - 1e-9]
                 if not len(other):
                     continue
                 joined = np.unique(root[np.append(other, i)])
                 if len(joined) > 1:
                     root[np.isin(root, joined)] = joined[0]
-                same = own_leaves[other] == own_leaves[i]
-                first = np.where(same, own_leaves[i], np.iinfo(np.int64).max).min(axis=1) == bucket[low]
-                links[i] += own_copies[other[first]].sum()
-                links[other[first]] += own_copies[i]
+                links[i] += own_copies[other].sum()
+                links[other] += own_copies[i]
             linked = np.flatnonzero((root != np.arange(len(at))) | (links > 0))
             out += zip(set_ids[at[linked]].tolist(), set_ids[at[root[linked]]].tolist(), links[linked].tolist(), strict=True)
         if out:
