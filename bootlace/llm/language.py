@@ -19,7 +19,7 @@ FAMILIES = {
     "slavic": ("bg", "cs", "hr", "pl", "ru", "sk", "sl", "sr", "uk"),
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes}
-CELLS = 4096
+CELLS = 2048
 UNDETERMINED = "und"
 
 _letter = np.array([chr(b).isalpha() if b < 128 else False for b in range(256)])
@@ -38,7 +38,7 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for order, grams in enumerate((one, two, three), 1):
         same = row[: len(grams)] == row[order - 1 :][: len(grams)]
         solid = same & ~((one[: len(grams)] == 32) & (one[order - 1 :][: len(grams)] == 32))
-        cell = (grams[solid] * np.uint32(2654435761) + np.uint32(order * 40503)) >> np.uint32(20)
+        cell = (grams[solid] * np.uint32(2654435761) + np.uint32(order * 40503)) >> np.uint32(21)
         counts += np.bincount(row[: len(grams)][solid] + cell, minlength=len(counts))
     counts = np.sqrt(counts.reshape(len(column), CELLS))
     lettered = np.zeros(len(column), bool)
@@ -110,7 +110,7 @@ class LanguageModel:
         return out, sure
 
 
-def fit_languages(labelled: DataFrame, rows_per_language: int = 1000) -> LanguageModel | None:
+def fit_languages(labelled: DataFrame, rows_per_language: int = 500) -> LanguageModel | None:
     """Fit on a sample of about ``rows_per_language`` texts of each language, or all
     if there are fewer, drawn by a hash of each row. Rows without a language or
     without letters are not used. None without any row."""

@@ -43,7 +43,7 @@ class UnitTokenizer:
     looked up. Strings of special tokens inside a text are ordinary text.
     """
 
-    def __init__(self, definition: str, max_units: int = 800_000):
+    def __init__(self, definition: str, max_units: int = 400_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
