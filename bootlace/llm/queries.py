@@ -29,11 +29,6 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _fold(folds: int):
-    """Which of ``folds`` parts a document belongs to, by the checksum of its id."""
-    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
-
-
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document packed into training sequences of at most 2,048 tokens."""
     return pack(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
@@ -56,7 +51,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, by a model fitted on four of five labelled ones."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang", (_fold(5) == 0).alias("held_out"))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang", F.expr("pmod(crc32(cast(doc_id AS string)), 5) = 0").alias("held_out"))
     model = fit_languages(docs.where(~F.col("held_out")))
     return identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -80,7 +75,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a model of six of seven of them."""
-    return score_texts(table(spark, data_dir, "documents"), _fold(7) == 2)
+    return score_texts(table(spark, data_dir, "documents"), "pmod(crc32(cast(doc_id AS string)), 7) = 2")
 
 
 def piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:

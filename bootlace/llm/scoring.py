@@ -1,7 +1,7 @@
 """Log-probabilities of texts under a smoothed n-gram model of the corpus.
 
 Counts of n-grams grow with the corpus, so no task holds them all. The corpus is
-cut into blocks of about half a million tokens. Each block gets the corpus counts
+cut into blocks of about a quarter of a million tokens. Each block gets the corpus counts
 of its own n-grams, builds from them the part of the model that its texts can
 reach, an automaton with failure arcs, and reads its texts through it.
 """
@@ -26,7 +26,7 @@ END = np.uint64(0x1F83D9ABFB41BD6B)
 STRENGTHS = (300.0,)
 #: Tokens that one traversal reads one after the other; longer texts are read in several at once.
 LANE = 128
-BUCKET_NGRAMS = 1_500_000
+BUCKET_NGRAMS = 500_000
 SCORE_SCHEMA = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -41,6 +41,12 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
+def rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Large rows one at a time."""
+    for i in range(batch.num_rows):
+        yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
     """Tokens of whole documents, with the end token, in blocks."""
 
@@ -110,7 +116,7 @@ def _asked(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in rows(batch):
                 grams = Ngrams(row, order)
                 for size, (hashes, at) in enumerate(zip(grams.hashes, grams.at, strict=True), 1):
                     counts = np.bincount(at[grams.train & (at >= 0)], minlength=len(hashes))
@@ -244,8 +250,9 @@ class BackoffAutomaton:
         return np.bincount(text, weights=score, minlength=len(lengths))
 
 
-def score_texts(docs: DataFrame, held_out, strengths: tuple[float, ...] = STRENGTHS, block_tokens: int = 500_000) -> DataFrame:
-    """Log10 probability of every text under an n-gram model of those not ``held_out``.
+def score_texts(docs: DataFrame, held_out: str, strengths: tuple[float, ...] = STRENGTHS, block_tokens: int = 250_000) -> DataFrame:
+    """Log10 probability of every text under an n-gram model of those
+    for which the SQL condition ``held_out`` is false.
 
     Tokens are what stands between white space, with A-Z lower-cased, and one end
     token for each text. ``strengths`` has one weight for each n-gram length from two on;
@@ -260,7 +267,7 @@ def score_texts(docs: DataFrame, held_out, strengths: tuple[float, ...] = STRENG
     Other columns are ignored. No rows give no scores.
     """
     order = len(strengths) + 1
-    flagged = docs.select("doc_id", "text", (~F.coalesce(held_out, F.lit(True))).alias("train"))
+    flagged = docs.select("doc_id", "text", (~F.coalesce(F.expr(held_out), F.lit(True))).alias("train"))
     blocks = stored(_blocks(flagged, block_tokens), "token-blocks")
     tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     asked = _asked(blocks, order, 1 + tokens // BUCKET_NGRAMS)
@@ -270,7 +277,7 @@ def score_texts(docs: DataFrame, held_out, strengths: tuple[float, ...] = STRENG
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in rows(batch):
                 grams = Ngrams(row, order)
                 by_size: list[list[np.ndarray]] = [[] for _ in range(order)]
                 for answer in row["answers"]:

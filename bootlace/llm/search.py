@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bootlace.llm.stored import stored
 
 HIT_SCHEMA = "query_id long, query_key long, vec_id long, score long"
+#: Integers below this are exact as floating-point numbers.
 _EXACT = 2.0**53
 
 
@@ -60,11 +61,6 @@ def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(total.reshape(width, width))[1][:, ::-1]
 
 
-def _exact(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Integer inner products of pairs of equal place."""
-    return np.einsum("ij,ij->i", queries, rows)
-
-
 class _Queries:
     """A block of queries with what pruning needs."""
 
@@ -94,19 +90,19 @@ def _scan(q: _Queries, ids: np.ndarray, rows: np.ndarray, rotation: np.ndarray,
             break
         turned = block @ rotation
         bound = q.head[live] @ turned[:, :head].T + np.outer(q.tail[live], np.sqrt((turned[:, head:] ** 2).sum(1)))
-        i, j = np.nonzero(bound + slack[live, None] >= best[live, :1])
-        i = live[i]
-        other = q.ids[i] != ids[at + j]
-        i, j = i[other], j[other]
+        i, j = np.nonzero((bound + slack[live, None] >= best[live, :1]) & (q.ids[live, None] != ids[at : at + step]))
         if not len(i):
             continue
-        score = _exact(q.vectors[i], block[j])
-        found.append((i, ids[at + j], score))
-        order = np.lexsort((-score, i))
+        some, column = np.unique(j, return_inverse=True)
+        kind = float if q.length.max() * length[at] < _EXACT else np.int64  # either way without rounding
+        score = (q.vectors[live].astype(kind) @ block[some].T.astype(kind))[i, column].astype(np.int64)
+        i, vec = live[i], ids[at + j]
+        order = np.lexsort((vec, -score, i))
         place = np.arange(len(i)) - np.searchsorted(i[order], i[order])
-        top = order[place < k]
+        top, place = order[place < k], place[place < k]
+        found.append((i[top], vec[top], score[top]))
         fresh = np.full((len(best), k), -np.inf)
-        fresh[i[top], place[place < k]] = score[top]
+        fresh[i[top], place] = score[top]
         best = np.sort(np.concatenate([best, fresh], axis=1), axis=1)[:, -k:]
     if not found:
         none = np.zeros(0, np.int64)
