@@ -33,12 +33,17 @@ SCORE_SCHEMA = (
 
 
 def packed(values: np.ndarray) -> bytes:
-    """64-bit values with bytes of equal place side by side, which compress well."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Unsigned values in as few bytes each as the largest needs, after one byte that
+    tells how many. Bytes of equal place lie side by side, which compresses well."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, : data[0]] = planes.T
+    return out.view("<u8").ravel()
 
 
 def rows(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -120,15 +125,15 @@ def _asked(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
                 grams = Ngrams(row, order)
                 for size, (hashes, at) in enumerate(zip(grams.hashes, grams.at, strict=True), 1):
                     counts = np.bincount(at[grams.train & (at >= 0)], minlength=len(hashes))
-                    edges = [(k << 64) // buckets for k in range(1, buckets)]
-                    cuts = [0, *np.searchsorted(hashes, np.array(edges, np.uint64)).tolist(), len(hashes)]
+                    edges = np.array([(k << 64) // buckets for k in range(buckets)], np.uint64)
+                    cuts = [*np.searchsorted(hashes, edges).tolist(), len(hashes)]
                     full = [k for k in range(buckets) if cuts[k] < cuts[k + 1]]
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([size] * len(full), pa.int32()),
                             pa.array(full, pa.int32()),
                             pa.array([row["block"]] * len(full), pa.int64()),
-                            pa.array([packed(np.diff(hashes[cuts[k] : cuts[k + 1]], prepend=np.uint64(0))) for k in full], pa.binary()),
+                            pa.array([packed(np.diff(hashes[cuts[k] : cuts[k + 1]], prepend=edges[k])) for k in full], pa.binary()),
                             pa.array([packed(counts[cuts[k] : cuts[k + 1]]) for k in full], pa.binary()),
                         ],
                         ["size", "bucket", "block", "hashes", "counts"],
@@ -137,9 +142,10 @@ def _asked(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
     return blocks.mapInArrow(run, "size int, bucket int, block long, hashes binary, counts binary")
 
 
-def _total(asked: pa.Table) -> pa.Table:
+def _total(asked: pa.Table, buckets: int) -> pa.Table:
     """Corpus counts of the n-grams in one bucket, in the order in which each block gave them."""
-    parts = [np.cumsum(unpacked(x)) for x in asked.column("hashes").to_pylist()]
+    edge = np.uint64((asked.column("bucket")[0].as_py() << 64) // buckets)
+    parts = [np.cumsum(unpacked(x)) + edge for x in asked.column("hashes").to_pylist()]
     counts = np.concatenate([unpacked(x) for x in asked.column("counts").to_pylist()])
     hashes, inverse = np.unique(np.concatenate(parts), return_inverse=True)
     total = np.bincount(inverse, weights=counts, minlength=len(hashes)).astype(np.int64)
@@ -270,9 +276,10 @@ def score_texts(docs: DataFrame, held_out: str, strengths: tuple[float, ...] = S
     flagged = docs.select("doc_id", "text", (~F.coalesce(F.expr(held_out), F.lit(True))).alias("train"))
     blocks = stored(_blocks(flagged, block_tokens), "token-blocks")
     tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-    asked = _asked(blocks, order, 1 + tokens // BUCKET_NGRAMS)
+    buckets = 1 + tokens // BUCKET_NGRAMS
+    asked = _asked(blocks, order, buckets)
     answer_schema = "size int, bucket int, block long, totals binary, kinds long, tokens long"
-    answers = stored(asked.groupBy("size", "bucket").applyInArrow(_total, answer_schema), "ngram-totals")
+    answers = stored(asked.groupBy("size", "bucket").applyInArrow(lambda x: _total(x, buckets), answer_schema), "ngram-totals")
     kinds, train_tokens = answers.where("size = 1").agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
