@@ -1,28 +1,24 @@
 """Global row positions after a distributed sort.
 
 A window with an ORDER BY but no PARTITION BY moves every row to one task.
-Here the sort is the usual range-partitioned one; the sorted table is
-checkpointed so that its partition boundaries are fixed, the rows of each
-partition are counted (one number per partition reaches the driver), and each
-partition numbers its own rows from its offset.
+Here the sort is the usual range-partitioned one. Each row keeps the number
+of its partition and its place there as a column; the rows of each partition
+are counted (one number per partition reaches the driver), and the counts of
+the earlier partitions are added.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import accumulate
 
-import pandas as pd
-from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bootlace.session import ensure_checkpoint_dir
 
-# Tasks receive the numbering code itself, so executors need not have this
-# package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+#: ``monotonically_increasing_id`` has the partition above, the row's place below this bit.
+PLACE_BITS = 33
 
 
 def with_global_position(df: DataFrame, order: Sequence[Column], out_col: str = "position") -> DataFrame:
@@ -31,23 +27,11 @@ def with_global_position(df: DataFrame, order: Sequence[Column], out_col: str =
     The result keeps the sort order within and across partitions.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
-    counts = ordered.groupBy(F.spark_partition_id().alias("pid")).count().collect()
-    sizes = {int(r["pid"]): int(r["count"]) for r in counts}
-    offsets: dict[int, int] = {}
-    running = 0
-    for pid in range(ordered.rdd.getNumPartitions()):
-        offsets[pid] = running
-        running += sizes.get(pid, 0)
-
-    schema = T.StructType(ordered.schema.fields + [T.StructField(out_col, T.LongType(), False)])
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        start = offsets.get(TaskContext.get().partitionId(), 0)
-        for batch in batches:
-            n = len(batch)
-            batch[out_col] = pd.Series(range(start + 1, start + n + 1), index=batch.index, dtype="int64")
-            start += n
-            yield batch
-
-    return ordered.mapInPandas(number, schema)
+    ordered = df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright("_row", PLACE_BITS)
+    counts = sorted(ordered.groupBy(part.alias("part")).count().collect())
+    before = [0, *accumulate(n for _, n in counts)]
+    offsets = df.sparkSession.createDataFrame([(p, b) for (p, _), b in zip(counts, before)], "_part long, _before long")
+    place = F.col("_row").bitwiseAND((1 << PLACE_BITS) - 1)
+    joined = ordered.join(F.broadcast(offsets), part == F.col("_part"))  # one row per partition
+    return joined.withColumn(out_col, F.col("_before") + place + 1).drop("_row", "_part", "_before")

@@ -15,15 +15,18 @@ not rows, and a hot cluster is just one row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bootlace.functions import draws
+from bootlace.functions.ranking import with_global_position
 from bootlace.operators import resample as rs
 from bootlace.operators.resample import REP, WEIGHT
-from bootlace.sources.tables import spread
+from bootlace.session import cached
+from bootlace.sources.tables import shuffle_partitions, spread
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -82,9 +85,11 @@ def row_bootstrap_interval(
     replicate means, for very large B.
     """
     x = indicator.cast("double") if indicator is not None else F.col(value).cast("double")
-    sums = rs.replicate_sums(df, key, num_replicates, seed, {"_s": x, "_ss": x * x}, include_full=True)
+    # squares are taken around the mean, as large values would cancel
+    center = df.agg(F.avg(x)).first()[0] or 0.0
+    sums = rs.replicate_sums(df, key, num_replicates, seed, {"_s": x, "_ss": F.pow(x - center, 2)}, include_full=True)
     n = F.col("n").cast("double")
-    var = _div(F.col("_ss") - F.col("_s") * F.col("_s") / n, n - 1)
+    var = _div(F.col("_ss"), n - 1)
     per_rep = sums.select(
         REP,
         F.col("n").cast("long").alias("n"),
@@ -210,6 +215,17 @@ def cluster_subsample_means(
     ).orderBy(REP)
 
 
+def _gathered(df: DataFrame, key: str, cluster: str, parts: int = 1000) -> DataFrame:
+    """Rows partitioned by cluster; a cluster with more than 1/``parts`` of all
+    rows is dealt over several partitions.  There are fewer than ``parts`` such clusters."""
+    sizes = df.groupBy(cluster).agg(F.count(F.lit(1)).alias("_n"))
+    share = (df.count() // parts) + 1
+    large = sizes.where(F.col("_n") > share).select(cluster, F.ceil(F.col("_n") / share).alias("_parts"))
+    dealt = df.join(F.broadcast(large), cluster, "left")
+    part = F.pmod(F.xxhash64(key), F.coalesce("_parts", F.lit(1)))
+    return dealt.withColumn("_part", part).repartition(shuffle_partitions(df.sparkSession), cluster, "_part").drop("_part", "_parts")
+
+
 def per_cluster_intervals(
     df: DataFrame,
     value: str,
@@ -222,10 +238,11 @@ def per_cluster_intervals(
 ) -> DataFrame:
     """A bootstrap interval of the mean for every cluster in one job.
 
-    Rows are resampled within their cluster; the work for a cluster is B
-    passes over its own rows, aggregated per (cluster, rep) before the
-    shuffle, so a hot cluster is spread over the tasks that read it.
+    Rows are resampled within their cluster.  They are first shuffled once, so
+    that a cluster's rows meet in one task, or in as many as its share of all
+    rows asks for; each task then sends one row per (cluster, rep).
     """
+    df = _gathered(df.select(key, cluster, value), key, cluster)
     sums = rs.replicate_sums(
         df, key, num_replicates, seed, {"_s": F.col(value)}, group_cols=[cluster], include_full=True, bounds="_s"
     )
@@ -260,10 +277,22 @@ def per_cluster_intervals(
 
 
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float]) -> DataFrame:
-    """Exact, linearly interpolated percentiles: one row per probability."""
-    q = df.agg(_percentile_pair(F.col(value), probs).alias("_q"))
-    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("_q").alias("value"))
-    return q.select(F.inline(pairs)).select(F.col("p").cast("double"), F.col("value").cast("double"))
+    """Exact, linearly interpolated percentiles: one row per probability.
+
+    The values are sorted over all tasks, and only the two neighbours of each
+    percentile are fetched."""
+    ranked = with_global_position(df.select(F.col(value).cast("double").alias("v")).where("v IS NOT NULL"), [F.col("v")], "at")
+    n = ranked.count()
+    below = {float(p): 1 + math.floor(p * (n - 1)) for p in probs} if n else {}
+    wanted = {at + i for at in below.values() for i in (0, 1)}
+    found = {r["at"]: r["v"] for r in ranked.where(F.col("at").isin(sorted(wanted))).collect()}
+    rows = []
+    for p in map(float, probs):
+        low = found.get(below.get(p))
+        high = found.get(below.get(p, 0) + 1, low)
+        share = p * (n - 1) + 1 - below.get(p, 0)
+        rows.append((p, low if low is None or low == high else (1 - share) * low + share * high))
+    return df.sparkSession.createDataFrame(rows, "p double, value double")
 
 
 def approx_percentiles(df: DataFrame, value: str, probs: Sequence[float], rank_error: float = 0.001) -> DataFrame:
@@ -296,8 +325,6 @@ def median_bootstrap_interval(
     *,
     probs: Sequence[float] = (0.025, 0.975),
     buckets: int = 1000,
-    max_exact_rows: int = 2_000_000,
-    max_levels: int = 4,
 ) -> DataFrame:
     """Percentile interval of the weighted median over B Poisson row
     bootstraps; the full-data median rides along as replicate -1.
@@ -306,62 +333,55 @@ def median_bootstrap_interval(
     reaches half its total weight.  It is found exactly without gathering a
     replicate's rows in one task:
 
-    1. values are cut into ``buckets`` cells at approximate quantiles;
-    2. weights are summed per (replicate, cell), B x buckets rows, and the
-       cell holding each replicate's half-weight point is read off their
-       running sums (with the weight still needed inside it);
-    3. only rows of those few cells stay candidates; while they are more
-       than ``max_exact_rows``, they are cut again at their own quantiles
-       and step 2 repeats inside each replicate's cell;
-    4. the remaining candidates are drawn again (draws depend only on seed,
-       replicate and key, so they are the same draws) and ranked within
-       their replicate's target cell.
+    1. values are cut into cells at about ``buckets`` approximate quantiles,
+       each of which is a cell of its own;
+    2. weights are summed per (replicate, cell), and the cell holding each
+       replicate's half-weight point is read off their running sums (with the
+       weight still needed inside it);
+    3. a cell with a single value gives the median.  Rows of the other cells
+       stay, are cut again at their own quantiles, and step 2 repeats inside
+       each replicate's cell (draws depend only on seed, replicate and key,
+       so they are the same draws).
     """
     from pyspark.ml.feature import Bucketizer
     from pyspark.sql.window import Window
 
-    w = F.col(WEIGHT)
-    cand = df.select(key, value).withColumn("_cell", F.lit(0).cast("long"))
-    target = None
-    for level in range(max_levels):
-        qs = [i / buckets for i in range(1, buckets)]
-        cuts = cand.agg(F.percentile_approx(F.col(value), qs, 10 * buckets).alias("q")).first()["q"] or []
-        splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
-        width = len(splits) - 1
-        cut = Bucketizer(splits=splits, inputCol=value, outputCol="_b").transform(cand.withColumnRenamed("_cell", "_parent"))
-        cand = cut.withColumn("_cell", F.col("_parent") * width + F.col("_b").cast("long")).drop("_b")
-        weighted = rs.poisson_weights(cand, key, num_replicates, seed, include_full=True)
-        if target is not None:
-            parents = target.select(REP, F.col("_cell").alias("_parent"), "_need", "n")
-            weighted = weighted.join(F.broadcast(parents), [REP, "_parent"], "inner")
-        per_cell = weighted.groupBy(REP, "_cell").agg(
-            F.sum(w).alias("_w"), *([F.first("_need").alias("_need"), F.first("n").alias("n")] if target is not None else [])
-        )
-        running = Window.partitionBy(REP).orderBy("_cell").rowsBetween(Window.unboundedPreceding, 0)
-        cum = per_cell.withColumn("_cum", F.sum("_w").over(running))
-        if target is None:
-            total = F.sum("_w").over(Window.partitionBy(REP))
-            cum = cum.withColumn("n", total).withColumn("_need", total / 2)
-        found = cum.where((F.col("_cum") >= F.col("_need")) & (F.col("_cum") - F.col("_w") < F.col("_need")))
-        # One target cell per replicate: at most B + 1 rows, kept as a small
-        # local table for the next level's joins.
-        target = found.select(REP, "_cell", (F.col("_need") - (F.col("_cum") - F.col("_w"))).alias("_need"), "n")
-        target = target.sparkSession.createDataFrame(target.collect(), target.schema)
-        cand = cand.join(F.broadcast(target.select("_cell").distinct()), "_cell", "left_semi").drop("_parent")
-        if level + 1 >= max_levels or cand.count() <= max_exact_rows:
-            break
-    redrawn = rs.poisson_weights(cand, key, num_replicates, seed, include_full=True)
-    in_target = redrawn.join(F.broadcast(target), [REP, "_cell"], "inner")
-    per_value = in_target.groupBy(REP, value).agg(
-        F.sum(w).alias("_w"), F.first("_need").alias("_need"), F.first("n").alias("n")
-    )
-    by_value = Window.partitionBy(REP).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = per_value.withColumn("_cum", F.sum("_w").over(by_value))
-    per_rep = (
-        ranked.where(F.col("_cum") >= F.col("_need"))
-        .groupBy(REP)
-        .agg(F.min(F.col(value)).alias("stat"), F.first("n").cast("long").alias("n"))
-        .withColumn("sd", F.lit(None).cast("double"))
-    )
+    spark, w = df.sparkSession, F.col(WEIGHT)
+    medians: list[tuple] = []
+    quantiles = [i / buckets for i in range(1, buckets)]
+    with cached(df.select(key, value)) as rows:
+        cand, target = rows.withColumn("_parent", F.lit(0).cast("long")), None
+        while True:
+            cuts = cand.agg(F.percentile_approx(F.col(value), quantiles, 10 * buckets).alias("q")).first()["q"] or []
+            if not cuts:
+                break
+            edges = {x for c in map(float, cuts) for x in (c, math.nextafter(c, math.inf)) if math.isfinite(x)}
+            splits = [-math.inf, *sorted(edges), math.inf]
+            cut = Bucketizer(splits=splits, inputCol=value, outputCol="_b").transform(cand)
+            cand = cut.withColumn("_cell", F.col("_parent") * (len(splits) - 1) + F.col("_b").cast("long")).drop("_b")
+            weighted = rs.poisson_weights(cand, key, num_replicates, seed, include_full=True)
+            kept = []
+            if target is not None:
+                weighted = weighted.join(F.broadcast(target), [REP, "_parent"], "inner")
+                kept = [F.first("_need").alias("_need"), F.first("n").alias("n")]
+            per_cell = weighted.groupBy(REP, "_cell").agg(
+                F.sum(w).alias("_w"), F.min(value).alias("lo"), F.max(value).alias("hi"), *kept
+            )
+            running = Window.partitionBy(REP).orderBy("_cell").rowsBetween(Window.unboundedPreceding, 0)
+            cum = per_cell.withColumn("_cum", F.sum("_w").over(running))
+            if target is None:
+                cum = cum.withColumn("n", F.sum("_w").over(Window.partitionBy(REP))).withColumn("_need", F.col("n") / 2)
+            # one cell per replicate: at most B + 1 rows
+            found = cum.where((F.col("_cum") >= F.col("_need")) & (F.col("_cum") - F.col("_w") < F.col("_need"))).collect()
+            medians += [(r[REP], float(r["lo"]), int(r["n"])) for r in found if r["lo"] == r["hi"]]
+            left = [r for r in found if r["lo"] != r["hi"]]
+            if not left:
+                break
+            number = {cell: i for i, cell in enumerate(sorted({r["_cell"] for r in left}))}
+            need = [(r[REP], number[r["_cell"]], float(r["_need"] - (r["_cum"] - r["_w"])), int(r["n"])) for r in left]
+            target = spark.createDataFrame(need, f"{REP} int, _parent long, _need double, n long")
+            cells = spark.createDataFrame(list(number.items()), "_cell long, _parent long")
+            cand = cand.drop("_parent").join(F.broadcast(cells), "_cell").select(key, value, "_parent")
+    per_rep = spark.createDataFrame(medians, f"{REP} int, stat double, n long").withColumn("sd", F.lit(None).cast("double"))
     out = _summarise_replicates(per_rep, probs)
     return out.select("n_rows", F.col("mean").alias("median"), "n_replicates", "lower", "upper")

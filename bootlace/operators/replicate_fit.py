@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +55,9 @@ def completed_replicates(spark: SparkSession, output: str, rep_col: str, key_col
         return set()
     try:
         written = spark.read.parquet(output)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a folder without any file yet
+            raise
         return set()
     if rep_col not in written.columns:
         return set()

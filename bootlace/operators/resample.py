@@ -156,11 +156,11 @@ def assign_stratified_fold(
 
     Rows of a label are ranked in a seeded hash order and dealt round-robin
     to the folds.  The rank is computed without putting a whole label in one
-    task: rows are hashed into ``buckets`` sub-groups per label, ranked
-    within them, and offset by the sizes of the earlier sub-groups (a table
-    of labels x buckets counts).  By default the number of sub-groups grows
-    with the number of input partitions, so a sub-group stays about a
-    partition's share of one label.
+    task: the leading bits of the hash cut a label into about ``buckets``
+    sub-groups, which are ranked within and offset by the sizes of the earlier
+    ones (a table of labels x buckets counts).  The rank, and so the fold, is
+    the same for any number of sub-groups; by default it grows with the number
+    of input partitions.
     """
     if k < 2:
         raise ValueError(f"need at least 2 folds, got {k}")
@@ -168,7 +168,7 @@ def assign_stratified_fold(
         buckets = max(64, 4 * df.rdd.getNumPartitions())
     h = draws.key_hash(seed, draws.STREAM_FOLD, [key])
     keyed = df.withColumn("_order", h).withColumn(
-        "_bucket", F.pmod(F.xxhash64(F.col("_order")), F.lit(int(buckets))).cast("int")
+        "_bucket", F.shiftrightunsigned("_order", 64 - max(1, int(buckets - 1).bit_length())).cast("int")
     )
     sizes = keyed.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     by_label = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

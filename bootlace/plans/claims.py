@@ -8,6 +8,8 @@ its shuffle and cluster draws are hashed from the key on each row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from bootlace.functions import draws
 from bootlace.functions.ranking import with_global_position
 from bootlace.operators import intervals as iv
 from bootlace.operators import resample as rs
-from bootlace.session import new_path
+from bootlace.session import cached, new_path
 from bootlace.sources import quality
 from bootlace.sources.tables import distinct_rows, is_number, read_table
 
@@ -161,8 +163,11 @@ def claims_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The first ``n`` claims by row_id (a per-task top-n, then a merge)."""
-    return distinct_claims(spark, data_dir).orderBy(KEY).limit(n)
+    """The first ``n`` claims by row_id: their keys are found first, so that
+    only their rows are read whole."""
+    df = claims(spark, data_dir)
+    first = df.select(KEY).distinct().orderBy(KEY).limit(n)
+    return df.join(F.broadcast(first), KEY, "left_semi").dropDuplicates([KEY]).orderBy(KEY)
 
 
 def distinct_policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,10 +183,10 @@ def policy_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims per policy with its share of all claims and its size rank."""
-    sizes = policy_sizes(spark, data_dir)
-    total = sizes.agg(F.sum("n_rows").cast("double")).scalar()
-    shared = sizes.withColumn("share", F.col("n_rows") / total)
-    ranked = with_global_position(shared, [F.col("n_rows").desc(), F.col(CLUSTER).asc()], "size_rank")
+    with cached(policy_sizes(spark, data_dir)) as sizes:
+        total = sizes.agg(F.sum("n_rows").cast("double")).first()[0]
+        shared = sizes.withColumn("share", F.col("n_rows") / total)
+        ranked = with_global_position(shared, [F.col("n_rows").desc(), F.col(CLUSTER).asc()], "size_rank")
     return ranked.select(CLUSTER, "n_rows", "share", F.col("size_rank").cast("int"))
 
 
@@ -224,6 +229,25 @@ def policy_subsample(spark: SparkSession, data_dir: str, *, fraction: float = 0.
     return rs.sample_without_replacement(df, CLUSTER, seed, fraction)
 
 
+def claims_by_keys(spark: SparkSession, data_dir: str, keys: DataFrame | None = None, *, fraction: float = 0.8, seed: int = SEED) -> DataFrame:
+    """The claims of the policies in a table of keys, in both join forms.
+
+    ``keys`` is the caller's own table of distinct policy ids in a column
+    ``policyid``; without it, the policies that :func:`policy_subsample` keeps.  Form
+    'using' has one key column, form 'expression' also keeps the key table's as
+    ``sampled_policyid``.  Adaptive execution splits the hot policy's side of the join.
+    """
+    if keys is None:
+        keys = rs.sample_without_replacement(distinct_policies(spark, data_dir), CLUSTER, seed, fraction)
+    df = _distinct(spark, data_dir, [KEY, CLUSTER, "age", "values"])
+    using = df.join(keys.select(CLUSTER), CLUSTER).withColumn("sampled_policyid", F.lit(None).cast("long"))
+    named = keys.select(F.col(CLUSTER).alias("sampled_policyid"))
+    expression = df.join(named, F.col(CLUSTER) == F.col("sampled_policyid"))
+    columns = [KEY, CLUSTER, "sampled_policyid", "age", "values"]
+    forms = {"using": using, "expression": expression}
+    return reduce(DataFrame.unionAll, [t.select(F.lit(name).alias("form"), *columns) for name, t in forms.items()])
+
+
 def policy_subsample_replicates(
     spark: SparkSession, data_dir: str, *, replicates: int = 20, fraction: float = 0.8, seed: int = SEED
 ) -> DataFrame:

@@ -216,20 +216,9 @@ GBM = gb.BoostSettings(trees=50, power=1.5)
 
 def gbm_on_replicates(df: DataFrame, replicated: DataFrame, settings: gb.BoostSettings = GBM):
     """Boost every replicate of ``replicated`` (rows of ``df`` with rep and
-    weight) on age, binned when it has more than ``max_bins`` values, and
-    predict at every cell of ``df``."""
-    bins = gb.predictor_bins(df, [X], settings.max_bins)
-    stats = gb.cell_statistics(gb.apply_bins(replicated, bins), [X], Y, settings.power)
-    path, fitted, preds = gb.boost_replicates(stats, [X], settings, gb.cell_values(gb.apply_bins(df, bins), [X]))
-    return path, fitted, _per_age(df, preds, bins)
-
-
-def _per_age(df: DataFrame, preds: DataFrame, bins) -> DataFrame:
-    """Predictions keyed by each distinct raw age (its cell's prediction)."""
-    ages = df.select(F.col(X).alias("_age")).distinct().withColumn(X, F.col("_age").cast("double"))
-    cells = gb.apply_bins(ages, bins)
-    joined = cells.join(preds.withColumn(X, F.col(X).cast("double")), X, "inner")
-    return joined.select(rs.REP, F.col("_age").alias(X), "prediction")
+    weight) on age, each age a cell of its own, and predict every age of ``df``."""
+    stats = gb.cell_statistics(replicated, [X], Y, settings.power)
+    return gb.boost_replicates(stats, [X], settings, gb.cell_values(df, [X]))
 
 
 def gbm_full(df: DataFrame, settings: gb.BoostSettings = GBM):

@@ -10,22 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bootlace.session import new_path
+from bootlace.sources.tables import table_path
 from bootlace.streaming import claims as sc
 
-TABLE_FILE = "policy_claims.parquet"
-
-
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
     base = new_path(spark, name)
     return f"{base}/sink", f"{base}/checkpoint"
 
 
 def _stream(spark: SparkSession, data_dir: str, source: str | None) -> DataFrame:
-    """The claims table file in ``data_dir`` as a stream, or every Parquet
-    file of the ``source`` folder in arrival order."""
+    """The claims table in ``data_dir``, one file or a folder of them, as a
+    stream, or every Parquet file of the ``source`` folder in arrival order."""
     if source:
         return sc.claim_stream(spark, source, files_per_batch=1)
-    return sc.claim_stream(spark, data_dir, file_glob=TABLE_FILE)
+    path = table_path(data_dir, "policy_claims")
+    # a file stream takes a single file only as the match of a pattern
+    return sc.claim_stream(spark, f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_distinct_claims(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:

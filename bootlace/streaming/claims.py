@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +28,11 @@ BATCH = "batch_id"
 
 
 def claim_stream(
-    spark: SparkSession, folder: str, *, file_glob: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, *, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Claims arriving as Parquet files in ``folder`` (those matching
-    ``file_glob`` when given), oldest first, ``files_per_batch`` at a time."""
+    """Claims arriving as Parquet files in ``folder``, oldest first,
+    ``files_per_batch`` at a time."""
     reader = spark.readStream.schema(POLICY_CLAIMS).option("latestFirst", False)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     return reader.parquet(folder)
@@ -52,12 +51,13 @@ def _batch_writer(sink: str):
     return write
 
 
-def latest_rows(spark: SparkSession, sink: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """The current table of an update-mode sink: the newest row per key."""
+def latest_rows(spark: SparkSession, sink: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The current table of an update-mode sink: the newest row per key.  A
+    sink that no batch has written yet is an empty table."""
     try:
         df = spark.read.parquet(sink)
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
     values = [c for c in df.columns if c not in keys and c != BATCH]
@@ -88,12 +88,13 @@ def running_cluster_sizes(stream: DataFrame, sink: str, checkpoint: str) -> None
     _run(writer)
 
 
-def daily_policy_stats(stream: DataFrame, sink: str, checkpoint: str, *, lateness: str = "31 days") -> None:
+def daily_policy_stats(stream: DataFrame, sink: str, checkpoint: str, *, lateness: str = "31 days 1 second") -> None:
     """Claims per (policy, UTC day) with sum and mean of value.
 
     The watermark trails the largest recording time seen by ``lateness``:
-    rows within it are counted, older day groups are closed and leave the
-    state store.  Copies share row_id and recording time, so the dedup
+    rows within it are counted (a row as old as the watermark itself is not,
+    hence the extra second), older day groups are closed and leave the state
+    store.  Copies share row_id and recording time, so the dedup
     state is bounded by the same watermark.
     """
     rows = (
@@ -107,7 +108,8 @@ def daily_policy_stats(stream: DataFrame, sink: str, checkpoint: str, *, latenes
     )
     out = stats.select(
         "policyid",
-        F.to_date(F.col("day_window.start")).alias("day"),
+        # windows of a day begin at midnight UTC, whatever the session's time zone
+        F.date_from_unix_date((F.unix_seconds("day_window.start") / 86400).cast("int")).alias("day"),
         "n_rows",
         "sum_values",
         (F.col("sum_values") / F.col("n_rows")).alias("mean_values"),

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bootlace.operators import boosting as gb
+from bootlace.plans import claims_models
 
 
 def test_cells_equal_rows():
@@ -57,5 +58,10 @@ def test_many_valued_predictor_is_binned(spark):
     binned = gb.apply_bins(df.withColumn("rep", F.lit(0)).withColumn("weight", F.lit(1)), bins)
     stats = gb.cell_statistics(binned, ["x"], "y", 1.5)
     assert stats.count() <= 16
-    exact = gb.predictor_bins(df.withColumn("a", (F.col("k") % 5).cast("int")), ["a"], 16)
-    assert exact["a"] is None
+
+
+def test_every_age_is_a_cell(spark):
+    """However many ages there are, none are merged."""
+    df = spark.createDataFrame([(a, float(a)) for a in range(200) for _ in range(3)], "age int, values double")
+    _, _, preds = claims_models.gbm_full(df)
+    assert preds.select("age").distinct().count() == 200

@@ -56,7 +56,7 @@ def test_restart_neither_loses_nor_repeats(spark, small_dir, scratch):
     sc.running_cluster_sizes(sc.claim_stream(spark, src, files_per_batch=1), sink, ckpt)
     _arrive(full.where(F.col("row_id") % 2 == 1), f"{scratch}/stage", src, "b")
     sc.running_cluster_sizes(sc.claim_stream(spark, src, files_per_batch=1), sink, ckpt)
-    got = {r.policyid: r.n_rows for r in sc.latest_rows(spark, sink, ["policyid"]).collect()}
+    got = {r.policyid: r.n_rows for r in sc.latest_rows(spark, sink, ["policyid"], "policyid long, n_rows long").collect()}
     ref = {r.policyid: r.n_rows for r in claims.policy_sizes(spark, small_dir).collect()}
     assert got == ref
 
@@ -75,3 +75,17 @@ def test_daily_stats_match_batch_aggregate(spark, small_dir):
     assert bad.count() <= 0.01 * ref.count()
     for r in got.collect():
         assert r.sum_values == pytest.approx(r.n_rows * r.mean_values)
+
+
+def test_table_of_several_files_and_other_time_zone(spark, small_dir, scratch):
+    """A table saved as a folder gives the same result as one file; days are UTC days."""
+    want = {(r.policyid, r.day): r.n_rows for r in streams.stream_daily_stats(spark, small_dir).collect()}
+    claims.claims(spark, small_dir).repartition(3).write.parquet(f"{scratch}/policy_claims.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = {(r.policyid, r.day): r.n_rows for r in streams.stream_daily_stats(spark, scratch).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert want and got == want
+    assert streams.stream_distinct_claims(spark, scratch).count() == claims.claims_dedup(spark, small_dir).count()

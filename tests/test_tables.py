@@ -1,6 +1,8 @@
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from bootlace.functions.ranking import with_global_position
 from bootlace.plans import bike, claims, digits, schema, sim, skew
 from bootlace.sources.tables import table_path
 
@@ -99,3 +101,21 @@ def test_skew_summary_and_percentiles_against_duckdb(spark, odd_dir):
 def test_leak_check_counts(spark, odd_dir):
     r = bike.label_leak_check(spark, odd_dir).first()
     assert 0 <= r.share_equal <= 1 and r.n_equal <= r.n_rows and r.corr > 0.99
+
+
+def test_ranks_survive_merged_partitions(spark):
+    df = spark.range(1000).selectExpr("id % 37 AS v", "id")
+    ranked = with_global_position(df, [F.col("v"), F.col("id")]).coalesce(1).orderBy("position").collect()
+    assert [r.position for r in ranked] == list(range(1, 1001))
+    assert [(r.v, r.id) for r in ranked] == sorted((r.v, r.id) for r in ranked)
+
+
+def test_claims_by_keys(spark, small_dir):
+    direct = claims.policy_subsample(spark, small_dir).select("row_id")
+    joined = claims.claims_by_keys(spark, small_dir)
+    for form in ("using", "expression"):
+        own = joined.where(F.col("form") == form)
+        assert own.count() == direct.count() and own.select("row_id").exceptAll(direct).count() == 0
+    assert joined.where("form = 'expression' AND sampled_policyid <> policyid").count() == 0
+    keys = claims.distinct_policies(spark, small_dir).limit(2)
+    assert claims.claims_by_keys(spark, small_dir, keys).select("policyid").distinct().count() == 2
