@@ -30,7 +30,7 @@ def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1] * rows.itemsize
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
@@ -47,7 +47,7 @@ def _suffixes(batch: pa.RecordBatch, min_words: int, seed: int) -> pa.RecordBatc
         least[found.row[: len(least)] != found.row[min_words - 1 :][: len(least)]] = 0
         edge = np.zeros(reach, np.uint64)
         place = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), reach + 1, np.maximum) == runs)
-    mark = np.concatenate([(found.hash >> np.uint64(56)).astype(np.uint8) | 1, np.zeros(1, np.uint8)])
+    mark = np.append(np.maximum(found.hash >> np.uint64(48), np.uint64(1)).astype("<u2"), np.uint16(0))
     row = found.row[place]
     right, left = place[:, None] + seed + np.arange(reach), place[:, None] - 1 - np.arange(reach)
     right = np.where(right < found.first[row + 1][:, None], right, -1)
@@ -89,7 +89,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], min_words: int, seed: int, ed
             continue
         table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
         key, doc, ids, place = (table.column(c).to_numpy() for c in ("seed", "doc_key", "doc_id", "place"))
-        around = np.frombuffer(b"".join(table.column("around").to_pylist()), np.uint8).reshape(-1, 2 * reach)
+        around = np.frombuffer(b"".join(table.column("around").to_pylist()), "<u2").reshape(-1, 2 * reach)
         new = np.ones(len(key), bool)  # equal suffixes of one document count as one
         new[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]) | (around[1:] != around[:-1]).any(axis=1)
         head = np.flatnonzero(new)
@@ -156,7 +156,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50, seed: int = 21) -> Dat
     shorter texts share nothing. Other columns are ignored.
 
     Suffixes are kept at content-selected positions, about one in 15 words, with
-    marks of the words around them. They are sorted over all documents, so that a
+    two-byte marks of the words around them. They are sorted over all documents, so that a
     passage with many copies spreads over many tasks, and each is compared with the
     nearest ones before and after it.
     """
