@@ -11,6 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bootlace.llm.stored import stored
+
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 _NAME = re.compile(r"[a-z]+")
@@ -191,7 +193,8 @@ def extract_pages(pages: DataFrame, min_pages: int = 10, min_share: float = 0.02
             found = [list(containers(parse(html))) for html in batch.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("page_key"), pa.array(found, pa.list_(pa.int64()))], ["host", "page_key", "prints"])
 
-    seen = keyed.select("host", "page_key", "html").mapInArrow(hashes, "host string, page_key long, prints array<long>").dropDuplicates(["host", "page_key"])
+    hashed = keyed.select("host", "page_key", "html").mapInArrow(hashes, "host string, page_key long, prints array<long>")
+    seen = stored(hashed.dropDuplicates(["host", "page_key"]), "page-elements")  # read three times below
     each = seen.select("host", "page_key", F.explode("prints").alias("print"))
     sizes = seen.groupBy("host").agg(F.count("*").alias("host_pages"))
     repeated = (
