@@ -118,8 +118,8 @@ def similar_groups(
     documents reached by links) and ``n_links``, the number of other documents that
     the document is linked to, copies included. Words are lower-cased runs of
     letters and digits; a text of one to four words has one shingle of all its
-    words, and a text without words is alone in its class. Rows with a null
-    doc_id take part, but give a class its id only if it has no other. Other columns
+    words, and a text without words is alone in its class. A row with a null
+    doc_id is linked to its exact copies only. Other columns
     are ignored.
 
     Texts with equal sets are compared as one. In each run, a set goes to the bucket
