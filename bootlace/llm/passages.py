@@ -70,18 +70,20 @@ def _extent(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], min_words: int, seed: int, edges: bool) -> Iterator[pa.RecordBatch]:
-    """Compare each sorted suffix with its neighbours and extend matches to both
-    sides. The first and last suffixes of a partition are passed on too, as
-    their neighbours may lie in the next one."""
+    """Compare each sorted suffix with its neighbours and extend matches to both sides.
+
+    Some suffixes are passed on too: the first and last of a partition, as their
+    neighbours may lie in the next one, with a null ``later``; and matched ones
+    whose neighbours all have larger ids, with ``later`` false."""
     reach = min_words - seed
     kinds = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_()
     names = [part.split()[0] for part in MATCH_SCHEMA.split(", ")]
     held, first = None, True
 
-    def edge(table: pa.Table, at: np.ndarray) -> pa.RecordBatch:
+    def passed_on(table: pa.Table, at: np.ndarray, later: bool | None = None) -> pa.RecordBatch:
         own = table.take(pa.array(at)).combine_chunks()
-        none = [pa.nulls(len(at), k) for k in kinds[3:]]
-        columns = [own.column("doc_id"), own.column("doc_key"), own.column("place"), *none, own.column("seed"), own.column("around")]
+        span = [pa.nulls(len(at), k) for k in kinds[3:5]] + [pa.array([later] * len(at), pa.bool_())]
+        columns = [own.column("doc_id"), own.column("doc_key"), own.column("place"), *span, own.column("seed"), own.column("around")]
         return pa.Table.from_arrays(columns, names).combine_chunks().to_batches()[0]
 
     for batch in batches:
@@ -107,6 +109,11 @@ def _neighbours(batches: Iterator[pa.RecordBatch], min_words: int, seed: int, ed
             parts += [(a, left, right, a_later), (b, left, right, ~a_later)]
         at, left, right, later = (np.concatenate(x) for x in zip(*parts, strict=True))
         if len(at):
+            least = np.zeros(len(head), bool)
+            least[at] = True
+            least[at[later]] = False
+            if least.any():
+                yield passed_on(table, np.flatnonzero(np.repeat(least, many)), later=False)
             count = many[at]
             row = np.repeat(head[at], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             left, right, later = (np.repeat(x, count) for x in (left, right, later))
@@ -114,11 +121,11 @@ def _neighbours(batches: Iterator[pa.RecordBatch], min_words: int, seed: int, ed
             none = [pa.nulls(len(row), pa.int64()), pa.nulls(len(row), pa.binary())]
             yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(spans, kinds, strict=True)), *none], names)
         if edges and first:
-            yield edge(table, head[:NEIGHBOURS])
+            yield passed_on(table, head[:NEIGHBOURS])
             first = False
         held = table.slice(int(head[-NEIGHBOURS:][0]))
     if edges and held is not None:
-        yield edge(held, np.arange(held.num_rows)[-NEIGHBOURS:])
+        yield passed_on(held, np.arange(held.num_rows)[-NEIGHBOURS:])
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +165,8 @@ def shared_passages(docs: DataFrame, min_words: int = 50, seed: int = 21) -> Dat
     Suffixes are kept at content-selected positions, about one in 15 words, with
     two-byte marks of the words around them. They are sorted over all documents, so that a
     passage with many copies spreads over many tasks, and each is compared with the
-    nearest ones before and after it.
+    nearest ones before and after it. Those with the smallest id among their neighbours
+    are sorted and compared again, until one document is left of all that share a passage.
     """
     keyed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
 
@@ -167,11 +175,16 @@ def shared_passages(docs: DataFrame, min_words: int = 50, seed: int = 21) -> Dat
             yield _suffixes(batch, min_words, seed)
 
     order = ["seed", "around", "doc_id", "doc_key"]
-    ordered = keyed.mapInArrow(suffixes, SUFFIX_SCHEMA).repartitionByRange(*order).sortWithinPartitions(*order, "place")
-    found = stored(ordered.mapInArrow(lambda x: _neighbours(x, min_words, seed, True), MATCH_SCHEMA), "passage-matches")
-    edges = found.where("seed IS NOT NULL").select("seed", "around", "doc_id", "doc_key", "place").coalesce(1).sortWithinPartitions(*order, "place")
-    across = edges.mapInArrow(lambda x: _neighbours(x, min_words, seed, False), MATCH_SCHEMA)
-    spans = found.where("seed IS NULL").unionAll(across).select("doc_id", "doc_key", "start", "end", "later")
+    todo, spans = keyed.mapInArrow(suffixes, SUFFIX_SCHEMA), None
+    while spans is None or not todo.isEmpty():
+        ordered = todo.repartitionByRange(*order).sortWithinPartitions(*order, "place")
+        found = stored(ordered.mapInArrow(lambda x: _neighbours(x, min_words, seed, True), MATCH_SCHEMA), "passage-matches")
+        edges = found.where("seed IS NOT NULL AND later IS NULL").select(*order, "place").coalesce(1).sortWithinPartitions(*order, "place")
+        across = stored(edges.mapInArrow(lambda x: _neighbours(x, min_words, seed, False), MATCH_SCHEMA), "passage-matches")
+        found = found.unionAll(across)
+        matched = found.where("seed IS NULL").select("doc_id", "doc_key", "start", "end", "later")
+        spans = matched if spans is None else spans.unionAll(matched)
+        todo = found.where("seed IS NOT NULL AND NOT later").select(*order, "place")
     merged = spans.repartition("doc_key").sortWithinPartitions("doc_key", "start", "end")
     pair = "array<struct<start:int,end:int>>"
     return merged.mapInArrow(_merged, f"doc_id long, doc_key long, passages {pair}, repeats {pair}")

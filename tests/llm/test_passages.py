@@ -47,6 +47,15 @@ def test_one_copy_stays(spark):
     assert all(r.n_chars == len(r.text) for r in left.values())
 
 
+def test_one_of_many_copies_stays(spark):
+    rng = np.random.default_rng(2)
+    passage = invented(rng, 60)
+    docs = [(i, " ".join(invented(rng, 40) + passage + invented(rng, 40))) for i in rng.permutation(600).tolist()]
+    left = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string").repartition(6)).collect()
+    assert len(left) == 600
+    assert [r.doc_id for r in left if " ".join(passage) in r.text] == [0]
+
+
 def test_odd_passage_rows(spark):
     text = " ".join(f"t{i}" for i in range(80))
     rows = [(1, text), (1, text), (2, None), (None, text), (3, ""), (4, "short")]
