@@ -245,14 +245,18 @@ def gbm_deviance_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return path.select(F.col("round").cast("int"), "mean_deviance").orderBy("round")
 
 
-def gbm_subsample_replicated(df: DataFrame, replicates: int, fraction: float, seed: int) -> DataFrame:
-    kept = rs.bernoulli_keep(df, CLUSTER, replicates, seed, fraction)
-    return kept.withColumn(rs.WEIGHT, F.lit(1))
+def gbm_on_subsamples(df: DataFrame, replicates: int, fraction: float, seed: int, settings: gb.BoostSettings = GBM):
+    """Boost each clustered subsample.  Claims are summed per policy and age
+    first, so what is copied per replicate is one row per policy and age."""
+    sums = gb.cell_statistics(df.withColumn(rs.WEIGHT, F.lit(1)), [X], Y, settings.power, group_cols=(CLUSTER,))
+    kept = rs.bernoulli_keep(sums, CLUSTER, replicates, seed, fraction)
+    stats = kept.groupBy(rs.REP, X).agg(*[F.sum(c).alias(c) for c in ("sw", "swy", "swyy", "swy2p", "rows")])
+    return gb.boost_replicates(stats, [X], settings, gb.cell_values(df, [X]))
 
 
 def gbm_subsample_metrics(df: DataFrame, *, replicates: int = 10, fraction: float = 0.8, seed: int = SEED) -> DataFrame:
     """Training metrics of the boosted model on each clustered subsample."""
-    _, fitted, _ = gbm_on_replicates(df, gbm_subsample_replicated(df, replicates, fraction, seed))
+    _, fitted, _ = gbm_on_subsamples(df, replicates, fraction, seed)
     return fitted
 
 
@@ -284,7 +288,7 @@ def gbm_prediction_intervals(
 ) -> DataFrame:
     """Per usable age, the spread of predictions over the replicate models."""
     df = claims_fit_rows(spark, data_dir, non_negative=True)
-    _, _, preds = gbm_on_replicates(df, gbm_subsample_replicated(df, replicates, fraction, seed))
+    _, _, preds = gbm_on_subsamples(df, replicates, fraction, seed)
     return preds.groupBy(F.col(X).cast("int").alias(X)).agg(
         F.count("prediction").cast("int").alias("n_replicates"),
         F.avg("prediction").alias("mean_prediction"),

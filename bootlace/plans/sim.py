@@ -16,7 +16,7 @@ from bootlace.operators import glm
 from bootlace.operators import intervals as iv
 from bootlace.operators import linear as lin
 from bootlace.operators import resample as rs
-from bootlace.session import new_path
+from bootlace.session import cached, new_path
 from bootlace.sources import quality
 from bootlace.sources.tables import distinct_rows, is_number, read_table
 
@@ -242,9 +242,9 @@ def predictor_design_check(spark: SparkSession, data_dir: str, *, rel_tol: float
     """Flag constant predictors and predictors that are an exact nonzero
     multiple of an earlier one, over rows where every candidate is present.
 
-    One aggregation: distinct counts per column, and for every ordered pair
-    (earlier c, later x) the range of x / c where c != 0 and the largest |x|
-    where c == 0.  x is a multiple of c when the ratio range is within the
+    Distinct values are counted over narrow (predictor, value) rows. One plain
+    aggregation gives, for every ordered pair (earlier c, later x), the range of
+    x / c where c != 0 and the largest |x| where c == 0.  x is a multiple of c when the ratio range is within the
     relative tolerance and x vanishes wherever c does.
     """
     cands = DESIGN_CANDIDATES
@@ -252,8 +252,7 @@ def predictor_design_check(spark: SparkSession, data_dir: str, *, rel_tol: float
     for c in cands:
         cond = cond & F.col(c).isNotNull()
     df = distinct_rows(simdata(spark, data_dir).select(KEY, *cands).where(cond), KEY)
-    aggs = [F.count_distinct(F.col(c)).alias(f"nd_{c}") for c in cands]
-    aggs.append(F.count(F.lit(1)).alias("n"))
+    aggs = [F.count(F.lit(1)).alias("n")]
     for j, x in enumerate(cands):
         for i in range(j):
             c = cands[i]
@@ -263,10 +262,14 @@ def predictor_design_check(spark: SparkSession, data_dir: str, *, rel_tol: float
                 F.max(ratio).alias(f"hi_{i}_{j}"),
                 F.max(F.when(F.col(c) == 0, F.abs(F.col(x).cast("double")))).alias(f"z_{i}_{j}"),
             ]
-    row = df.agg(*aggs).first()
+    each = F.array(*[F.struct(F.lit(c).alias("predictor"), F.col(c).cast("double").alias("value")) for c in cands])
+    with cached(df):
+        row = df.agg(*aggs).first()
+        counts = df.select(F.inline(each)).groupBy("predictor").agg(F.count_distinct("value").alias("n"))
+        distinct = {r["predictor"]: r["n"] for r in counts.collect()}
     out = []
     for j, x in enumerate(cands):
-        nd = int(row[f"nd_{x}"] or 0)
+        nd = distinct.get(x, 0)
         multiple = None
         for i in range(j):
             lo, hi, z = row[f"lo_{i}_{j}"], row[f"hi_{i}_{j}"], row[f"z_{i}_{j}"]

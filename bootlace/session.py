@@ -15,9 +15,9 @@ def work_root(spark: SparkSession) -> str:
     """Folder for intermediate tables, streaming state and job outputs.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``
-    (or the context's checkpoint folder).  Only when neither is set, as in a
-    local test session, a fresh local folder is made and registered as the
-    checkpoint folder.
+    (or the context's checkpoint folder).  When neither is set, a local session
+    gets a fresh local folder, registered as the checkpoint folder; on a cluster
+    that is an error, as executors could not read each other's files.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
@@ -26,6 +26,8 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     base = tempfile.mkdtemp(prefix="bootlace-")
     sc.setCheckpointDir(base)
     return base

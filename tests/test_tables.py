@@ -84,6 +84,11 @@ def test_design_check_flags_constant_and_multiple(spark, small_dir):
     out = {r.predictor: r for r in sim.predictor_design_check(spark, small_dir).collect()}
     assert out["x8"].is_constant and out["x3"].multiple_of == "x1"
     assert out["x1"].multiple_of is None and not out["x1"].is_constant
+    names = sim.DESIGN_CANDIDATES
+    present = " and ".join(f"{c} is not null" for c in names)
+    counts = ", ".join(f"count(distinct {c})" for c in names)
+    want = duckdb.sql(f"select {counts} from '{table_path(small_dir, 'simdata')}' where {present}").fetchall()[0]
+    assert tuple(out[c].n_distinct for c in names) == want
 
 
 def test_skew_summary_and_percentiles_against_duckdb(spark, odd_dir):
