@@ -1,4 +1,4 @@
-"""Long passages that different documents share, found with a sparse suffix array."""
+"""Long passages that different documents share, found by the hashes of their words."""
 
 from __future__ import annotations
 
@@ -13,10 +13,8 @@ from bootlace.llm.components import whole_groups
 from bootlace.llm.stored import stored
 from bootlace.llm.text import run_hashes, slices, words
 
-SUFFIX_SCHEMA = "seed long, around binary, doc_id long, doc_key long, place int"
-MATCH_SCHEMA = "doc_id long, doc_key long, place int, start int, end int, later boolean, seed long, around binary"
-#: Suffixes before and after each one that it is compared with.
-NEIGHBOURS = 4
+RUN_SCHEMA = "seed long, windows binary, doc_id long, doc_key long, start int"
+MATCH_SCHEMA = "doc_id long, doc_key long, start int, end int, later boolean, window long"
 
 
 def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
@@ -29,103 +27,71 @@ def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
     return out
 
 
-def _binary(rows: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1] * rows.itemsize
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
-
-
-def _suffixes(batch: pa.RecordBatch, min_words: int, seed: int) -> pa.RecordBatch:
-    """Suffixes at positions where the hash of the next ``seed`` words is the least
-    within some ``min_words`` words. A shared passage of that many words has
-    at least one of them at the same place in both documents."""
+def _runs(batch: pa.RecordBatch, min_words: int, seed: int) -> pa.RecordBatch:
+    """Hashes of all windows of ``min_words`` words. Neighbouring windows with the same
+    seed, the least hash of ``seed`` words in them, make one row. Equal windows have equal seeds."""
     found = words(batch.column("text"))
-    reach = min_words - seed
-    runs = run_hashes(found.hash, seed)
-    place = np.zeros(0, np.int64)
-    if len(runs) > reach:
-        least = _sliding(runs, reach + 1, np.minimum)
-        least[found.row[: len(least)] != found.row[min_words - 1 :][: len(least)]] = 0
-        edge = np.zeros(reach, np.uint64)
-        place = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), reach + 1, np.maximum) == runs)
-    mark = np.append(np.maximum(found.hash >> np.uint64(48), np.uint64(1)).astype("<u2"), np.uint16(0))
-    row = found.row[place]
-    right, left = place[:, None] + seed + np.arange(reach), place[:, None] - 1 - np.arange(reach)
-    right = np.where(right < found.first[row + 1][:, None], right, -1)
-    left = np.where(left >= found.first[row][:, None], left, -1)
-    take = pa.array(row)
+    windows = run_hashes(found.hash, min_words)
+    at = np.flatnonzero(found.row[: len(windows)] == found.row[min_words - 1 :]) if len(windows) else np.zeros(0, np.int64)
+    row = found.row[at]
+    least = _sliding(run_hashes(found.hash, seed), min_words - seed + 1, np.minimum)[at] if len(at) else np.zeros(0, np.uint64)
+    new = np.ones(len(at), bool)
+    new[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1])
+    head = np.flatnonzero(new)
+    offsets = np.append(head, len(at)).astype(np.int32) * 8
+    take = pa.array(row[head])
     columns = [
-        pa.array(runs[place].view(np.int64) if len(place) else np.zeros(0, np.int64)),
-        _binary(np.concatenate([mark[right], mark[left]], axis=1)),
+        pa.array(least[head].view(np.int64)),
+        pa.Array.from_buffers(pa.binary(), len(head), [None, pa.py_buffer(offsets), pa.py_buffer(windows[at])]),
         batch.column("doc_id").take(take),
         batch.column("doc_key").take(take),
-        pa.array((place - found.first[row]).astype(np.int32)),
+        pa.array((at[head] - found.first[row[head]]).astype(np.int32)),
     ]
-    return pa.RecordBatch.from_arrays(columns, ["seed", "around", "doc_id", "doc_key", "place"])
-
+    return pa.RecordBatch.from_arrays(columns, ["seed", "windows", "doc_id", "doc_key", "start"])
 
-def _extent(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Words that agree from the first on; 0 stands for the end of a text."""
-    differ = (a != b) | (a == 0)
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
 
+def _compared(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Spans of windows that several documents of a batch have, from rows sorted by seed.
 
-def _neighbours(batches: Iterator[pa.RecordBatch], min_words: int, seed: int, edges: bool) -> Iterator[pa.RecordBatch]:
-    """Compare each sorted suffix with its neighbours and extend matches to both sides.
-
-    Some suffixes are passed on too: the first and last of a partition, as their
-    neighbours may lie in the next one, with a null ``later``; and matched ones
-    whose neighbours all have larger ids, with ``later`` false."""
-    reach = min_words - seed
-    kinds = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_()
+    The first and last seed of a batch may go on in others. Their windows are also
+    returned one by one, each for the document with the smallest id in the batch
+    alone: all others are known to repeat it."""
+    kinds = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.int64()
     names = [part.split()[0] for part in MATCH_SCHEMA.split(", ")]
-    held, first = None, True
-
-    def passed_on(table: pa.Table, at: np.ndarray, later: bool | None = None) -> pa.RecordBatch:
-        own = table.take(pa.array(at)).combine_chunks()
-        span = [pa.nulls(len(at), k) for k in kinds[3:5]] + [pa.array([later] * len(at), pa.bool_())]
-        columns = [own.column("doc_id"), own.column("doc_key"), own.column("place"), *span, own.column("seed"), own.column("around")]
-        return pa.Table.from_arrays(columns, names).combine_chunks().to_batches()[0]
-
     for batch in batches:
         if not batch.num_rows:
             continue
-        table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-        key, doc, ids, place = (table.column(c).to_numpy() for c in ("seed", "doc_key", "doc_id", "place"))
-        around = np.frombuffer(b"".join(table.column("around").to_pylist()), "<u2").reshape(-1, 2 * reach)
-        new = np.ones(len(key), bool)  # equal suffixes of one document count as one
-        new[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]) | (around[1:] != around[:-1]).any(axis=1)
+        seed, ids, key, start = (batch.column(c).to_numpy() for c in ("seed", "doc_id", "doc_key", "start"))
+        by_id = np.lexsort((key, ids))
+        rank = np.zeros(len(ids), np.int64)
+        rank[by_id[1:]] = np.cumsum((ids[by_id[1:]] != ids[by_id[:-1]]) | (key[by_id[1:]] != key[by_id[:-1]]))
+        bounds = np.concatenate([[0], np.flatnonzero(seed[1:] != seed[:-1]) + 1, [len(seed)]])
+        several = np.repeat(key[bounds[:-1]] != key[bounds[1:] - 1], np.diff(bounds))
+        goes_on = (seed == seed[0]) | (seed == seed[-1])
+
+        row = np.flatnonzero(several | goes_on)
+        data = batch.column("windows").take(pa.array(row)).to_pylist()
+        count = np.array([len(x) // 8 for x in data])
+        window = np.frombuffer(b"".join(data), np.int64)
+        place = start[row].repeat(count) + np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
+        row = row.repeat(count)
+        order = np.lexsort((rank[row], window))
+        doc, same = rank[row[order]], window[order]
+        bounds = np.concatenate([[0], np.flatnonzero(same[1:] != same[:-1]) + 1, [len(same)]])
+        first, last = (np.repeat(doc[x], np.diff(bounds)) for x in (bounds[:-1], bounds[1:] - 1))
+        shared, later = np.zeros(len(window), bool), np.zeros(len(window), bool)
+        shared[order], later[order] = first != last, doc != first
+
+        new = np.ones(len(window), bool)
+        new[1:] = (row[1:] != row[:-1]) | (shared[1:] != shared[:-1]) | (later[1:] != later[:-1])
         head = np.flatnonzero(new)
-        many = np.diff(np.append(head, len(key)))
-        parts = []
-        for shift in range(1, NEIGHBOURS + 1):
-            a, b = np.arange(len(head) - shift), np.arange(shift, len(head))
-            same = (key[head[a]] == key[head[b]]) & (doc[head[a]] != doc[head[b]])
-            a, b = a[same], b[same]
-            right = _extent(around[head[a], :reach], around[head[b], :reach])
-            left = _extent(around[head[a], reach:], around[head[b], reach:])
-            long = right + left + seed >= min_words
-            a, b, right, left = a[long], b[long], right[long], left[long]
-            a_later = (ids[head[a]] > ids[head[b]]) | (ids[head[a]] == ids[head[b]]) & (doc[head[a]] > doc[head[b]])
-            parts += [(a, left, right, a_later), (b, left, right, ~a_later)]
-        at, left, right, later = (np.concatenate(x) for x in zip(*parts, strict=True))
-        if len(at):
-            least = np.zeros(len(head), bool)
-            least[at] = True
-            least[at[later]] = False
-            if least.any():
-                yield passed_on(table, np.flatnonzero(np.repeat(least, many)), later=False)
-            count = many[at]
-            row = np.repeat(head[at], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            left, right, later = (np.repeat(x, count) for x in (left, right, later))
-            spans = ids[row], doc[row], place[row], place[row] - left, place[row] + seed + right, later
-            none = [pa.nulls(len(row), pa.int64()), pa.nulls(len(row), pa.binary())]
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(spans, kinds, strict=True)), *none], names)
-        if edges and first:
-            yield passed_on(table, head[:NEIGHBOURS])
-            first = False
-        held = table.slice(int(head[-NEIGHBOURS:][0]))
-    if edges and held is not None:
-        yield passed_on(held, np.arange(held.num_rows)[-NEIGHBOURS:])
+        tail = np.append(head[1:], len(window)) - 1
+        head, tail = head[shared[head]], tail[shared[head]]
+        spans = ids[row[head]], key[row[head]], place[head], place[tail] + min_words, later[head]
+        yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(spans, kinds, strict=False)), pa.nulls(len(head), pa.int64())], names)
+        own = np.flatnonzero(goes_on[row] & ~later)
+        single = ids[row[own]], key[row[own]], place[own], place[own] + min_words, np.zeros(len(own), bool), window[own]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(single, kinds, strict=True)], names)
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,29 +128,25 @@ def shared_passages(docs: DataFrame, min_words: int = 50, seed: int = 21) -> Dat
     shared. Repeated rows are one document. Rows with a null doc_id, null texts and
     shorter texts share nothing. Other columns are ignored.
 
-    Suffixes are kept at content-selected positions, about one in 15 words, with
-    two-byte marks of the words around them. They are sorted over all documents, so that a
-    passage with many copies spreads over many tasks, and each is compared with the
-    nearest ones before and after it. Those with the smallest id among their neighbours
-    are sorted and compared again, until one document is left of all that share a passage.
+    Every run of ``min_words`` words is compared by its hash. Runs that can be equal lie
+    together under a seed, the least hash of ``seed`` words in them, and are sorted by it
+    over all documents, so that a passage with many copies spreads over many tasks. Each
+    batch of sorted rows finds what its documents share; only seeds that go on in another
+    batch are compared once more, with one document for each run and batch.
     """
     keyed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield _suffixes(batch, min_words, seed)
-
-    order = ["seed", "around", "doc_id", "doc_key"]
-    todo, spans = keyed.mapInArrow(suffixes, SUFFIX_SCHEMA), None
-    while spans is None or not todo.isEmpty():
-        ordered = todo.repartitionByRange(*order).sortWithinPartitions(*order, "place")
-        found = stored(ordered.mapInArrow(lambda x: _neighbours(x, min_words, seed, True), MATCH_SCHEMA), "passage-matches")
-        edges = found.where("seed IS NOT NULL AND later IS NULL").select(*order, "place").coalesce(1).sortWithinPartitions(*order, "place")
-        across = stored(edges.mapInArrow(lambda x: _neighbours(x, min_words, seed, False), MATCH_SCHEMA), "passage-matches")
-        found = found.unionAll(across)
-        matched = found.where("seed IS NULL").select("doc_id", "doc_key", "start", "end", "later")
-        spans = matched if spans is None else spans.unionAll(matched)
-        todo = found.where("seed IS NOT NULL AND NOT later").select(*order, "place")
+            yield _runs(batch, min_words, seed)
+
+    ordered = keyed.mapInArrow(runs, RUN_SCHEMA).repartitionByRange("seed", "doc_key").sortWithinPartitions("seed", "doc_key")
+    found = stored(ordered.mapInArrow(lambda x: _compared(x, min_words), MATCH_SCHEMA), "passage-matches")
+    doc = F.struct("doc_id", "doc_key")
+    single = found.where("window IS NOT NULL")
+    owners = single.groupBy("window").agg(F.min(doc).alias("first"), F.max(doc).alias("last")).where("first <> last")
+    across = single.join(owners, "window").select("doc_id", "doc_key", "start", "end", (doc != F.col("first")).alias("later"))
+    spans = found.where("window IS NULL").select(across.columns).unionAll(across)
     merged = spans.repartition("doc_key").sortWithinPartitions("doc_key", "start", "end")
     pair = "array<struct<start:int,end:int>>"
     return merged.mapInArrow(_merged, f"doc_id long, doc_key long, passages {pair}, repeats {pair}")

@@ -56,6 +56,21 @@ def test_one_of_many_copies_stays(spark):
     assert [r.doc_id for r in left if " ".join(passage) in r.text] == [0]
 
 
+def test_common_phrase_inside_rarer_passages(spark):
+    rng = np.random.default_rng(3)
+    phrase = invented(rng, 45)
+    docs = [invented(rng, 40) + phrase + invented(rng, 40) for _ in range(400)]
+    want = {}
+    for i in range(0, 40, 2):  # pairs that share the 15 words before the phrase too
+        before = invented(rng, 15)
+        for k in (i, i + 1):
+            docs[k][25:40] = before
+            want[k] = [(25, 85)], [(25, 85)] if k > i else []
+    rows = [(i, " ".join(docs[i])) for i in rng.permutation(400).tolist()]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(6)).collect()
+    assert {r.doc_id: ([tuple(p) for p in r.passages], [tuple(p) for p in r.repeats]) for r in found} == want
+
+
 def test_odd_passage_rows(spark):
     text = " ".join(f"t{i}" for i in range(80))
     rows = [(1, text), (1, text), (2, None), (None, text), (3, ""), (4, "short")]
