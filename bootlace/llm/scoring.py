@@ -21,9 +21,8 @@ from bootlace.llm.text import run_hashes, slices, words
 
 #: Token that closes every text.
 END = np.uint64(0x1F83D9ABFB41BD6B)
-#: Weight of the shorter context, in tokens, for pairs of words. Each longer n-gram
-#: would take another weight, and about as much shuffling again.
-STRENGTHS = (300.0,)
+#: Weight of the shorter context, in tokens, for pairs and for triples of words.
+STRENGTHS = (300.0, 3.0)
 #: Tokens that one traversal reads one after the other; longer texts are read in several at once.
 LANE = 128
 BUCKET_NGRAMS = 500_000

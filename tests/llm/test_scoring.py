@@ -75,3 +75,9 @@ def test_packed_values_come_back():
     values = np.array([0, 1, 2**63, 2**64 - 1], np.uint64)
     assert unpacked(packed(values)).tolist() == values.tolist()
     assert len(unpacked(packed(values[:0]))) == 0
+
+
+def test_two_words_before_count(spark):
+    rows = [(3 * i + 1, text) for i, text in enumerate(["p b c", "q b d"] * 40)] + [(0, "p b c"), (3, "q b c")]
+    scores = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), HELD_OUT).collect()}
+    assert scores[0] > scores[3] + 0.5
