@@ -21,6 +21,10 @@ FAMILIES = {
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes}
 CELLS = 2048
 UNDETERMINED = "und"
+#: Labelled texts of each language that a model is fitted on.
+FITTED = 500
+#: Texts with fewer letters say too little for their score to count against them.
+JUDGED_LETTERS = 100
 
 _letter = np.array([chr(b).isalpha() if b < 128 else False for b in range(256)])
 _code = np.array([ord(chr(b).lower()) if _letter[b] else b if b >= 128 else 32 for b in range(256)], np.uint32)
@@ -110,17 +114,25 @@ class LanguageModel:
         return out, sure
 
 
-def fit_languages(labelled: DataFrame, rows_per_language: int = 500) -> LanguageModel | None:
+def _drawn(labelled: DataFrame, rows: int, skip: int = 0) -> DataFrame | None:
+    """About ``rows`` texts of each language, drawn by a hash of each row, after the
+    first ``skip`` in that order. None without any language."""
+    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    count = dict(usable.groupBy("lang").count().collect())
+    if not count:
+        return None
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
+    place *= F.create_map(*[F.lit(x) for pair in count.items() for x in pair])[F.col("lang")]
+    return usable.where((place >= skip) & (place < skip + rows))
+
+
+def fit_languages(labelled: DataFrame, rows_per_language: int = FITTED) -> LanguageModel | None:
     """Fit on a sample of about ``rows_per_language`` texts of each language, or all
     if there are fewer, drawn by a hash of each row. Rows without a language or
     without letters are not used. None without any row."""
-    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    share = {lang: rows_per_language / n for lang, n in usable.groupBy("lang").count().collect()}
-    if not share:
+    sample = _drawn(labelled, rows_per_language)
+    if sample is None:
         return None
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
-    shares = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])
-    sample = usable.where(draw < shares[F.col("lang")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -160,3 +172,22 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
 
     return kept.mapInArrow(run, f"{kinds}, lang_pred string, score double")
+
+
+def recognised(docs: DataFrame) -> DataFrame:
+    """Rows whose text is in one of the languages that the labelled ones are in.
+
+    Null texts and texts without a letter go. So do texts of ``JUDGED_LETTERS`` or more
+    that score clearly lower, by a tenth, than every one of up to 2,000 labelled texts of each
+    language that the model was not fitted on. With fewer than 1,000 such texts in all
+    the bound would be too uncertain, and none goes by its score.
+    """
+    model = fit_languages(docs)
+    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
+    held_out = _drawn(docs, 2000, skip=FITTED) if model else None
+    bound = 0.0
+    if held_out is not None:
+        count, least = identify(held_out.where(letters >= JUDGED_LETTERS), model).agg(F.count("*"), F.min("score")).first()
+        bound = 0.9 * least if count >= 1000 else 0.0
+    known = (F.col("lang_pred") != UNDETERMINED) & ((F.col("score") >= bound) | (letters < JUDGED_LETTERS))
+    return identify(docs, model).where(known).select(docs.columns)
