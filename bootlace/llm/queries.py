@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bootlace.llm.alignment import align_tokens, count_links
 from bootlace.llm.benchmarks import find_leaks
 from bootlace.llm.counts import count_pieces, read_vocabulary
 from bootlace.llm.id_files import read_documents, write_ids
@@ -82,3 +83,10 @@ def piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of unigram-tokenizer pieces of every document."""
     vocabulary = read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
     return count_pieces(table(spark, data_dir, "documents"), vocabulary)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer line up in every document."""
+    aligned = align_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.coalesce(F.sha2("groups", 256), F.lit(""))
+    return count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
