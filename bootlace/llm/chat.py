@@ -82,8 +82,8 @@ def reply_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
 
     Returns ``tree_id``, ``leaf_id``, ``message_id`` and ``back``, the number of replies
     between the message and the last. A way's score is the mean of its messages'
-    scores, null counting as 0; of equal ones the smaller last id wins. Each
-    self-join doubles the length of the ways found.
+    scores, null counting as 0; of equal ones the smaller last id wins. The number of
+    self-joins grows with the logarithm of the longest way.
     """
     answers = messages.join(messages.select("tree_id", F.col("message_id").alias("parent_id")), ["tree_id", "parent_id"])
     answers = answers.select(*NODE, F.col("parent_id").alias("above"))
@@ -91,7 +91,8 @@ def reply_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     answered = leaps[0].select("tree_id", F.col("above").alias("message_id"))
     last = messages.select(NODE).join(answered, NODE, "left_anti").join(circles, NODE, "left_anti")
     ways = last.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).alias("back"))
-    for power, leap in enumerate(leaps):
+    # the longest leaps first, so that few rows are carried through most joins
+    for power, leap in reversed(list(enumerate(leaps))):
         here = F.struct("message_id", "back")
         there = F.when(F.col("above").isNotNull(), F.struct(F.col("above").alias("message_id"), (F.col("back") + 2**power).alias("back")))
         both = F.array_compact(F.array(here, there))
