@@ -30,21 +30,18 @@ ALIGNED_SCHEMA = (
 _ready: dict[bytes, WordAligner] = {}
 
 
-def shared_ends(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
+def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> list[tuple[int, int]]:
     """How many tokens of either side end at or before each byte where both sides end."""
-    a_index = {end: i for i, end in enumerate(a_ends, 1)}
-    b_index = {end: i for i, end in enumerate(b_ends, 1)}
+    a_index = dict(zip(a_ends.tolist(), range(1, len(a_ends) + 1), strict=True))
+    b_index = dict(zip(b_ends.tolist(), range(1, len(b_ends) + 1), strict=True))
     return [(a_index[end], b_index[end]) for end in sorted(a_index.keys() & b_index.keys())]
 
 
-def overlaps(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, int]]:
-    """Positions of tokens that share bytes, for two runs of tokens over the same bytes."""
-    i = j = 0
-    while i < len(a_ends) and j < len(b_ends):
-        yield i, j
-        ahead = a_ends[i] - b_ends[j]
-        i += ahead <= 0
-        j += ahead >= 0
+def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the tokens that share bytes, and where their common bytes end. No
+    token ends inside the common bytes of two, so each end of a token stands for one pair."""
+    ends = np.union1d(a_ends, b_ends)
+    return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends), ends
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -76,7 +73,10 @@ class WordAligner:
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
         if any(re.search(r"[^▁]▁|[\n\t]", p) for p in pieces):
             raise ValueError("the piece model has pieces that cross the start of a word")
+        self._a_size = np.zeros(max(self._a_bytes) + 1, np.int64)
+        self._a_size[list(self._a_bytes)] = list(map(len, self._a_bytes.values()))
         self._b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self._b_size = np.array(list(map(len, self._b_bytes)))
         self._max_words = max_words
         self._forget()
 
@@ -88,17 +88,33 @@ class WordAligner:
         self._links = np.zeros(0, np.int64)
         self._bounds = np.zeros(1, np.int64)
 
-    def _line_up(self, word: str, a: list[int], b: list[int]) -> tuple[tuple, str, list[int]]:
-        a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        whole = word.encode()
-        differs = b"".join(a_bytes) != whole or b"".join(b_bytes) != whole
-        a_ends, b_ends = np.cumsum([len(x) for x in a_bytes]).tolist(), np.cumsum([len(x) for x in b_bytes]).tolist()
-        groups, links, i, j = [], [], 0, 0
-        for i_end, j_end in shared_ends(a_ends, b_ends):
-            groups.append(f"{','.join(map(str, a[i:i_end]))}|{','.join(map(str, b[j:j_end]))}")
-            links += [a[i + x] << 32 | b[j + y] for x, y in overlaps(a_ends[i:i_end], b_ends[j:j_end])]
-            i, j = i_end, j_end
-        return (len(a), len(b), len(groups), len(links), differs), ";".join(groups), links
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words on both sides and line up their tokens, all of them in one row."""
+        a = [e.ids for e in self._a.encode_batch_fast(words, add_special_tokens=False)]
+        # the model itself puts a space before what it encodes
+        b = self._b.encode([w[1:] if w[0] == " " else w for w in words], num_threads=1)
+        b = [ids if w[0] == " " else ids[1:] for w, ids in zip(words, b, strict=True)]
+        raw = [w.encode() for w in words]
+        same = [
+            b"".join(map(self._a_bytes.__getitem__, x)) == w == b"".join(map(self._b_bytes.__getitem__, y))
+            for w, x, y in zip(raw, a, b, strict=True)
+        ]
+        a_ids, b_ids = (np.array([i for ids, fits in zip(side, same, strict=True) if fits for i in ids], np.int64) for side in (a, b))
+        a_ends, b_ends = np.cumsum(self._a_size[a_ids]), np.cumsum(self._b_size[b_ids])
+        cuts = shared_ends(a_ends, b_ends)
+        a_text, b_text = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
+        groups = [f"{','.join(a_text[i:k])}|{','.join(b_text[j:m])}" for (i, j), (k, m) in zip([(0, 0), *cuts], cuts, strict=False)]
+        a_at, b_at, link_ends = overlaps(a_ends, b_ends)
+
+        ends = np.cumsum(np.multiply(list(map(len, raw)), same))
+        sides = [np.searchsorted(of, ends, side="right") for of in (a_ends, b_ends, a_ends[[i - 1 for i, _ in cuts]], link_ends)]
+        counts = np.diff(np.array(sides), prepend=0).T
+        bounds = [0, *sides[2].tolist()]
+        self._number.update(zip(words, range(len(self.groups), len(self.groups) + len(words)), strict=True))
+        self.groups += [";".join(groups[i:j]) for i, j in zip(bounds, bounds[1:], strict=False)]
+        self.counts = np.concatenate([self.counts, np.column_stack([counts, ~np.array(same)])])
+        self._links = np.concatenate([self._links, a_ids[a_at] << 32 | b_ids[b_at]])
+        self._bounds = np.concatenate([[0], np.cumsum(self.counts[:, 3])])
 
     def words(self, texts: list[str]) -> list[list[int]]:
         """Numbers of the words of each text with a space before it; an empty text has none."""
@@ -107,15 +123,7 @@ class WordAligner:
         found = [WORD.findall(" " + text) if text else [] for text in texts]
         fresh = list({word for words in found for word in words}.difference(self._number))
         if fresh:
-            a = [e.ids for e in self._a.encode_batch_fast(fresh, add_special_tokens=False)]
-            # the model itself puts a space before what it encodes
-            b = self._b.encode([w[1:] if w[0] == " " else w for w in fresh], num_threads=1)
-            new = [self._line_up(w, x, y if w[0] == " " else y[1:]) for w, x, y in zip(fresh, a, b, strict=True)]
-            self._number.update(zip(fresh, range(len(self.groups), len(self.groups) + len(fresh)), strict=True))
-            self.groups += [groups for _, groups, _ in new]
-            self.counts = np.concatenate([self.counts, np.array([counts for counts, _, _ in new], np.int64)])
-            self._links = np.concatenate([self._links, np.array([x for _, _, links in new for x in links], np.int64)])
-            self._bounds = np.concatenate([[0], np.cumsum(self.counts[:, 3])])
+            self._learn(fresh)
         return [list(map(self._number.__getitem__, words)) for words in found]
 
     def links(self, words: list[int]) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@ import hashlib
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from bootlace.llm import alignment
@@ -91,9 +92,9 @@ def test_no_rows(spark):
 
 
 def test_shared_ends_and_overlaps():
-    assert alignment.shared_ends([2, 5, 9], [5, 7, 9]) == [(2, 1), (3, 3)]
-    assert list(alignment.overlaps([2, 5], [5])) == [(0, 0), (1, 0)]
-    assert list(alignment.overlaps([3, 6], [2, 6])) == [(0, 0), (0, 1), (1, 1)]
+    assert alignment.shared_ends(np.array([2, 5, 9]), np.array([5, 7, 9])) == [(2, 1), (3, 3)]
+    a, b, ends = alignment.overlaps(np.array([2, 5, 9, 12]), np.array([5, 7, 12]))
+    assert list(zip(a, b, ends, strict=True)) == [(0, 0, 2), (1, 0, 5), (2, 1, 7), (2, 2, 9), (3, 2, 12)]
 
 
 def test_pieces_over_word_starts_are_refused(monkeypatch):
