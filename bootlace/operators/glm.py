@@ -63,7 +63,7 @@ class GlmFit:
         return [self.intercept or 0.0] + [c if c is not None else 0.0 for c in self.coef]
 
 
-def _with_coefficients(replicated: DataFrame, fits: dict[int, GlmFit]) -> DataFrame:
+def with_coefficients(replicated: DataFrame, fits: dict[int, GlmFit]) -> DataFrame:
     """Attach each replicate's current coefficients (``_b``) and mean label
     (``_ybar``), keeping only replicates in ``fits``.
 
@@ -147,7 +147,7 @@ def fit_replicates(
             mu = F.exp(eta)
             z = eta + (y - mu) / mu
             ww = w * F.pow(mu, 2 - power)
-        step_df = _with_coefficients(replicated, active).select(
+        step_df = with_coefficients(replicated, active).select(
             REP, ww.alias("_ww"), z.alias("_z"), *[F.col(f).cast("double").alias(f) for f in features]
         )
         grams = lin.collect_grams(
@@ -199,7 +199,7 @@ def fit_metrics(
     dev = tweedie_unit_deviance(y, mu, power) if family == "tweedie" else (y - mu) * (y - mu)
     dev0 = tweedie_unit_deviance(y, ybar, power) if family == "tweedie" else (y - ybar) * (y - ybar)
     agg = (
-        _with_coefficients(replicated, usable)
+        with_coefficients(replicated, usable)
         .groupBy(REP)
         .agg(
             F.sum(w).alias("_n"),

@@ -276,6 +276,59 @@ def per_cluster_intervals(
     )
 
 
+def group_bootstrap_intervals(
+    df: DataFrame, group: str, value: str, key: str, num_replicates: int, seed: int, *, probs: Sequence[float] = (0.025, 0.975)
+) -> DataFrame:
+    """A bootstrap interval of the mean for each of a few groups of rows.
+
+    Each task sums its rows by group and replicate before anything is shuffled, so a
+    group may hold any share of the rows. For very many groups see :func:`per_cluster_intervals`.
+    """
+    sums = rs.replicate_sums(df, key, num_replicates, seed, {"_s": F.col(value)}, group_cols=[group], include_full=True)
+    full = F.col(REP) < 0
+    mean = _div(F.col("_s"), F.col("n").cast("double"))
+    out = sums.groupBy(group).agg(
+        F.max(F.when(full, F.col("n"))).cast("long").alias("n_rows"),
+        F.max(F.when(full, mean)).alias("mean"),
+        F.count(F.when(~full, mean)).cast("int").alias("n_replicates"),
+        _percentile_pair(F.when(~full, mean), probs).alias("_q"),
+    )
+    return out.select(group, "n_rows", "mean", "n_replicates", F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"))
+
+
+def change_interval(
+    df: DataFrame, period: str, value: str, cluster: str, num_replicates: int, seed: int, *, probs: Sequence[float] = (0.025, 0.975)
+) -> DataFrame:
+    """How the mean changes from each whole-numbered period to the next, with an interval
+    that resamples whole clusters.
+
+    A cluster has one weight for its rows of both periods, so what stays the same within
+    clusters does not widen the interval. Clusters are first reduced to one row per
+    period, and each of these counts for the change to it and for the change from it.
+    """
+    sums = df.groupBy(cluster, period).agg(F.count("*").alias("_n"), F.sum(value).alias("_s"))
+    sides = F.array(F.struct(F.col(period).alias("to"), F.lit(1).alias("now")), F.struct((F.col(period) + 1).alias("to"), F.lit(0).alias("now")))
+    both = sums.select(cluster, "_n", "_s", F.inline(sides))
+    parts = [F.sum(F.when(F.col("now") == now, F.col(c))).alias(f"{c}{now}") for now in (0, 1) for c in ("_n", "_s")]
+    units = spread(both.groupBy(cluster, "to").agg(*parts).na.fill(0), cluster)
+    columns = {c: F.col(c) for c in ("_n0", "_s0", "_n1", "_s1")}
+    per_rep = rs.replicate_sums(
+        units, cluster, num_replicates, seed, columns, group_cols=["to"], stream=draws.STREAM_CLUSTER, include_full=True
+    )
+    full = F.col(REP) < 0
+    before, now = (_div(F.col(f"_s{i}"), F.col(f"_n{i}").cast("double")) for i in (0, 1))
+    out = per_rep.groupBy("to").agg(
+        F.max(F.when(full, F.col("n"))).cast("long").alias("n_clusters"),
+        F.max(F.when(full, before)).alias("previous_mean"),
+        F.max(F.when(full, now)).alias("mean"),
+        F.count(F.when(~full, now - before)).cast("int").alias("n_replicates"),
+        _percentile_pair(F.when(~full, now - before), probs).alias("_q"),
+    )
+    change = (F.col("mean") - F.col("previous_mean")).alias("change")
+    columns = ["n_clusters", "previous_mean", "mean", change, "n_replicates", F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper")]
+    return out.where(change.isNotNull()).select(F.col("to").alias(period), *columns)
+
+
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float]) -> DataFrame:
     """Exact, linearly interpolated percentiles: one row per probability.
 

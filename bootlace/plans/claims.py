@@ -8,9 +8,13 @@ its shuffle and cluster draws are hashed from the key on each row.
 
 from __future__ import annotations
 
+import math
+import unicodedata
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bootlace.functions import draws
@@ -123,6 +127,47 @@ def per_policy_value_intervals(
     return iv.per_cluster_intervals(clustered_valued_claims(spark, data_dir), "values", KEY, CLUSTER, replicates, seed)
 
 
+def finite_claims(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
+    """Distinct claims with a finite amount, and some more columns."""
+    df = claims(spark, data_dir).where(is_number("values") & (F.abs("values") < math.inf))
+    return distinct_rows(df.select(KEY, "values", *columns), KEY)
+
+
+def plain_names(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with a text column trimmed, case-folded and in composed Unicode form; null is empty.
+
+    Only the distinct spellings are rewritten, in Python, and then joined back."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            plain = [unicodedata.normalize("NFC", unicodedata.normalize("NFC", name).strip().casefold()) for name in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(plain, pa.string())], ["_as_written", "_plain"])
+
+    as_written = F.coalesce(column, F.lit(""))
+    spellings = df.select(as_written.alias("_as_written")).distinct().mapInArrow(run, "_as_written string, _plain string")
+    named = df.withColumn("_as_written", as_written).join(spellings, "_as_written")
+    return named.withColumn(column, F.col("_plain")).drop("_as_written", "_plain")
+
+
+def channel_value_intervals(spark: SparkSession, data_dir: str, *, replicates: int = 1000, seed: int = SEED) -> DataFrame:
+    """Mean claim amount and its 95% bootstrap interval for each intake channel, however it is written."""
+    with cached(finite_claims(spark, data_dir, "channel")) as df:
+        path = new_path(spark, "channel_value_intervals")
+        iv.group_bootstrap_intervals(plain_names(df, "channel"), "channel", "values", KEY, replicates, seed).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def yearly_value_change(spark: SparkSession, data_dir: str, output: str | None = None, *, replicates: int = 1000, seed: int = SEED) -> DataFrame:
+    """Write and return how the mean claim amount changed from year to year, with a 95%
+    interval from resampled policies."""
+    path = f"{output or new_path(spark, 'yearly_value_change')}/changes"
+    year = F.year(F.to_utc_timestamp("recorded_at", F.current_timezone())).alias("year")
+    df = finite_claims(spark, data_dir, CLUSTER, year).where(F.col(CLUSTER).isNotNull())
+    changes = iv.change_interval(df, "year", "values", CLUSTER, replicates, seed)
+    changes.withColumnRenamed("n_clusters", "n_policies").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def value_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the claim amount within 0.001 rank error."""
     probs = [0.01, 0.025, 0.25, 0.5, 0.75, 0.975, 0.99]

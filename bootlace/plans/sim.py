@@ -199,14 +199,13 @@ def tweedie_prediction_intervals(
     """Every usable policy's fitted mean from the full fit, with the smallest
     and largest fitted mean over the bootstrap fits."""
     fits = _full_and_bootstrap_fits(spark, data_dir, replicates, seed)
-    full = fits[-1]
 
     def mean_of(fit: glm.GlmFit):
         coef = F.array(*[F.lit(float(v)) for v in fit.vector()])
         return F.exp(glm.linear_predictor(coef, PREDICTORS))
 
     reps = [f for r, f in sorted(fits.items()) if r >= 0 and f.converged and f.intercept is not None]
-    fitted = mean_of(full)
+    fitted = mean_of(fits[-1]) if -1 in fits else F.lit(None).cast("double")
     if reps:
         means = [mean_of(f) for f in reps]
         lower = F.least(*means) if len(means) > 1 else means[0]
