@@ -85,17 +85,8 @@ def row_bootstrap_interval(
     replicate means, for very large B.
     """
     x = indicator.cast("double") if indicator is not None else F.col(value).cast("double")
-    # squares are taken around the mean, as large values would cancel
-    center = df.agg(F.avg(x)).first()[0] or 0.0
-    sums = rs.replicate_sums(df, key, num_replicates, seed, {"_s": x, "_ss": F.pow(x - center, 2)}, include_full=True)
-    n = F.col("n").cast("double")
-    var = _div(F.col("_ss"), n - 1)
-    per_rep = sums.select(
-        REP,
-        F.col("n").cast("long").alias("n"),
-        _div(F.col("_s"), n).alias("stat"),
-        F.when((F.col(REP) < 0) & (n > 1), F.sqrt(F.greatest(var, F.lit(0.0)))).alias("sd"),
-    )
+    sums = rs.replicate_sums(df, key, num_replicates, seed, {"_s": x}, include_full=True, deviation="_s")
+    per_rep = sums.select(REP, F.col("n").cast("long").alias("n"), _div(F.col("_s"), F.col("n").cast("double")).alias("stat"), "sd")
     return _summarise_replicates(per_rep, probs, truncate=truncate, approximate=approximate, accuracy=accuracy)
 
 

@@ -193,6 +193,7 @@ def replicate_sums(
     stream: str = draws.STREAM_ROW,
     include_full: bool = False,
     bounds: str | None = None,
+    deviation: str | None = None,
 ) -> DataFrame:
     """Poisson-weighted sums per replicate (and group), two replicates per row.
 
@@ -205,7 +206,8 @@ def replicate_sums(
     rows per group are left.  With ``include_full`` replicate -1 (weight 1 on
     every row) carries the full-data sums.  ``bounds`` names one of the sums
     whose expression's smallest and largest value over the group's rows are
-    returned as ``lo`` and ``hi``.
+    returned as ``lo`` and ``hi``; ``deviation`` names one whose sample standard
+    deviation over the full data is returned as ``sd`` in replicate -1.
     """
     pairs = (int(num_replicates) + 1) // 2
     start = -1 if include_full else 0
@@ -225,6 +227,8 @@ def replicate_sums(
         aggs.append(F.sum(w).alias(f"n_{i}"))
         aggs += [F.sum(w * F.col(n)).alias(f"{n}_{i}") for n in sums]
     extremes = [F.min(bounds).alias("lo"), F.max(bounds).alias("hi")] if bounds else []
+    if deviation:
+        extremes.append(F.stddev_samp(F.when(full, F.col(deviation))).alias("sd"))
     per_pair = weighted.groupBy(*group_cols, "_pair").agg(*aggs, *extremes)
     # Pair -1 is the full data: its first half is replicate -1, its second
     # half (all weights 0) becomes -2 and is dropped, as is replicate B when
@@ -239,6 +243,6 @@ def replicate_sums(
             for i in (0, 1)
         ]
     )
-    kept = ["lo", "hi"] if bounds else []
+    kept = (["lo", "hi"] if bounds else []) + (["sd"] if deviation else [])
     unfolded = per_pair.select(*group_cols, *kept, F.explode(halves).alias("_h")).select(*group_cols, *kept, "_h.*")
     return unfolded.where((F.col(REP) >= -1) & (F.col(REP) < F.lit(int(num_replicates))))

@@ -32,6 +32,10 @@ def test_bootstrap_interval_reads_once_without_python(spark, small_dir):
     assert "IsNotNull(values)" in scan
 
 
+def test_building_an_interval_reads_nothing(spark, small_dir):
+    assert _jobs(spark, lambda: claims.claim_value_interval(spark, small_dir), "build-interval") == 0
+
+
 def test_cluster_bootstrap_has_no_join(spark, small_dir):
     physical = _plan(claims.policy_bootstrap_interval(spark, small_dir))
     assert "Join" not in physical
