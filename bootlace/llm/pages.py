@@ -23,7 +23,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title xmp".split())
 #: Elements that never belong to an article.
 DROPPED = frozenset(
-    "aside audio button canvas datalist dialog fieldset footer form head iframe input math menu nav noscript object script select style svg "
+    "aside audio button canvas datalist dialog fieldset footer form head iframe input menu nav noscript object script select style svg "
     "template textarea title video".split()
 )
 #: Elements that begin and end a block of text.
@@ -45,6 +45,13 @@ SURROUNDINGS = frozenset(
     "related replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Words that may stand beside these in one name, as in "site-footer" or "comment-list".
+FRAMES = frozenset(
+    "area article articles bar block body bottom box button buttons center col column container content desktop fixed form global group header "
+    "holder icon icons inner item items js left link links list main mobile outer page panel post posts primary right row secondary section site "
+    "slot sticky text this title top unit wrap wrapper".split()
+)
+
 
 class Element:
     __slots__ = ("children", "dropped", "main", "name", "print")
@@ -56,11 +63,14 @@ class Element:
 
 
 def _surrounds(attributes: str) -> bool:
+    """Whether an element is hidden or one of its names consists of such words alone: "ad-slot" is an
+    advert, "ad-hoc-networks" is a topic."""
     for name, *values in _ATTRIBUTE.findall(attributes):
         value = "".join(values).lower()
         if name.lower() == "hidden" or name.lower() == "aria-hidden" and value == "true":
             return True
-        if name.lower() != "aria-hidden" and not SURROUNDINGS.isdisjoint(_NAME.findall(value)):
+        words = [set(_NAME.findall(one)) for one in value.split()] if name.lower() != "aria-hidden" else []
+        if any(one & SURROUNDINGS and one <= SURROUNDINGS | FRAMES for one in words):
             return True
     return False
 
@@ -134,6 +144,23 @@ def containers(root: Element) -> set[int]:
     return found
 
 
+def content(root: Element) -> int:
+    """A hash of the paragraphs of a page's main element, or of the whole page without one.
+    It is the same for copies of an article under other titles. Needs the hashes of :func:`containers`."""
+    stack: list[tuple[Element, bool]] = [(root, False)]
+    inside, anywhere = [], []
+    while stack:
+        element, in_main = stack.pop()
+        if element.dropped:
+            continue
+        in_main |= element.name in ("article", "main")
+        if element.name == "p":
+            (inside if in_main else anywhere).append(element.print)
+        stack += [(c, in_main) for c in element.children if isinstance(c, Element)]
+    found = inside or anywhere or [root.print]
+    return xxhash.xxh3_64_intdigest(",".join(map(str, found))) - 2**63
+
+
 def main_text(root: Element, repeated: frozenset[int] | set[int] = frozenset()) -> str:
     """Text blocks in page order, one per line: those of the main element if the
     page has one with text, otherwise those of the whole page."""
@@ -169,15 +196,15 @@ def main_text(root: Element, repeated: frozenset[int] | set[int] = frozenset())
     return (collect(mains) if mains else "") or collect([root])
 
 
-def extract_pages(pages: DataFrame, min_pages: int = 10, min_share: float = 0.02) -> DataFrame:
+def extract_pages(pages: DataFrame, min_pages: int = 10) -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
     Each container element of a page is hashed with all it holds. A container that
-    occurs on at least ``min_pages`` different pages of a host, and on ``min_share``
-    of them, belongs to the site's template and is removed, as are elements
-    whose tag, class, id or role says that they surround the article. The rest is
+    occurs with at least ``min_pages`` different articles of a host, however large the host is,
+    belongs to the site's template and is removed, as are elements whose
+    tag, class, id or role says that they surround the article. The rest is
     the text, with character references decoded and white space made single; a
-    sentence stays however often it occurs. Exact copies of a page count once.
+    sentence stays however often it occurs. Copies of an article count once.
 
     A null or empty page has the text ''. A page without a host shares a template
     only with others of that kind. Repeated rows are returned as often as they
@@ -190,20 +217,18 @@ def extract_pages(pages: DataFrame, min_pages: int = 10, min_share: float = 0.02
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [list(containers(parse(html))) for html in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("page_key"), pa.array(found, pa.list_(pa.int64()))], ["host", "page_key", "prints"])
-
-    hashed = keyed.select("host", "page_key", "html").mapInArrow(hashes, "host string, page_key long, prints array<long>")
-    seen = stored(hashed.dropDuplicates(["host", "page_key"]), "page-elements")  # read three times below
-    each = seen.select("host", "page_key", F.explode("prints").alias("print"))
-    sizes = seen.groupBy("host").agg(F.count("*").alias("host_pages"))
-    repeated = (
-        each.groupBy("host", "print")
-        .agg(F.count("*").alias("on_pages"))
-        .where(F.col("on_pages") >= min_pages)
-        .join(sizes, "host")
-        .where(F.col("on_pages") >= min_share * F.col("host_pages"))
-    )
+            found, articles = [], []
+            for html in batch.column("html").to_pylist():
+                root = parse(html)
+                found.append(list(containers(root)))
+                articles.append(content(root))
+            columns = [batch.column("host"), batch.column("page_key"), pa.array(articles, pa.int64()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "page_key", "article", "prints"])
+
+    hashed = keyed.select("host", "page_key", "html").mapInArrow(hashes, "host string, page_key long, article long, prints array<long>")
+    seen = stored(hashed.dropDuplicates(["host", "page_key"]), "page-elements")  # read twice below
+    each = seen.select("host", "page_key", "article", F.explode("prints").alias("print"))
+    repeated = each.groupBy("host", "print").agg(F.count_distinct("article").alias("articles")).where(F.col("articles") >= min_pages)
     removals = each.join(repeated.select("host", "print"), ["host", "print"]).groupBy("host", "page_key").agg(F.collect_list("print").alias("repeated"))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

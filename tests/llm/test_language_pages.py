@@ -44,3 +44,33 @@ def test_template_parts_are_removed(spark):
     assert texts[7] == "Title 7\nCafé & tea 7 second\nSame sentence."
     assert (texts[90], texts[91], texts[92], texts[93]) == ("", "", "plain <text>", "deep")
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+def texts_of(spark, pages, **options):
+    rows = [(i, f"https://a.example/{i}", html) for i, html in enumerate(pages)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), **options)
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_names_of_topics_are_not_those_of_surroundings(spark):
+    kept = [
+        '<h2 id="search-history">one</h2>',
+        '<section id="social-impact"><p>two</p></section>',
+        '<div class="ad-hoc-networks">three</div>',
+        '<p id="notice-period">four</p>',
+        "<p>five <math><mi>x</mi><mo>=</mo><mn>1</mn></math></p>",
+    ]
+    gone = ['<div class="ad-slot-2">no</div>', '<ul class="x comment-list"><li>no</ul>', '<div id="cookieBar" class="cookie_notice">no</div>', "<div class='site-footer'>no</div>"]
+    assert texts_of(spark, [f"<article>{''.join(kept + gone)}</article>"]) == ["one\ntwo\nthree\nfour\nfive x=1"]
+
+
+def test_one_article_under_many_titles_is_no_template(spark):
+    page = "<title>{0}</title><article><h1>Title {0}</h1><div><section><p>The same</p><p>story.</p></section></div></article>"
+    assert texts_of(spark, [page.format(i) for i in range(12)]) == [f"Title {i}\nThe same\nstory." for i in range(12)]
+
+
+def test_section_template_goes_on_hosts_of_any_size(spark):
+    menu = "<div><ul><li>Section menu</li></ul></div>"
+    for others in (0, 900):
+        pages = [f"{menu}<p>Text {i}</p>" for i in range(12)] + [f"<p>Other {i}</p>" for i in range(others)]
+        assert texts_of(spark, pages)[:12] == [f"Text {i}" for i in range(12)]
