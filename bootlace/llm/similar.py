@@ -55,9 +55,10 @@ def _sketch(docs: DataFrame, runs: int, depth: int) -> DataFrame:
             keep = pa.array(own)
             paths = _paths(values, np.append(first[own], len(values)), runs, depth) if len(own) else np.zeros((0, runs, depth), np.int64)
             flat = pa.ListArray.from_arrays(np.arange(len(own) + 1, dtype=np.int32) * runs * depth, pa.array(paths.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(keep), pa.array(set_id[own]), flat], ["doc_id", "set_id", "paths"])
+            columns = [batch.column("doc_id").take(keep), batch.column("row_key").take(keep), pa.array(set_id[own]), flat]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_key", "set_id", "paths"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, set_id long, paths array<long>")
+    return docs.mapInArrow(run, "doc_id long, row_key long, set_id long, paths array<long>")
 
 
 def _compare(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -118,9 +119,8 @@ def similar_groups(
     documents reached by links) and ``n_links``, the number of other documents that
     the document is linked to, copies included. Words are lower-cased runs of
     letters and digits; a text of one to four words has one shingle of all its
-    words, and a text without words is alone in its class. A row with a null
-    doc_id is linked to its exact copies only. Other columns
-    are ignored.
+    words, and a text without words is alone in its class. Rows whose doc_id is null or
+    repeated are told apart by their texts. Other columns are ignored.
 
     Texts with equal sets are compared as one. In each run, a set goes to the bucket
     of a randomly sampled shingle, which similar sets mostly share; buckets
@@ -130,9 +130,10 @@ def similar_groups(
     stays large is compared in parts, every pair of parts in a task of its own.
     """
     runs = runs_needed(threshold, depth, recall)
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     sketches = stored(_sketch(docs, runs, depth), "shingle-sketches")
     members = stored(
-        sketches.groupBy("set_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"), F.min("paths").alias("paths")),
+        sketches.groupBy("set_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"), F.min("row_key").alias("row_key"), F.min("paths").alias("paths")),
         "shingle-sets",
     )
     nodes = members.select("set_id", F.posexplode("paths").alias("place", "node"))
@@ -152,10 +153,10 @@ def similar_groups(
         .agg(F.map_from_entries(F.collect_list(F.struct("run", "leaf"))).alias("by_run"))
     )
     alone = F.xxhash64("set_id", F.lit("alone"))
-    leaves = leaves.join(members.select("set_id", "copies", "first_doc"), "set_id").select(
+    leaves = leaves.join(members.select("set_id", "copies", "row_key"), "set_id").select(
         "set_id",
         "copies",
-        "first_doc",
+        "row_key",
         F.array(*[F.coalesce(F.col("by_run")[r]["bucket"], alone) for r in range(runs)]).alias("leaves"),
         F.array_distinct(F.transform(F.map_values("by_run"), lambda x: F.struct(x["bucket"].alias("bucket"), x["n"].alias("n")))).alias("buckets"),
     )
@@ -165,11 +166,11 @@ def similar_groups(
             values, first = _sets(batch.column("text"))
             short = values.astype(np.uint32)
             packed = pa.array([short[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], ["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("row_key"), packed], ["row_key", "shingles"])
 
-    wanted = sketches.select("doc_id", "set_id").join(leaves, "set_id").where(F.col("doc_id").eqNullSafe(F.col("first_doc"))).drop("first_doc")
-    texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    filled = wanted.join(texts.mapInArrow(sets, "doc_id long, shingles binary"), "doc_id").drop("doc_id")
+    # one row stands for all texts of a set
+    texts = docs.select("row_key", "text").join(members.select("row_key"), "row_key", "left_semi")
+    filled = leaves.join(texts.mapInArrow(sets, "row_key long, shingles binary"), "row_key").drop("row_key")
     placed = filled.select("*", F.inline("buckets")).drop("buckets")
     parts = F.ceil(F.col("n") / part).cast("int")
     side = F.pmod(F.xxhash64("set_id", "bucket"), parts).cast("int")

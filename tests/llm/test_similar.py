@@ -67,6 +67,12 @@ def test_odd_rows(spark):
     assert groups_of(spark, rows) == brute_force(rows)
 
 
+def test_repeated_and_null_ids_keep_their_links(spark):
+    rows = made_up_texts(8, groups=6, copies=6)
+    rows = [(None if i % 3 == 0 else i % 4, text) for i, text in rows]
+    assert groups_of(spark, rows) == brute_force(rows)
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "a b c", 5, "x")], "doc_id long, text string, class_id int, paths string")
     assert similar_groups(docs.limit(0)).count() == 0
