@@ -10,7 +10,8 @@ as needed to move embeddings or scores from one vocabulary to the other.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +24,19 @@ from bootlace.llm.text import slices
 from bootlace.llm.tokens import shared_definition
 
 #: A word with the white space before it. Words are cut apart before a space, line feed or tab only.
-WORD = re.compile(r"\s*\S+(?:[^\S \n\t]\s*\S+)*(?:\s+\Z)?|\s+")
+WORD = re.compile(r"\s*\S+(?:[^\S \n\t]\s*\S+)*")
 ALIGNED_SCHEMA = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, block long, pairs array<long>, times array<int>"
 )
 _ready: dict[bytes, WordAligner] = {}
 
 
-def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> list[tuple[int, int]]:
+def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[list[int], list[int]]:
     """How many tokens of either side end at or before each byte where both sides end."""
     a_index = dict(zip(a_ends.tolist(), range(1, len(a_ends) + 1), strict=True))
     b_index = dict(zip(b_ends.tolist(), range(1, len(b_ends) + 1), strict=True))
-    return [(a_index[end], b_index[end]) for end in sorted(a_index.keys() & b_index.keys())]
+    common = sorted(a_index.keys() & b_index.keys())
+    return list(map(a_index.__getitem__, common)), list(map(b_index.__getitem__, common))
 
 
 def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,6 +54,21 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def _flat(lists: Iterable[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), np.int64)
+
+
+def split_words(text: str) -> list[str]:
+    """The words of a text with a space before it; white space at its end stays with the last one."""
+    text = " " + text
+    body = text.rstrip()
+    if not body:
+        return [text]
+    words = WORD.findall(body)
+    words[-1] += text[len(body) :]
+    return words
+
+
 class WordAligner:
     """Lines up the tokens of a byte-level BPE (a) and of a piece model (b), word by word.
 
@@ -77,6 +94,7 @@ class WordAligner:
         self._a_size[list(self._a_bytes)] = list(map(len, self._a_bytes.values()))
         self._b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self._b_size = np.array(list(map(len, self._b_bytes)))
+        self._digits = list(map(str, range(max(len(self._a_size), len(pieces)))))
         self._max_words = max_words
         self._forget()
 
@@ -88,6 +106,19 @@ class WordAligner:
         self._links = np.zeros(0, np.int64)
         self._bounds = np.zeros(1, np.int64)
 
+    def _fits(self, words: list[bytes], a: list[list[int]], b: list[list[int]], a_ids: np.ndarray, b_ids: np.ndarray) -> list[bool]:
+        """Which words both sides' tokens spell out: all, if each side does so one after the other."""
+        sides = (a, a_ids, self._a_bytes, self._a_size), (b, b_ids, self._b_bytes, self._b_size)
+        whole, ends = b"".join(words), np.cumsum(list(map(len, words)))
+
+        def all_fit(ids: list[list[int]], flat: np.ndarray, of: dict | list, size: np.ndarray) -> bool:
+            spelled = np.concatenate([[0], np.cumsum(size[flat])])[np.cumsum(list(map(len, ids)))]
+            return np.array_equal(spelled, ends) and b"".join(map(of.__getitem__, flat.tolist())) == whole
+
+        if all(all_fit(*side) for side in sides):
+            return [True] * len(words)
+        return [all(b"".join(map(of.__getitem__, ids[at])) == word for ids, _, of, _ in sides) for at, word in enumerate(words)]
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words on both sides and line up their tokens, all of them in one row."""
         a = [e.ids for e in self._a.encode_batch_fast(words, add_special_tokens=False)]
@@ -95,19 +126,21 @@ class WordAligner:
         b = self._b.encode([w[1:] if w[0] == " " else w for w in words], num_threads=1)
         b = [ids if w[0] == " " else ids[1:] for w, ids in zip(words, b, strict=True)]
         raw = [w.encode() for w in words]
-        same = [
-            b"".join(map(self._a_bytes.__getitem__, x)) == w == b"".join(map(self._b_bytes.__getitem__, y))
-            for w, x, y in zip(raw, a, b, strict=True)
-        ]
-        a_ids, b_ids = (np.array([i for ids, fits in zip(side, same, strict=True) if fits for i in ids], np.int64) for side in (a, b))
+        a_ids, b_ids = _flat(a), _flat(b)
+        same = self._fits(raw, a, b, a_ids, b_ids)
+        if not all(same):
+            a_ids, b_ids = (_flat(compress(side, same)) for side in (a, b))
         a_ends, b_ends = np.cumsum(self._a_size[a_ids]), np.cumsum(self._b_size[b_ids])
-        cuts = shared_ends(a_ends, b_ends)
-        a_text, b_text = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
-        groups = [f"{','.join(a_text[i:k])}|{','.join(b_text[j:m])}" for (i, j), (k, m) in zip([(0, 0), *cuts], cuts, strict=False)]
+        a_cuts, b_cuts = shared_ends(a_ends, b_ends)
+        a_text, b_text = ([self._digits[i] for i in ids.tolist()] for ids in (a_ids, b_ids))
+        groups = [
+            f"{a_text[i]}|{b_text[j]}" if k - i == m - j == 1 else f"{','.join(a_text[i:k])}|{','.join(b_text[j:m])}"
+            for i, k, j, m in zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts, strict=False)
+        ]
         a_at, b_at, link_ends = overlaps(a_ends, b_ends)
 
         ends = np.cumsum(np.multiply(list(map(len, raw)), same))
-        sides = [np.searchsorted(of, ends, side="right") for of in (a_ends, b_ends, a_ends[[i - 1 for i, _ in cuts]], link_ends)]
+        sides = [np.searchsorted(of, ends, side="right") for of in (a_ends, b_ends, a_ends[np.array(a_cuts, np.int64) - 1], link_ends)]
         counts = np.diff(np.array(sides), prepend=0).T
         bounds = [0, *sides[2].tolist()]
         self._number.update(zip(words, range(len(self.groups), len(self.groups) + len(words)), strict=True))
@@ -120,20 +153,20 @@ class WordAligner:
         """Numbers of the words of each text with a space before it; an empty text has none."""
         if len(self._number) > self._max_words:
             self._forget()
-        found = [WORD.findall(" " + text) if text else [] for text in texts]
-        fresh = list({word for words in found for word in words}.difference(self._number))
+        found = [split_words(text) if text else [] for text in texts]
+        fresh = list(set().union(*found).difference(self._number))
         if fresh:
             self._learn(fresh)
         return [list(map(self._number.__getitem__, words)) for words in found]
 
-    def links(self, words: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct linked id pairs of some words, as a * 2**32 + b, and how many links each has."""
+    def summary(self, words: list[int]) -> tuple[list[int], np.ndarray, np.ndarray]:
+        """The counts of some words, their distinct linked id pairs, as a * 2**32 + b, and how many links each has."""
         number, times = np.unique(np.array(words, np.int64), return_counts=True)
         size = self._bounds[number + 1] - self._bounds[number]
         after = np.cumsum(size)
         pairs = self._links[np.arange(after[-1] if len(after) else 0) + np.repeat(self._bounds[number] - after + size, size)]
         pairs, place = np.unique(pairs, return_inverse=True)
-        return pairs, np.bincount(place, np.repeat(times, size), len(pairs)).astype(np.int32)
+        return (times @ self.counts[number]).tolist(), pairs, np.bincount(place, np.repeat(times, size), len(pairs)).astype(np.int32)
 
 
 def _aligner(definition: Broadcast, model: Broadcast) -> WordAligner:
@@ -164,11 +197,10 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str, block_p
         for batch in slices(batches):
             rows = []
             for words in aligner.words(batch.column("text").to_pylist()):
-                counts = aligner.counts[words].sum(axis=0).tolist()
+                counts, pairs, times = aligner.summary(words)
                 if not words or counts[4]:
                     rows.append((0, 0, 0, 0, None, block, [], []))
                     continue
-                pairs, times = aligner.links(words)
                 rows.append((*counts[:4], ";".join(map(aligner.groups.__getitem__, words)), block, pairs, times))
                 held += len(pairs)
                 if held >= block_pairs:

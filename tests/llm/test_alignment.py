@@ -92,7 +92,7 @@ def test_no_rows(spark):
 
 
 def test_shared_ends_and_overlaps():
-    assert alignment.shared_ends(np.array([2, 5, 9]), np.array([5, 7, 9])) == [(2, 1), (3, 3)]
+    assert alignment.shared_ends(np.array([2, 5, 9]), np.array([5, 7, 9])) == ([2, 3], [1, 3])
     a, b, ends = alignment.overlaps(np.array([2, 5, 9, 12]), np.array([5, 7, 12]))
     assert list(zip(a, b, ends, strict=True)) == [(0, 0, 2), (1, 0, 5), (2, 1, 7), (2, 2, 9), (3, 2, 12)]
 
