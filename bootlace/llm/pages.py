@@ -37,7 +37,7 @@ TEXT_BLOCKS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 l
 CLOSED_BY = {
     "p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
     "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"}, "option": {"option", "optgroup"},
-}
+}
 #: Words in a class, id or role that mark what surrounds an article.
 SURROUNDINGS = frozenset(
     "ad ads adsbox advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies copyright "
