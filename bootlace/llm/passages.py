@@ -1,4 +1,4 @@
-"""Long passages that different documents share, found by the hashes of their words."""
+"""Long passages that different documents share, found with a sparse suffix array."""
 
 from __future__ import annotations
 
@@ -6,15 +6,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bootlace.llm.components import whole_groups
 from bootlace.llm.stored import stored
-from bootlace.llm.text import run_hashes, slices, words
+from bootlace.llm.text import mixed, run_hashes, slices, words
 
-RUN_SCHEMA = "seed long, windows binary, doc_id long, doc_key long, start int"
+SUFFIX_SCHEMA = "seed long, around binary, doc_id long, doc_key long, place int"
 MATCH_SCHEMA = "doc_id long, doc_key long, start int, end int, later boolean, window long"
+#: Suffixes before and after each one that it is compared with word by word.
+NEIGHBOURS = 4
 
 
 def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
@@ -27,71 +30,138 @@ def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
     return out
 
 
-def _runs(batch: pa.RecordBatch, min_words: int, seed: int) -> pa.RecordBatch:
-    """Hashes of all windows of ``min_words`` words. Neighbouring windows with the same
-    seed, the least hash of ``seed`` words in them, make one row. Equal windows have equal seeds."""
+def _suffixes(batch: pa.RecordBatch, min_words: int, seed: int) -> pa.RecordBatch:
+    """Suffixes at positions where the hash of the next ``seed`` words is the least
+    within some run of ``min_words`` words. Equal runs have such a position at the same place.
+
+    ``around`` has four-byte marks of the words after the seed, then of those before
+    it, the nearest first. Words outside all the runs that chose the position are 0."""
     found = words(batch.column("text"))
-    windows = run_hashes(found.hash, min_words)
-    at = np.flatnonzero(found.row[: len(windows)] == found.row[min_words - 1 :]) if len(windows) else np.zeros(0, np.int64)
-    row = found.row[at]
-    least = _sliding(run_hashes(found.hash, seed), min_words - seed + 1, np.minimum)[at] if len(at) else np.zeros(0, np.uint64)
-    new = np.ones(len(at), bool)
-    new[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1])
-    head = np.flatnonzero(new)
-    offsets = np.append(head, len(at)).astype(np.int32) * 8
-    take = pa.array(row[head])
+    reach = min_words - seed
+    hashes = run_hashes(found.hash, seed)
+    place, chosen = np.zeros(0, np.int64), np.zeros((0, reach + 1), bool)
+    if len(hashes) > reach:
+        least = _sliding(hashes, reach + 1, np.minimum)
+        least[found.row[: len(least)] != found.row[min_words - 1 :]] = 0
+        edge = np.zeros(reach, np.uint64)
+        least = np.concatenate([edge, least, edge])
+        place = np.flatnonzero(_sliding(least, reach + 1, np.maximum) == hashes)
+        chosen = np.lib.stride_tricks.sliding_window_view(least, reach + 1)[place] == hashes[place, None]
+    first, last = chosen.argmax(axis=1), reach - chosen[:, ::-1].argmax(axis=1)
+    near = np.arange(2 * reach)
+    at = place[:, None] - reach + near + np.where(near < reach, 0, seed)
+    inside = (near >= first[:, None]) & (near < last[:, None] + reach)
+    mark = np.maximum(found.hash >> np.uint64(32), np.uint64(1)).astype("<u4")
+    text = np.zeros(at.shape, "<u4")
+    text[inside] = mark[at[inside]]
+    around = np.concatenate([text[:, reach:], text[:, :reach][:, ::-1]], axis=1)
+    offsets = np.arange(len(place) + 1, dtype=np.int32) * (8 * reach)
+    row = found.row[place]
+    take = pa.array(row)
     columns = [
-        pa.array(least[head].view(np.int64)),
-        pa.Array.from_buffers(pa.binary(), len(head), [None, pa.py_buffer(offsets), pa.py_buffer(windows[at])]),
+        pa.array(hashes[place].view(np.int64)),
+        pa.Array.from_buffers(pa.binary(), len(place), [None, pa.py_buffer(offsets), pa.py_buffer(around)]),
         batch.column("doc_id").take(take),
         batch.column("doc_key").take(take),
-        pa.array((at[head] - found.first[row[head]]).astype(np.int32)),
+        pa.array((place - found.first[row]).astype(np.int32)),
     ]
-    return pa.RecordBatch.from_arrays(columns, ["seed", "windows", "doc_id", "doc_key", "start"])
+    return pa.RecordBatch.from_arrays(columns, ["seed", "around", "doc_id", "doc_key", "place"])
+
+
+def _extent(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Words that agree from the first on."""
+    differ = (a != b) | (a == 0)
+    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
+
+
+def _extended(row: np.ndarray, key: np.ndarray, rank: np.ndarray, around: np.ndarray, min_words: int, seed: int) -> tuple[np.ndarray, ...]:
+    """Compare sorted suffixes with their neighbours of the same seed, and extend matches
+    to both sides: row, words to the left and right, and whether the other document comes first."""
+    reach = min_words - seed
+    parts = []
+    for shift in range(1, NEIGHBOURS + 1):
+        a, b = row[:-shift], row[shift:]
+        same = (key[a] == key[b]) & (rank[a] != rank[b])
+        a, b = a[same], b[same]
+        right, left = _extent(around[a, :reach], around[b, :reach]), _extent(around[a, reach:], around[b, reach:])
+        long = left + right >= reach
+        a, b, left, right = a[long], b[long], left[long], right[long]
+        parts += [(a, left, right, rank[a] > rank[b]), (b, left, right, rank[b] > rank[a])]
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+
+
+def _windows(key: np.ndarray, around: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every way to take ``reach`` words on the two sides of each seed: suffix, words
+    left out on the left, and a hash of the seed and these words."""
+    text = np.concatenate([around[:, reach:][:, ::-1], around[:, :reach]], axis=1)
+    row, skipped = np.nonzero((text[:, : reach + 1] != 0) & (text[:, reach - 1 :] != 0))
+    near = run_hashes(mixed(text.astype(np.uint64).ravel()), reach)[row * 2 * reach + skipped]
+    return row, skipped, (near ^ mixed(key.view(np.uint64)[row] + skipped.astype(np.uint64))).view(np.int64)
 
 
-def _compared(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Spans of windows that several documents of a batch have, from rows sorted by seed.
+def _compared(batches: Iterator[pa.RecordBatch], min_words: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """Spans that several documents of a batch share, from sorted suffixes.
 
-    The first and last seed of a batch may go on in others. Their windows are also
+    Suffixes of a seed with few of them are all neighbours, and matches are extended
+    word by word. Of a seed with more, two that share a passage may lie
+    apart, as the sorting looks at the words on the right first. These are grouped by
+    every split of the missing words between left and right.
+
+    The first and last seed of a batch may go on in others. Their splits are also
     returned one by one, each for the document with the smallest id in the batch
     alone: all others are known to repeat it."""
-    kinds = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.int64()
+    reach = min_words - seed
     names = [part.split()[0] for part in MATCH_SCHEMA.split(", ")]
     for batch in batches:
         if not batch.num_rows:
             continue
-        seed, ids, key, start = (batch.column(c).to_numpy() for c in ("seed", "doc_id", "doc_key", "start"))
-        by_id = np.lexsort((key, ids))
+        key, doc, place = (batch.column(c).to_numpy() for c in ("seed", "doc_key", "place"))
+        ids = pc.fill_null(batch.column("doc_id"), 2**63 - 1).to_numpy()
+        around = np.frombuffer(b"".join(batch.column("around").to_pylist()), "<u4").reshape(-1, 2 * reach)
+
+        def spans(row: np.ndarray, start: np.ndarray, end: np.ndarray, later: np.ndarray, window: np.ndarray | None = None, batch=batch) -> pa.RecordBatch:
+            own = pa.array(row)
+            columns = [
+                batch.column("doc_id").take(own),
+                batch.column("doc_key").take(own),
+                pa.array(start, pa.int32()),
+                pa.array(end, pa.int32()),
+                pa.array(later),
+                pa.nulls(len(row), pa.int64()) if window is None else pa.array(window),
+            ]
+            return pa.RecordBatch.from_arrays(columns, names)
+
+        by_id = np.lexsort((doc, ids))
         rank = np.zeros(len(ids), np.int64)
-        rank[by_id[1:]] = np.cumsum((ids[by_id[1:]] != ids[by_id[:-1]]) | (key[by_id[1:]] != key[by_id[:-1]]))
-        bounds = np.concatenate([[0], np.flatnonzero(seed[1:] != seed[:-1]) + 1, [len(seed)]])
-        several = np.repeat(key[bounds[:-1]] != key[bounds[1:] - 1], np.diff(bounds))
-        goes_on = (seed == seed[0]) | (seed == seed[-1])
-
-        row = np.flatnonzero(several | goes_on)
-        data = batch.column("windows").take(pa.array(row)).to_pylist()
-        count = np.array([len(x) // 8 for x in data])
-        window = np.frombuffer(b"".join(data), np.int64)
-        place = start[row].repeat(count) + np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
-        row = row.repeat(count)
+        rank[by_id[1:]] = np.cumsum((ids[by_id[1:]] != ids[by_id[:-1]]) | (doc[by_id[1:]] != doc[by_id[:-1]]))
+        head = np.concatenate([[0], np.flatnonzero(key[1:] != key[:-1]) + 1])
+        size = np.diff(np.append(head, len(key)))
+        several = np.repeat(np.minimum.reduceat(rank, head) != np.maximum.reduceat(rank, head), size)
+        goes_on = (key == key[0]) | (key == key[-1])
+        many = np.repeat(size, size) > NEIGHBOURS + 1
+
+        row, left, right, later = _extended(np.flatnonzero(several & ~many & ~goes_on), key, rank, around, min_words, seed)
+        yield spans(row, place[row] - left, place[row] + seed + right, later)
+
+        row = np.flatnonzero(several & many | goes_on)
+        own, skipped, window = _windows(key[row], around[row], reach)
+        row = row[own]
+        start = place[row] - reach + skipped
         order = np.lexsort((rank[row], window))
-        doc, same = rank[row[order]], window[order]
+        owner, same = rank[row[order]], window[order]
         bounds = np.concatenate([[0], np.flatnonzero(same[1:] != same[:-1]) + 1, [len(same)]])
-        first, last = (np.repeat(doc[x], np.diff(bounds)) for x in (bounds[:-1], bounds[1:] - 1))
+        first, last = (np.repeat(owner[x], np.diff(bounds)) for x in (bounds[:-1], bounds[1:] - 1))
         shared, later = np.zeros(len(window), bool), np.zeros(len(window), bool)
-        shared[order], later[order] = first != last, doc != first
+        shared[order], later[order] = first != last, owner != first
 
         new = np.ones(len(window), bool)
-        new[1:] = (row[1:] != row[:-1]) | (shared[1:] != shared[:-1]) | (later[1:] != later[:-1])
-        head = np.flatnonzero(new)
-        tail = np.append(head[1:], len(window)) - 1
-        head, tail = head[shared[head]], tail[shared[head]]
-        spans = ids[row[head]], key[row[head]], place[head], place[tail] + min_words, later[head]
-        yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(spans, kinds, strict=False)), pa.nulls(len(head), pa.int64())], names)
-        own = np.flatnonzero(goes_on[row] & ~later)
-        single = ids[row[own]], key[row[own]], place[own], place[own] + min_words, np.zeros(len(own), bool), window[own]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(single, kinds, strict=True)], names)
+        new[1:] = (own[1:] != own[:-1]) | (shared[1:] != shared[:-1]) | (later[1:] != later[:-1])
+        begin = np.flatnonzero(new)
+        end = np.append(begin[1:], len(window)) - 1
+        begin, end = begin[shared[begin]], end[shared[begin]]
+        yield spans(row[begin], start[begin], start[end] + min_words, later[begin])
+        alone = np.flatnonzero(goes_on[row] & ~later)
+        yield spans(row[alone], start[alone], start[alone] + min_words, np.zeros(len(alone), bool), window[alone])
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,27 +195,28 @@ def shared_passages(docs: DataFrame, min_words: int = 50, seed: int = 21) -> Dat
     and text), all its ``passages`` and those that are ``repeats`` of a document with a
     smaller id, each from word ``start`` up to ``end``. Words are lower-cased runs
     of letters and digits. What only one document repeats within itself is not
-    shared. Repeated rows are one document. Rows with a null doc_id, null texts and
-    shorter texts share nothing. Other columns are ignored.
-
-    Every run of ``min_words`` words is compared by its hash. Runs that can be equal lie
-    together under a seed, the least hash of ``seed`` words in them, and are sorted by it
-    over all documents, so that a passage with many copies spreads over many tasks. Each
-    batch of sorted rows finds what its documents share; only seeds that go on in another
-    batch are compared once more, with one document for each run and batch.
+    shared. Repeated rows are one document. Null ids count as larger than all others.
+    Null texts and shorter texts share nothing. Other columns are ignored.
+
+    Suffixes are kept at content-selected positions, about one in 15 words, each under
+    its seed, the hash of its first ``seed`` words. They are sorted over all documents, so that a
+    passage with many copies spreads over many tasks. Each is compared with its neighbours,
+    and matches are extended to both sides. Only seeds that go on in another batch of
+    sorted suffixes are compared once more, with one document for each run of words and batch.
     """
-    keyed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
+    keyed = docs.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield _runs(batch, min_words, seed)
+            yield _suffixes(batch, min_words, seed)
 
-    ordered = keyed.mapInArrow(runs, RUN_SCHEMA).repartitionByRange("seed", "doc_key").sortWithinPartitions("seed", "doc_key")
-    found = stored(ordered.mapInArrow(lambda x: _compared(x, min_words), MATCH_SCHEMA), "passage-matches")
-    doc = F.struct("doc_id", "doc_key")
+    order = "seed", "around", "doc_key"
+    ordered = keyed.mapInArrow(suffixes, SUFFIX_SCHEMA).repartitionByRange(*order).sortWithinPartitions(*order)
+    found = stored(ordered.mapInArrow(lambda x: _compared(x, min_words, seed), MATCH_SCHEMA), "passage-matches")
+    doc = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key")
     single = found.where("window IS NOT NULL")
-    owners = single.groupBy("window").agg(F.min(doc).alias("first"), F.max(doc).alias("last")).where("first <> last")
-    across = single.join(owners, "window").select("doc_id", "doc_key", "start", "end", (doc != F.col("first")).alias("later"))
+    owners = single.groupBy("window").agg(F.min(doc).alias("first"), F.max(doc).alias("last")).where("NOT first <=> last")
+    across = single.join(owners, "window").select("doc_id", "doc_key", "start", "end", (~doc.eqNullSafe(F.col("first"))).alias("later"))
     spans = found.where("window IS NULL").select(across.columns).unionAll(across)
     merged = spans.repartition("doc_key").sortWithinPartitions("doc_key", "start", "end")
     pair = "array<struct<start:int,end:int>>"

@@ -1,7 +1,12 @@
+from collections import defaultdict
+
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from bootlace.llm.benchmarks import find_leaks
 from bootlace.llm.passages import remove_repeats, shared_passages
+from bootlace.llm.text import words
 
 
 def invented(rng, n):
@@ -71,9 +76,53 @@ def test_common_phrase_inside_rarer_passages(spark):
     assert {r.doc_id: ([tuple(p) for p in r.passages], [tuple(p) for p in r.repeats]) for r in found} == want
 
 
+def every_window(rows, size=50):
+    """Words of each document in a run of ``size`` that another one has, and those that one of smaller id has."""
+    texts = {i: words(pa.array([t])).hash.tolist() for i, t in rows if t}
+    owners = defaultdict(set)
+    for i, own in texts.items():
+        for at in range(len(own) - size + 1):
+            owners[tuple(own[at : at + size])].add(i)
+    out = {}
+    for i, own in texts.items():
+        shared, repeated = set(), set()
+        for at in range(len(own) - size + 1):
+            having = owners[tuple(own[at : at + size])]
+            if len(having) > 1:
+                shared.update(range(at, at + size))
+                if min(having) < i:
+                    repeated.update(range(at, at + size))
+        if shared:
+            out[i] = shared, repeated
+    return out
+
+
+def covered(spans):
+    return {at for span in spans for at in range(span.start, span.end)}
+
+
+@pytest.mark.parametrize("batch", ["10000", "7"])
+def test_equals_comparison_of_every_window(spark, small_dir, batch):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").dropDuplicates(["doc_id"])
+    rows = [tuple(r) for r in docs.collect()]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        found = {r.doc_id: (covered(r.passages), covered(r.repeats)) for r in shared_passages(spark.createDataFrame(rows, docs.schema)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == every_window(rows)
+
+
+def test_rows_without_an_id_come_last(spark):
+    text = " ".join(f"t{i}" for i in range(80))
+    docs = spark.createDataFrame([(None, "before " + text), (7, text), (None, "other " + text)], "doc_id long, text string")
+    assert sorted((r.doc_id is None, len(r.passages), len(r.repeats)) for r in shared_passages(docs).collect()) == [(False, 1, 0), (True, 1, 1), (True, 1, 1)]
+    assert sorted(r.text for r in remove_repeats(docs).collect()) == ["before", "other", text]
+
+
 def test_odd_passage_rows(spark):
     text = " ".join(f"t{i}" for i in range(80))
-    rows = [(1, text), (1, text), (2, None), (None, text), (3, ""), (4, "short")]
+    rows = [(1, text), (1, text), (2, None), (None, None), (3, ""), (4, "short")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert shared_passages(docs).count() == 0  # repeated rows are one document
     assert remove_repeats(docs).count() == len(rows)
