@@ -1,7 +1,7 @@
 """Log-probabilities of texts under a smoothed n-gram model of the corpus.
 
 Counts of n-grams grow with the corpus, so no task holds them all. The corpus is
-cut into blocks of about a quarter of a million tokens. Each block gets the corpus counts
+cut into blocks of about half a million tokens. Each block gets the corpus counts
 of its own n-grams, builds from them the part of the model that its texts can
 reach, an automaton with failure arcs, and reads its texts through it.
 """
@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ STRENGTHS = (300.0, 3.0)
 #: Tokens that one traversal reads one after the other; longer texts are read in several at once.
 LANE = 128
 BUCKET_NGRAMS = 500_000
+#: Bits of an n-gram's hash beyond those that number all tokens of the corpus.
+SPARE_BITS = 20
 SCORE_SCHEMA = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -63,7 +66,7 @@ def _blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
             tokens, lengths, train = (np.concatenate(x) for x in zip(*held, strict=True))
             kinds, place = np.unique(tokens, return_inverse=True)
             doc_ids = pa.chunked_array(ids).to_pylist()
-            values = [number], [len(tokens)], [doc_ids], [lengths], [train], [packed(np.diff(kinds, prepend=np.uint64(0)))], [packed(place)]
+            values = [number], [len(tokens)], [doc_ids], [lengths], [train], [packed(np.diff(kinds, prepend=np.uint64(0)))], [zstandard.compress(packed(place))]
             kind = pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary(), pa.binary()
             names = ["block", "n_tokens", "doc_ids", "lengths", "train", "words", "places"]
             return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kind, strict=True)], names)
@@ -95,7 +98,7 @@ class Ngrams:
     def __init__(self, row: dict, order: int):
         self.lengths = np.array(row["lengths"], np.int64)
         self.train = np.repeat(np.array(row["train"], bool), self.lengths)
-        self.tokens = np.cumsum(unpacked(row["words"]))[unpacked(row["places"])]
+        self.tokens = np.cumsum(unpacked(row["words"]))[unpacked(zstandard.decompress(row["places"]))]
         self.end = np.cumsum(self.lengths)
         since = np.arange(len(self.tokens)) - np.repeat(self.end - self.lengths, self.lengths)
         self.hashes: list[np.ndarray] = []
@@ -108,14 +111,20 @@ class Ngrams:
             runs = runs[by_hash]
             new = np.ones(len(runs), bool)
             new[1:] = runs[1:] != runs[:-1]
-            at = np.full(len(self.tokens), -1)
+            at = np.full(len(self.tokens), -1, np.int32)
             at[own[by_hash]] = np.cumsum(new) - 1
             self.hashes.append(runs[new])
-            self.last.append(own[by_hash[new]])
+            self.last.append(own[by_hash[new]].astype(np.int32))
             self.at.append(at)
 
 
-def _asked(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
+def hash_bits(size: int, corpus_tokens: int) -> int:
+    """Bits by which n-grams are told apart: all 64 for single tokens, whose counts are exact.
+    Longer ones share theirs with another one in a million times, however large the corpus is."""
+    return 64 if size == 1 else min(64, corpus_tokens.bit_length() + SPARE_BITS)
+
+
+def _asked(blocks: DataFrame, order: int, buckets: int, corpus_tokens: int) -> DataFrame:
     """N-grams of each block with their training counts, cut by hash into ``buckets``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +133,9 @@ def _asked(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
                 grams = Ngrams(row, order)
                 for size, (hashes, at) in enumerate(zip(grams.hashes, grams.at, strict=True), 1):
                     counts = np.bincount(at[grams.train & (at >= 0)], minlength=len(hashes))
-                    edges = np.array([(k << 64) // buckets for k in range(buckets)], np.uint64)
+                    bits = hash_bits(size, corpus_tokens)
+                    hashes = hashes >> np.uint64(64 - bits)
+                    edges = np.array([(k << bits) // buckets for k in range(buckets)], np.uint64)
                     cuts = [*np.searchsorted(hashes, edges).tolist(), len(hashes)]
                     full = [k for k in range(buckets) if cuts[k] < cuts[k + 1]]
                     yield pa.RecordBatch.from_arrays(
@@ -141,9 +152,10 @@ def _asked(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
     return blocks.mapInArrow(run, "size int, bucket int, block long, hashes binary, counts binary")
 
 
-def _total(asked: pa.Table, buckets: int) -> pa.Table:
+def _total(asked: pa.Table, buckets: int, corpus_tokens: int) -> pa.Table:
     """Corpus counts of the n-grams in one bucket, in the order in which each block gave them."""
-    edge = np.uint64((asked.column("bucket")[0].as_py() << 64) // buckets)
+    bits = hash_bits(asked.column("size")[0].as_py(), corpus_tokens)
+    edge = np.uint64((asked.column("bucket")[0].as_py() << bits) // buckets)
     parts = [np.cumsum(unpacked(x)) + edge for x in asked.column("hashes").to_pylist()]
     counts = np.concatenate([unpacked(x) for x in asked.column("counts").to_pylist()])
     hashes, inverse = np.unique(np.concatenate(parts), return_inverse=True)
@@ -255,7 +267,7 @@ class BackoffAutomaton:
         return np.bincount(text, weights=score, minlength=len(lengths))
 
 
-def score_texts(docs: DataFrame, held_out: str, strengths: tuple[float, ...] = STRENGTHS, block_tokens: int = 250_000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: str, strengths: tuple[float, ...] = STRENGTHS, block_tokens: int = 500_000) -> DataFrame:
     """Log10 probability of every text under an n-gram model of those
     for which the SQL condition ``held_out`` is false.
 
@@ -276,9 +288,9 @@ def score_texts(docs: DataFrame, held_out: str, strengths: tuple[float, ...] = S
     blocks = stored(_blocks(flagged, block_tokens), "token-blocks")
     tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     buckets = 1 + tokens // BUCKET_NGRAMS
-    asked = _asked(blocks, order, buckets)
+    asked = _asked(blocks, order, buckets, tokens)
     answer_schema = "size int, bucket int, block long, totals binary, kinds long, tokens long"
-    answers = stored(asked.groupBy("size", "bucket").applyInArrow(lambda x: _total(x, buckets), answer_schema), "ngram-totals")
+    answers = stored(asked.groupBy("size", "bucket").applyInArrow(lambda x: _total(x, buckets, tokens), answer_schema), "ngram-totals")
     kinds, train_tokens = answers.where("size = 1").agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
