@@ -32,7 +32,8 @@ def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
 
 def _suffixes(batch: pa.RecordBatch, min_words: int, seed: int) -> pa.RecordBatch:
     """Suffixes at positions where the hash of the next ``seed`` words is the least
-    within some run of ``min_words`` words. Equal runs have such a position at the same place.
+    within some run of ``min_words`` words, the first such position of the run if it repeats.
+    Equal runs have it at the same place.
 
     ``around`` has four-byte marks of the words after the seed, then of those before
     it, the nearest first. Words outside all the runs that chose the position are 0."""
@@ -47,6 +48,12 @@ def _suffixes(batch: pa.RecordBatch, min_words: int, seed: int) -> pa.RecordBatc
         least = np.concatenate([edge, least, edge])
         place = np.flatnonzero(_sliding(least, reach + 1, np.maximum) == hashes)
         chosen = np.lib.stride_tricks.sliding_window_view(least, reach + 1)[place] == hashes[place, None]
+        by_hash = np.lexsort((place, hashes[place]))
+        again = np.flatnonzero(hashes[place[by_hash[1:]]] == hashes[place[by_hash[:-1]]])
+        before = np.full(len(place), -1)
+        before[by_hash[again + 1]] = place[by_hash[again]]
+        chosen &= place[:, None] - reach + np.arange(reach + 1) > before[:, None]
+        place, chosen = place[chosen.any(axis=1)], chosen[chosen.any(axis=1)]
     first, last = chosen.argmax(axis=1), reach - chosen[:, ::-1].argmax(axis=1)
     near = np.arange(2 * reach)
     at = place[:, None] - reach + near + np.where(near < reach, 0, seed)
@@ -109,7 +116,7 @@ def _compared(batches: Iterator[pa.RecordBatch], min_words: int, seed: int) -> I
 
     The first and last seed of a batch may go on in others. Their splits are also
     returned one by one, each for the document with the smallest id in the batch
-    alone: all others are known to repeat it."""
+    alone: all others are known to repeat it. Overlapping repeats within that document are one."""
     reach = min_words - seed
     names = [part.split()[0] for part in MATCH_SCHEMA.split(", ")]
     for batch in batches:
@@ -161,7 +168,11 @@ def _compared(batches: Iterator[pa.RecordBatch], min_words: int, seed: int) -> I
         begin, end = begin[shared[begin]], end[shared[begin]]
         yield spans(row[begin], start[begin], start[end] + min_words, later[begin])
         alone = np.flatnonzero(goes_on[row] & ~later)
-        yield spans(row[alone], start[alone], start[alone] + min_words, np.zeros(len(alone), bool), window[alone])
+        alone = alone[np.lexsort((start[alone], rank[row[alone]], window[alone]))]
+        new = np.ones(len(alone), bool)
+        new[1:] = (window[alone[1:]] != window[alone[:-1]]) | (rank[row[alone[1:]]] != rank[row[alone[:-1]]]) | (start[alone[1:]] > start[alone[:-1]] + min_words)
+        begin, end = alone[new], alone[np.append(new[1:], True)[: len(alone)]]
+        yield spans(row[begin], start[begin], start[end] + min_words, np.zeros(len(begin), bool), window[begin])
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

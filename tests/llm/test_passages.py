@@ -105,6 +105,7 @@ def covered(spans):
 def test_equals_comparison_of_every_window(spark, small_dir, batch):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").dropDuplicates(["doc_id"])
     rows = [tuple(r) for r in docs.collect()]
+    rows += [(-1, "again " * 300), (-2, "x y " + "again " * 90), (-3, "one two three " * 70), (-4, "two three one " * 40 + "end")]
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
     try:
         found = {r.doc_id: (covered(r.passages), covered(r.repeats)) for r in shared_passages(spark.createDataFrame(rows, docs.schema)).collect()}
