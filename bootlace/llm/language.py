@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bootlace.llm.text import slices, text_bytes
@@ -114,39 +114,59 @@ class LanguageModel:
         return out, sure
 
 
-def _drawn(labelled: DataFrame, rows: int, skip: int = 0) -> DataFrame | None:
-    """About ``rows`` texts of each language, drawn by a hash of each row, after the
-    first ``skip`` in that order. None without any language."""
+def _sample(labelled: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Features, languages and numbers of letters of about ``rows`` texts of each language, or of
+    all if there are fewer, drawn by a hash of each row. None without any."""
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     count = dict(usable.groupBy("lang").count().collect())
     if not count:
         return None
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
     place *= F.create_map(*[F.lit(x) for pair in count.items() for x in pair])[F.col("lang")]
-    return usable.where((place >= skip) & (place < skip + rows))
-
-
-def fit_languages(labelled: DataFrame, rows_per_language: int = FITTED) -> LanguageModel | None:
-    """Fit on a sample of about ``rows_per_language`` texts of each language, or all
-    if there are fewer, drawn by a hash of each row. Rows without a language or
-    without letters are not used. None without any row."""
-    sample = _drawn(labelled, rows_per_language)
-    if sample is None:
-        return None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             x, lettered = features(batch.column("text"))
             own = np.flatnonzero(lettered)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("lang").take(pa.array(own)), pa.array([r.astype(np.float16).tobytes() for r in x[own]], pa.binary())], ["lang", "x"]
+                [
+                    batch.column("lang").take(pa.array(own)),
+                    batch.column("letters").take(pa.array(own)),
+                    pa.array([r.astype(np.float16).tobytes() for r in x[own]], pa.binary()),
+                ],
+                ["lang", "letters", "x"],
             )
 
-    table = sample.select("lang", "text").mapInArrow(run, "lang string, x binary").orderBy("lang", "x").toArrow()
+    drawn = usable.where(place < rows).select("lang", "text", letters().alias("letters"))
+    table = drawn.mapInArrow(run, "lang string, letters int, x binary").orderBy("lang", "x").toArrow()
     if not table.num_rows:
         return None
     x = np.frombuffer(b"".join(table.column("x").to_pylist()), np.float16).reshape(-1, CELLS).astype(np.float32)
-    return LanguageModel(x, np.array(table.column("lang").to_pylist()))
+    return x, np.array(table.column("lang").to_pylist()), table.column("letters").to_numpy()
+
+
+def letters() -> Column:
+    """Number of letters of each text."""
+    return F.length(F.regexp_replace("text", r"\P{L}+", ""))
+
+
+def fit_languages(labelled: DataFrame, rows_per_language: int = FITTED) -> LanguageModel | None:
+    """Fit on a sample of about ``rows_per_language`` texts of each language, or all
+    if there are fewer, drawn by a hash of each row. Rows without a language or
+    without letters are not used. None without any row."""
+    sample = _sample(labelled, rows_per_language)
+    return LanguageModel(*sample[:2]) if sample else None
+
+
+def cross_scores(x: np.ndarray, languages: np.ndarray, folds: int = 5) -> np.ndarray:
+    """Score of each text by a model of the other folds' texts, NaN if those lack its language."""
+    fold = np.arange(len(x)) % folds
+    out = np.full(len(x), np.nan)
+    for k in range(folds):
+        own = (fold == k) & np.isin(languages, languages[fold != k])
+        if own.any():
+            out[own] = LanguageModel(x[fold != k], languages[fold != k]).predict(x[own])[1]
+    return out
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -178,16 +198,16 @@ def recognised(docs: DataFrame) -> DataFrame:
     """Rows whose text is in one of the languages that the labelled ones are in.
 
     Null texts and texts without a letter go. So do texts of ``JUDGED_LETTERS`` or more
-    that score clearly lower, by a tenth, than every one of up to 2,000 labelled texts of each
-    language that the model was not fitted on. With fewer than 1,000 such texts in all
-    the bound would be too uncertain, and none goes by its score.
+    that score clearly lower, by a tenth, than every labelled text of that length in the
+    sample that the model is fitted on, each scored by a model of the others. Without such
+    labelled texts none goes by its score; without any labelled text none is recognised.
+    Repeated rows are judged alike, and texts are read whole, however long.
     """
-    model = fit_languages(docs)
-    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
-    held_out = _drawn(docs, 2000, skip=FITTED) if model else None
-    bound = 0.0
-    if held_out is not None:
-        count, least = identify(held_out.where(letters >= JUDGED_LETTERS), model).agg(F.count("*"), F.min("score")).first()
-        bound = 0.9 * least if count >= 1000 else 0.0
-    known = (F.col("lang_pred") != UNDETERMINED) & ((F.col("score") >= bound) | (letters < JUDGED_LETTERS))
-    return identify(docs, model).where(known).select(docs.columns)
+    sample = _sample(docs, FITTED)
+    if sample is None:
+        return docs.limit(0)
+    x, languages, size = sample
+    judged = cross_scores(x, languages)[size >= JUDGED_LETTERS]
+    bound = 0.9 * float(np.nanmin(judged)) if np.isfinite(judged).any() else 0.0
+    known = (F.col("lang_pred") != UNDETERMINED) & ((F.col("score") >= bound) | (letters() < JUDGED_LETTERS))
+    return identify(docs, LanguageModel(x, languages)).where(known).select(docs.columns)
