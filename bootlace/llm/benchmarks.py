@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -11,11 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bootlace.llm.stored import stored
 from bootlace.llm.text import run_hashes, slices, words
 
 LEAK_SCHEMA = "doc_id long, item_id long, similarity double, start_word long, n_words long"
 SHINGLE = 5
 BLOCKS = 4
+#: Bits of the table that marks the shingles of all items.
+MARKS = 1 << 26
 
 
 def fingerprints(windows: np.ndarray) -> np.ndarray:
@@ -89,6 +93,15 @@ def _weighted_jaccard(a: Counter, b: Counter) -> float:
     return both / (a.total() + b.total() - both)
 
 
+def _starts(before: np.ndarray, first: int, last: int, sizes: Iterable[int], threshold: float) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each item length, that of the windows among words first:last, and where those begin
+    that have enough known shingles; ``before`` counts these up to each word."""
+    for size in sizes:
+        length = min(size, last - first)
+        starts = np.arange(first, last - length + 1)
+        yield size, length, starts[before[starts + length - SHINGLE + 1] - before[starts] >= threshold * (size - SHINGLE + 1)]
+
+
 def _leaks(index: ItemIndex, batch: pa.RecordBatch, threshold: float) -> list[tuple]:
     found = words(batch.column("text"))
     runs = run_hashes(found.hash, SHINGLE)
@@ -98,10 +111,7 @@ def _leaks(index: ItemIndex, batch: pa.RecordBatch, threshold: float) -> list[tu
     best: dict[tuple[int, int], tuple] = {}
     for row in np.flatnonzero(before[found.first[1:]] > before[found.first[:-1]]).tolist():
         first, last = int(found.first[row]), int(found.first[row + 1])
-        for size in index.lengths:
-            length = min(size, last - first)
-            starts = np.arange(first, last - length + 1)
-            starts = starts[before[starts + length - SHINGLE + 1] - before[starts] >= threshold * (size - SHINGLE + 1)]
+        for size, length, starts in _starts(before, first, last, index.lengths, threshold):
             if not len(starts):
                 continue
             for window, item in zip(*(x.tolist() for x in index.near(size, found.hash[starts[:, None] + np.arange(length)])), strict=True):
@@ -114,6 +124,52 @@ def _leaks(index: ItemIndex, batch: pa.RecordBatch, threshold: float) -> list[tu
     return [(ids[row].as_py(), item_id, *found) for (row, item_id), found in best.items()]
 
 
+def _suspects(docs: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """``doc_id`` and ``text`` of rows that may hold an item: some window of an item's length
+    has enough shingles that occur in any item.
+
+    The shingles of all items are marked in a table of 2**26 bits, so that what tasks
+    get does not grow with the items. Shingles that share a bit let more rows through and
+    lose none.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = words(batch.column("text"))
+            runs = run_hashes(found.hash, SHINGLE)
+            runs = runs[found.row[: len(runs)] == found.row[SHINGLE - 1 :]] if len(runs) else runs
+            place = np.unique(runs & np.uint64(MARKS - 1)).astype(np.int64)
+            size = np.unique(np.diff(found.first))
+            size = size[size >= SHINGLE]
+            # items' lengths go along as cells below 0
+            cell = np.concatenate([place >> 5, -size])
+            bits = np.concatenate([1 << (place & 31), np.zeros(len(size), np.int64)])
+            yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(bits)], ["cell", "bits"])
+
+    marks = items.select("text").mapInArrow(mark, "cell long, bits long").groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    cell, bits = marks.column("cell").to_numpy(), marks.column("bits").to_numpy()
+    table = np.zeros(MARKS >> 5, np.uint32)
+    table[cell[cell >= 0]] = bits[cell >= 0]
+    shared = docs.sparkSession.sparkContext.broadcast((table, np.sort(-cell[cell < 0])))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, sizes = shared.value
+        for batch in slices(batches):
+            found = words(batch.column("text"))
+            runs = run_hashes(found.hash, SHINGLE)
+            place = runs & np.uint64(MARKS - 1)
+            hit = np.zeros(len(found.hash) + 1, bool)
+            hit[: len(runs)] = (table[(place >> np.uint64(5)).astype(np.int64)] >> (place & np.uint64(31)).astype(np.uint32)) & 1
+            hit[: len(runs)] &= found.row[: len(runs)] == found.row[SHINGLE - 1 :]
+            before = np.concatenate([[0], np.cumsum(hit)])
+            rows = np.flatnonzero(before[found.first[1:]] > before[found.first[:-1]]).tolist()
+            kept = [row for row in rows if any(len(s) for _, _, s in _starts(before, int(found.first[row]), int(found.first[row + 1]), sizes, threshold))]
+            if kept:
+                yield batch.take(pa.array(kept))
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, text string")
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, radius: int = 15, items_per_pass: int = 2000) -> DataFrame:
     """Benchmark items that occur in documents, whole or nearly so.
 
@@ -125,13 +181,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, radius
     how often each occurs. Windows with too few shingles of any item cannot
     reach the threshold and get no fingerprint.
 
-    Items go to all tasks, ``items_per_pass`` or so at a time; documents are not
-    shuffled. Items of fewer than five words and null texts match nothing. Copies
-    of an item match each. Other columns are ignored.
+    Documents are read once and not shuffled. The index of the items goes to all tasks,
+    ``items_per_pass`` or so at a time; if that takes several passes, a first one keeps
+    the few documents that may hold any item for the others. Items of fewer than five words
+    and null texts match nothing. Copies of an item match each, and so do repeated
+    documents. Other columns are ignored.
     """
     source = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text IS NOT NULL")
     passes = max(1, -(-source.count() // items_per_pass))
-    out = None
+    if passes > 1:
+        docs = stored(_suspects(docs, source, threshold), "benchmark-suspects")
+    found = []
     for number in range(passes):
         own = source.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).collect()
         index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in own], radius))
@@ -144,6 +204,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, radius
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-        part = docs.select("doc_id", "text").mapInArrow(run, LEAK_SCHEMA)
-        out = part if out is None else out.unionAll(part)
-    return out
+        leaks = docs.select("doc_id", "text").mapInArrow(run, LEAK_SCHEMA)
+        if passes > 1:
+            leaks = stored(leaks, "benchmark-leaks")
+            index.unpersist()
+        found.append(leaks)
+    return reduce(DataFrame.unionAll, found)

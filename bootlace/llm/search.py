@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bootlace.llm.stored import stored
@@ -14,42 +14,66 @@ from bootlace.llm.stored import stored
 HIT_SCHEMA = "query_id long, query_key long, vec_id long, score long"
 #: Integers below this are exact as floating-point numbers.
 _EXACT = 2.0**53
+_LEAST, _MOST = -(2**63), 2**63 - 1
+_TOO_LARGE = "an inner product does not fit a long; use a smaller scale"
 
 
 def integer_vectors(df: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
     """``vec_id``, ``vector`` of floor(scale * x), and its ``length``.
 
-    Vectors that are null, hold a null or non-finite component, or are so long
-    that a score could leave the long range are left out.
+    The integers are held as doubles, which have one for each of them at every size.
+    Vectors that are null or hold a null or non-finite component are left out.
     """
     usable = F.col("source").isNotNull() & F.forall(
         "source", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf"))
     )
     source = df.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).alias("source")).where(usable)
-    scaled = source.withColumn("real", F.transform("source", lambda x: F.floor(x.cast("double") * scale).cast("double")))
-    length = F.sqrt(F.aggregate("real", F.lit(0.0), lambda a, x: a + x * x))
-    return scaled.select("vec_id", F.transform("real", lambda x: x.cast("long")).alias("vector"), length.alias("length")).where(
-        F.col("length") < 2.0**31
-    )
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < _EXACT, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
+    return source.select("vec_id", F.transform("source", whole).alias("vector")).withColumn("length", length)
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Rows of integers; shorter vectors are filled up with zeros."""
+    """Rows of whole numbers; shorter vectors are filled up with zeros."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     sizes = np.diff(vectors.offsets.to_numpy())
-    out = np.zeros((len(vectors), width), np.int64)
+    out = np.zeros((len(vectors), width))
     out[np.arange(width) < sizes[:, None]] = vectors.flatten().to_numpy()
     return out
 
 
+def _lengths(rows: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return np.sqrt((rows**2).sum(1))
+
+
+def _scores(queries: np.ndarray, rows: np.ndarray, i: np.ndarray, j: np.ndarray, largest: float) -> np.ndarray:
+    """Inner products of queries i and rows j without rounding; none is above ``largest`` in size.
+    One below the long range becomes its least value, which no other score may have."""
+    if largest < _EXACT:
+        return (queries @ rows.T)[i, j].astype(np.int64)
+    if largest < 2.0**62 and max(np.abs(queries).max(), np.abs(rows).max()) < 2.0**62:
+        return (queries.astype(np.int64) @ rows.astype(np.int64).T)[i, j]
+    scores = [sum(int(a) * int(b) for a, b in zip(queries[m].tolist(), rows[n].tolist(), strict=True)) for m, n in zip(i, j, strict=True)]
+    if max(scores) > _MOST:
+        raise OverflowError(_TOO_LARGE)
+    return np.array([max(score, _LEAST) for score in scores], np.int64)
+
+
 def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
     """Right singular vectors of all rows, strongest first, from the summed
-    width x width products that each task sends."""
+    width x width products that each task sends. Any axes give right results, so
+    vectors too long to be squared safely need not take part."""
 
     def gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
         for batch in batches:
-            rows = _matrix(batch.column("vector"), width).astype(float)
+            rows = _matrix(batch.column("vector"), width)
+            rows = rows[_lengths(rows) < _EXACT]
             total += rows.T @ rows
         at = np.arange(width * width)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total.ravel())], ["cell", "value"])
@@ -65,11 +89,12 @@ class _Queries:
     """A block of queries with what pruning needs."""
 
     def __init__(self, ids: np.ndarray, keys: np.ndarray, vectors: np.ndarray, floor: np.ndarray, rotation: np.ndarray, head: int):
-        self.ids, self.keys, self.vectors, self.floor = ids, keys, vectors, floor.astype(float)
+        self.ids, self.keys, self.vectors = ids, keys, vectors
+        self.floor = np.where(floor == _LEAST, -np.inf, floor)
         turned = vectors @ rotation
         self.head = turned[:, :head]
-        self.tail = np.sqrt((turned[:, head:] ** 2).sum(1))
-        self.length = np.sqrt((vectors.astype(float) ** 2).sum(1))
+        self.tail = _lengths(turned[:, head:])
+        self.length = _lengths(vectors)
 
 
 def _scan(q: _Queries, ids: np.ndarray, rows: np.ndarray, rotation: np.ndarray, head: int, k: int, step: int = 1024):
@@ -77,25 +102,25 @@ def _scan(q: _Queries, ids: np.ndarray, rows: np.ndarray, rotation: np.ndarray,
 
     The product of the leading rotated components plus the product of the two
     residual lengths bounds a score from above (Cauchy-Schwarz). A row is scored
-    exactly only if its bound reaches the query's k-th score so far.
+    exactly only if its bound reaches the query's k-th score so far, or is not a
+    number because the vectors are too long to be squared.
     """
     best = np.repeat(q.floor[:, None], k, axis=1)
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    length = np.sqrt((rows.astype(float) ** 2).sum(1))
+    length = _lengths(rows)
     for at in range(0, len(rows), step):
         block = rows[at : at + step]
         slack = 1e-9 * (q.length * length[at] + 1.0)
-        live = np.flatnonzero(q.length * length[at] + slack >= best[:, 0])
+        live = np.flatnonzero(~(q.length * length[at] + slack < best[:, 0]))
         if not len(live):
             break
         turned = block @ rotation
-        bound = q.head[live] @ turned[:, :head].T + np.outer(q.tail[live], np.sqrt((turned[:, head:] ** 2).sum(1)))
-        i, j = np.nonzero((bound + slack[live, None] >= best[live, :1]) & (q.ids[live, None] != ids[at : at + step]))
+        bound = q.head[live] @ turned[:, :head].T + np.outer(q.tail[live], _lengths(turned[:, head:]))
+        i, j = np.nonzero(~(bound + slack[live, None] < best[live, :1]) & (q.ids[live, None] != ids[at : at + step]))
         if not len(i):
             continue
         some, column = np.unique(j, return_inverse=True)
-        kind = float if q.length.max() * length[at] < _EXACT else np.int64  # either way without rounding
-        score = (q.vectors[live].astype(kind) @ block[some].T.astype(kind))[i, column].astype(np.int64)
+        score = _scores(q.vectors[live], block[some], i, column, q.length.max() * length[at])
         i, vec = live[i], ids[at + j]
         order = np.lexsort((vec, -score, i))
         place = np.arange(len(i)) - np.searchsorted(i[order], i[order])
@@ -130,7 +155,8 @@ def top_products(
     smaller id. A query never meets rows of its own id; repeated rows are
     candidates each, and a repeated query row is answered once. Shorter vectors
     count as filled up with zeros. Nulls in the id column take no part. Fewer
-    candidates than k give fewer rows, none give none.
+    candidates than k give fewer rows, none give none. Scores are exact; one among
+    the k highest that does not fit a long is an error.
 
     Rows are sorted by length and cut into blocks. The ``seeds`` longest rows, a
     broadcast of fixed size, give each query a first k-th score. A block of
@@ -149,7 +175,7 @@ def top_products(
     def pack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = batch.column("vec_id").to_numpy(), _matrix(batch.column("vector"), width)
-            floor = np.full(len(ids), -(2**63), np.int64)
+            floor = np.full(len(ids), _LEAST, np.int64)
             for at in range(0, len(ids), 1024):
                 part = slice(at, at + 1024)
                 q = _Queries(ids[part], ids[part], rows[part], floor[part], rotation, min(head, width))
@@ -158,7 +184,7 @@ def top_products(
                 full = np.flatnonzero(count == k)
                 floor[at + full] = score[np.searchsorted(i, full, side="right") - 1]
             # a query of no length scores 0 everywhere; one with a floor above 0 needs rows of at least floor / its length
-            length = np.sqrt((rows.astype(float) ** 2).sum(1))
+            length = _lengths(rows)
             need = np.where(floor > 0, floor / np.maximum(length, 1e-300) * (1 - 1e-9), 0.0)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([need.min() if len(need) else 0.0]), *(pa.array([x.tobytes()], pa.binary()) for x in (ids, batch.column("query_key").to_numpy(), rows, floor))],
@@ -206,8 +232,8 @@ def top_products(
         for batch in batches:
             for row in batch.to_pylist():
                 ids, keys, floor = (np.frombuffer(row[c], np.int64) for c in ("q_ids", "q_keys", "q_floor"))
-                wanted = np.frombuffer(row["q_rows"], np.int64).reshape(-1, width)
-                at, rows = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["rows"], np.int64).reshape(-1, width)
+                wanted = np.frombuffer(row["q_rows"]).reshape(-1, width)
+                at, rows = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["rows"]).reshape(-1, width)
                 for k0 in range(0, len(ids), 1024):
                     part = slice(k0, k0 + 1024)
                     q = _Queries(ids[part], keys[part], wanted[part], floor[part], rotation, min(head, width))
@@ -216,4 +242,5 @@ def top_products(
 
     hits = pairs.join(query_blocks.drop("need"), "query_block").mapInArrow(search, HIT_SCHEMA)
     order = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
-    return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    fits = F.when(F.col("score") > _LEAST, F.col("score")).otherwise(F.raise_error(F.lit(_TOO_LARGE)).cast("long"))
+    return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", fits.alias("score"))

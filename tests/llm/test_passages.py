@@ -1,3 +1,5 @@
+import re
+
 from collections import defaultdict
 
 import numpy as np
@@ -149,3 +151,15 @@ def test_leaks_are_found_in_changed_surroundings(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(table, benchmark).collect()} == want
     assert {(r.doc_id, r.item_id) for r in find_leaks(table, benchmark, items_per_pass=3).collect()} == want
     assert find_leaks(table, benchmark.limit(0)).count() == find_leaks(table.limit(0), benchmark).count() == 0
+
+
+def test_nearly_all_changed_items_are_found(spark, mid_dir):
+    """Windows of given texts whose last tenth is replaced stay above the threshold."""
+    texts = [re.findall("[A-Za-z0-9]+", r.text or "") for r in spark.read.parquet(f"{mid_dir}/documents.parquet").orderBy("doc_id").collect()]
+    items = [words[:80] for words in texts if len(words) >= 80]
+    assert len(items) > 50
+    rng = np.random.default_rng(8)
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(invented(rng, 30) + w[:73] + invented(rng, 37))) for i, w in enumerate(items)], "doc_id long, text string")
+    found = {r.doc_id for r in find_leaks(docs, benchmark).where("doc_id = item_id").collect()}
+    assert len(found) >= 0.95 * len(items)

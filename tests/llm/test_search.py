@@ -43,3 +43,17 @@ def test_odd_vectors(spark):
 def test_long_vectors_are_exact(spark):
     rows = [(i, [float(2**21 + i), float(2**21 - i)]) for i in range(20)]
     assert found(spark, rows, 5) == brute_force(rows, 5)
+
+
+def test_lengths_have_no_limit(spark):
+    rows = [(i, [2.0**i, 0.0, float(i)]) for i in range(0, 50, 2)] + [(i, [0.0, 3.0, 1.0 - i]) for i in range(1, 50, 2)]
+    short = [(i, v) for i, v in rows if i < 26 or i % 2]
+    assert found(spark, short, 24) == brute_force(short, 24)
+    apart = [(0, [2.0**50, 0.0]), (1, [0.0, 2.0**50]), (2, [2.0**-8, 1.0]), (3, [2.0**-7, -1.0]), (5, [0.0, 0.0])]
+    assert found(spark, apart, 7, k=2) == brute_force(apart, 7, k=2)
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_scores_beyond_a_long_are_an_error(spark, sign):
+    with pytest.raises(Exception, match="does not fit a long"):
+        found(spark, [(0, [2.0**40]), (1, [sign * 2.0**40])], 5)
