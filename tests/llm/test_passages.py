@@ -1,5 +1,4 @@
 import re
-
 from collections import defaultdict
 
 import numpy as np
