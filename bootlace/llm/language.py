@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 FITTED = 500
 #: Texts with fewer letters say too little for their score to count against them.
 JUDGED_LETTERS = 100
+#: A large corpus holds good texts that score lower than any of a sample, so only ones far below it go.
+MARGIN = 0.7
 
 _letter = np.array([chr(b).isalpha() if b < 128 else False for b in range(256)])
 _code = np.array([ord(chr(b).lower()) if _letter[b] else b if b >= 128 else 32 for b in range(256)], np.uint32)
@@ -198,7 +200,7 @@ def recognised(docs: DataFrame) -> DataFrame:
     """Rows whose text is in one of the languages that the labelled ones are in.
 
     Null texts and texts without a letter go. So do texts of ``JUDGED_LETTERS`` or more
-    that score clearly lower, by a tenth, than every labelled text of that length in the
+    that score below ``MARGIN`` of the lowest score of the labelled texts of that length in the
     sample that the model is fitted on, each scored by a model of the others. Without such
     labelled texts none goes by its score; without any labelled text none is recognised.
     Repeated rows are judged alike, and texts are read whole, however long.
@@ -208,6 +210,6 @@ def recognised(docs: DataFrame) -> DataFrame:
         return docs.limit(0)
     x, languages, size = sample
     judged = cross_scores(x, languages)[size >= JUDGED_LETTERS]
-    bound = 0.9 * float(np.nanmin(judged)) if np.isfinite(judged).any() else 0.0
+    bound = MARGIN * float(np.nanmin(judged)) if np.isfinite(judged).any() else 0.0
     known = (F.col("lang_pred") != UNDETERMINED) & ((F.col("score") >= bound) | (letters() < JUDGED_LETTERS))
     return identify(docs, LanguageModel(x, languages)).where(known).select(docs.columns)
