@@ -38,8 +38,11 @@ def pack_ids(ids: np.ndarray) -> np.ndarray:
         count, bits = LAYOUTS[s]
         if count > n:
             continue
-        wide = np.concatenate([[0], np.cumsum(ids >> np.uint64(bits) != 0)])
-        selector[: n - count + 1][wide[count:] == wide[:-count]] = s
+        fits, length = ids < np.uint64(1 << bits), 1
+        while length < count:  # whether all ids of a window fit, for ever longer windows
+            step = min(length, count - length)
+            fits, length = fits[:-step] & fits[step:], length + step
+        np.copyto(selector[: len(fits)], np.uint8(s), where=fits)
     steps = _COUNT[selector].tolist()
     at, starts = 0, []
     while at < n:
