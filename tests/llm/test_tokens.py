@@ -5,11 +5,13 @@ from collections import defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from bootlace.llm.id_files import pack_ids, read_documents, unpack_ids, write_ids
 from bootlace.llm.packing import pack
+from bootlace.llm.tokens import UnitTokenizer
 
 ODD_TEXTS = [
     None,
@@ -95,3 +97,22 @@ def test_word_coding_round_trip(top):
     words = pack_ids(ids)
     assert unpack_ids(words).tolist() == ids.tolist()
     assert len(unpack_ids(pack_ids(ids[:0]))) == 0
+
+
+def test_new_words_are_encoded_as_few_texts():
+    """Each text given to the tokenizer costs more than a short word in it."""
+    with open(folder_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = UnitTokenizer(file.read())
+    library, given = encoder._tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Counting()
+    texts = [*ODD_TEXTS, " ".join(f"w{i}é" for i in range(3000))]
+    ids, bounds = encoder.encode(pa.array(texts))
+    for text, start, end in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        np.testing.assert_array_equal(ids[start:end], library_ids("byte_bpe_50k.json", text, 0)[:-1])
+    assert len(given) < 200
