@@ -9,6 +9,7 @@ as needed to move embeddings or scores from one vocabulary to the other.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain, compress
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from bootlace.llm.stored import stored
 from bootlace.llm.text import slices
-from bootlace.llm.tokens import shared_definition
+from bootlace.llm.tokens import JOINED, shared_definition
 
 #: A word with the white space before it. Words are cut apart before a space, line feed or tab only.
 WORD = re.compile(r"\s*\S+(?:[^\S \n\t]\s*\S+)*")
@@ -31,19 +32,26 @@ ALIGNED_SCHEMA = (
 _ready: dict[bytes, WordAligner] = {}
 
 
+def _ended(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a token of either side ends at each byte."""
+    sides = np.zeros((2, 1 + max(a_ends.max(initial=0), b_ends.max(initial=0))), bool)
+    sides[0, a_ends] = sides[1, b_ends] = True
+    return sides[0], sides[1]
+
+
 def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[list[int], list[int]]:
     """How many tokens of either side end at or before each byte where both sides end."""
-    a_index = dict(zip(a_ends.tolist(), range(1, len(a_ends) + 1), strict=True))
-    b_index = dict(zip(b_ends.tolist(), range(1, len(b_ends) + 1), strict=True))
-    common = sorted(a_index.keys() & b_index.keys())
-    return list(map(a_index.__getitem__, common)), list(map(b_index.__getitem__, common))
+    a, b = _ended(a_ends, b_ends)
+    common = np.flatnonzero(a & b)
+    return np.cumsum(a)[common].tolist(), np.cumsum(b)[common].tolist()
 
 
 def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions of the tokens that share bytes, and where their common bytes end. No
     token ends inside the common bytes of two, so each end of a token stands for one pair."""
-    ends = np.union1d(a_ends, b_ends)
-    return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends), ends
+    a, b = _ended(a_ends, b_ends)
+    ends = np.flatnonzero(a | b)
+    return (np.cumsum(a) - a)[ends], (np.cumsum(b) - b)[ends], ends
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -81,6 +89,7 @@ class WordAligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._a = Tokenizer.from_str(definition)
         self._a.encode_special_tokens = True
         self._b = SentencePieceProcessor(model_proto=model)
@@ -94,69 +103,95 @@ class WordAligner:
         self._a_size[list(self._a_bytes)] = list(map(len, self._a_bytes.values()))
         self._b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self._b_size = np.array(list(map(len, self._b_bytes)))
-        self._digits = list(map(str, range(max(len(self._a_size), len(pieces)))))
+        digits = np.array(list(map(str, range(max(len(self._a_size), len(pieces))))), "S")
+        self._n_digits = np.char.str_len(digits)
+        #: The decimal digits of each id, with room for a mark behind them.
+        self._digits = digits.astype(f"S{digits.itemsize + 1}").view(np.uint8).reshape(len(digits), -1)
         self._max_words = max_words
-        self._forget()
-
-    def _forget(self) -> None:
         self._number: dict[str, int] = {}
         self.groups: list[str] = []
         #: Per word: tokens of a, tokens of b, groups, links, and whether its bytes differ.
         self.counts = np.zeros((0, 5), np.int64)
         self._links = np.zeros(0, np.int64)
         self._bounds = np.zeros(1, np.int64)
+        #: Whether a later batch had the word too.
+        self._again = np.zeros(0, bool)
 
-    def _fits(self, words: list[bytes], a: list[list[int]], b: list[list[int]], a_ids: np.ndarray, b_ids: np.ndarray) -> list[bool]:
-        """Which words both sides' tokens spell out: all, if each side does so one after the other."""
-        sides = (a, a_ids, self._a_bytes, self._a_size), (b, b_ids, self._b_bytes, self._b_size)
-        whole, ends = b"".join(words), np.cumsum(list(map(len, words)))
-
-        def all_fit(ids: list[list[int]], flat: np.ndarray, of: dict | list, size: np.ndarray) -> bool:
-            spelled = np.concatenate([[0], np.cumsum(size[flat])])[np.cumsum(list(map(len, ids)))]
-            return np.array_equal(spelled, ends) and b"".join(map(of.__getitem__, flat.tolist())) == whole
-
-        if all(all_fit(*side) for side in sides):
-            return [True] * len(words)
-        return [all(b"".join(map(of.__getitem__, ids[at])) == word for ids, _, of, _ in sides) for at, word in enumerate(words)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words on both sides and line up their tokens, all of them in one row."""
-        a = [e.ids for e in self._a.encode_batch_fast(words, add_special_tokens=False)]
+    def _forget(self) -> None:
+        """Forget the words that one batch alone had, or all if too many would stay."""
+        kept = self._again if self._again.sum() <= self._max_words // 2 else np.zeros(len(self._again), bool)
+        self._number = {word: at for at, word in enumerate(compress(self._number, kept))}
+        self.groups = list(compress(self.groups, kept))
+        self._links = self._links[np.repeat(kept, self.counts[:, 3])]
+        self.counts = self.counts[kept]
+        self._bounds = np.concatenate([[0], np.cumsum(self.counts[:, 3])])
+        self._again = np.zeros(len(self.groups), bool)
+
+    def _fits(self, texts: list[str], a: list[list[int]], b: list[list[int]]) -> list[bool]:
+        """Which texts the tokens of both sides spell out."""
+        sides = (a, self._a_bytes), (b, self._b_bytes)
+        return [all(b"".join(map(of.__getitem__, ids[at])) == text.encode() for ids, of in sides) for at, text in enumerate(texts)]
+
+    def _written(self, a_ids: np.ndarray, b_ids: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> tuple[str, np.ndarray]:
+        """All groups as text, each with a semicolon behind it, and where the text of each begins and the last ends."""
+        a_size, b_size = np.diff(a_cuts), np.diff(b_cuts)
+        ids, mark = np.empty(len(a_ids) + len(b_ids), np.int64), np.full(len(a_ids) + len(b_ids), ord(","), np.uint8)
+        ids[np.arange(len(a_ids)) + np.repeat(b_cuts[:-1], a_size)] = a_ids
+        ids[np.arange(len(b_ids)) + np.repeat(a_cuts[1:], b_size)] = b_ids
+        mark[a_cuts[1:] + b_cuts[:-1] - 1] = ord("|")
+        mark[a_cuts[1:] + b_cuts[1:] - 1] = ord(";")
+        letters, size = self._digits[ids], self._n_digits[ids]
+        letters[np.arange(len(ids)), size] = mark
+        return letters[letters > 0].tobytes().decode(), np.concatenate([[0], np.cumsum(size + 1)])[a_cuts + b_cuts]
+
+    def _learn(self, words: list[str], joined: int = JOINED) -> None:
+        """Encode new words on both sides, ``joined`` of them as one text, and line up their tokens, all in one row.
+
+        A word has the same tokens behind any other that does not end in white space.
+        The words of a text that the tokens do not spell out are encoded alone.
+        """
+        rows = [words[at : at + joined] for at in range(0, len(words), joined)]
+        texts = list(map("".join, rows))
+        a = [e.ids for e in self._a.encode_batch_fast(texts, add_special_tokens=False)]
         # the model itself puts a space before what it encodes
-        b = self._b.encode([w[1:] if w[0] == " " else w for w in words], num_threads=1)
-        b = [ids if w[0] == " " else ids[1:] for w, ids in zip(words, b, strict=True)]
-        raw = [w.encode() for w in words]
-        a_ids, b_ids = _flat(a), _flat(b)
-        same = self._fits(raw, a, b, a_ids, b_ids)
+        b = self._b.encode([t[1:] if t[0] == " " else t for t in texts], num_threads=1)
+        b = [ids if t[0] == " " else ids[1:] for t, ids in zip(texts, b, strict=True)]
+        same = self._fits(texts, a, b)
         if not all(same):
-            a_ids, b_ids = (_flat(compress(side, same)) for side in (a, b))
+            a, b = (list(compress(side, same)) for side in (a, b))
+            if joined > 1:
+                self._learn([w for row, fits in zip(rows, same, strict=True) if not fits for w in row], 1)
+                words = list(chain.from_iterable(compress(rows, same)))
+        fits = np.array(same) if joined == 1 else np.ones(len(words), bool)
+        a_ids, b_ids = _flat(a), _flat(b)
         a_ends, b_ends = np.cumsum(self._a_size[a_ids]), np.cumsum(self._b_size[b_ids])
-        a_cuts, b_cuts = shared_ends(a_ends, b_ends)
-        a_text, b_text = ([self._digits[i] for i in ids.tolist()] for ids in (a_ids, b_ids))
-        groups = [
-            f"{a_text[i]}|{b_text[j]}" if k - i == m - j == 1 else f"{','.join(a_text[i:k])}|{','.join(b_text[j:m])}"
-            for i, k, j, m in zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts, strict=False)
-        ]
+        a_cuts, b_cuts = (np.array([0, *cuts]) for cuts in shared_ends(a_ends, b_ends))
         a_at, b_at, link_ends = overlaps(a_ends, b_ends)
 
-        ends = np.cumsum(np.multiply(list(map(len, raw)), same))
-        sides = [np.searchsorted(of, ends, side="right") for of in (a_ends, b_ends, a_ends[np.array(a_cuts, np.int64) - 1], link_ends)]
+        ends = np.cumsum(np.fromiter((len(w.encode()) for w in words), np.int64, len(words)) * fits)
+        sides = [np.searchsorted(of, ends, side="right") for of in (a_ends, b_ends, a_ends[a_cuts[1:] - 1], link_ends)]
         counts = np.diff(np.array(sides), prepend=0).T
-        bounds = [0, *sides[2].tolist()]
+        text, begins = self._written(a_ids, b_ids, a_cuts, b_cuts)
+        starts, stops = begins[sides[2] - counts[:, 2]], begins[sides[2]]
         self._number.update(zip(words, range(len(self.groups), len(self.groups) + len(words)), strict=True))
-        self.groups += [";".join(groups[i:j]) for i, j in zip(bounds, bounds[1:], strict=False)]
-        self.counts = np.concatenate([self.counts, np.column_stack([counts, ~np.array(same)])])
+        self.groups += [text[i:j] for i, j in zip(starts.tolist(), np.maximum(starts, stops - 1).tolist(), strict=True)]
+        self.counts = np.concatenate([self.counts, np.column_stack([counts, ~fits])])
         self._links = np.concatenate([self._links, a_ids[a_at] << 32 | b_ids[b_at]])
         self._bounds = np.concatenate([[0], np.cumsum(self.counts[:, 3])])
+        self._again = np.concatenate([self._again, np.zeros(len(words), bool)])
 
     def words(self, texts: list[str]) -> list[list[int]]:
         """Numbers of the words of each text with a space before it; an empty text has none."""
         if len(self._number) > self._max_words:
             self._forget()
         found = [split_words(text) if text else [] for text in texts]
-        fresh = list(set().union(*found).difference(self._number))
-        if fresh:
-            self._learn(fresh)
+        distinct = set().union(*found)
+        fresh = distinct.difference(self._number)
+        self._again[[self._number[word] for word in distinct - fresh]] = True
+        last = {words[-1] for words in found if words and words[-1][-1].isspace()} & fresh
+        for new, joined in ((fresh - last, JOINED), (last, 1)):
+            if new:
+                self._learn(list(new), joined)
         return [list(map(self._number.__getitem__, words)) for words in found]
 
     def summary(self, words: list[int]) -> tuple[list[int], np.ndarray, np.ndarray]:

@@ -86,6 +86,47 @@ def test_words_are_cut_as_in_whole_texts(spark, small_dir):
         assert got[row.doc_id].groups_sha256 == (hashlib.sha256(groups.encode()).hexdigest() if groups else "")
 
 
+def aligner(max_words):
+    with open(tokenizer_file(FILES[0]), encoding="utf-8") as definition, open(tokenizer_file(FILES[1]), "rb") as model:
+        return alignment.WordAligner(definition.read(), model.read(), max_words)
+
+
+class Counted:
+    """A tokenizer that notes how many texts it is given."""
+
+    def __init__(self, inner):
+        self.inner, self.texts = inner, []
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += texts
+        return self.inner.encode_batch_fast(texts, **options)
+
+
+def test_new_words_are_encoded_together():
+    words = aligner(1000)
+    words._a = Counted(words._a)
+    texts = [" ".join(f"word{i}x" for i in range(640)), "▁", "some ▁ more", "ends in space  ", "\n\nlines\tand tabs"]
+    found = words.words(texts)
+    assert len(words._a.texts) < 200
+    for text, numbers, (groups, links) in zip(texts, found, whole_text_links(texts), strict=True):
+        counts, _, times = words.summary(numbers)
+        assert bool(counts[4]) == ("▁" in text)
+        assert counts[4] or (";".join(words.groups[i] for i in numbers), times.sum(), counts[3]) == (groups, len(links), len(links))
+
+
+def test_words_of_several_batches_stay_known():
+    words = aligner(6)
+    words._a = Counted(words._a)
+    for text in ("the cat and", "the dog and", "a b c d", "the owl and", "the cat ▁ and"):
+        numbers = words.words([text])[0]
+        if "▁" not in text:
+            assert ";".join(words.groups[i] for i in numbers) == whole_text_links([text])[0][0]
+            assert words.summary(numbers)[0][3] == len(whole_text_links([text])[0][1])
+    encoded = "".join(words._a.texts)
+    assert encoded.count(" the") == encoded.count(" and") == 1
+    assert encoded.count(" cat") > 1  # forgotten since, as one batch alone had it
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.count_links(alignment.align_tokens(docs, *map(tokenizer_file, FILES))).collect() == []
