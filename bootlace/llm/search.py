Largest inner products: sort only scores that can still be among the best

Symptom: The largest_products query spent most of its time in Python, and that part grows with queries times vectors.
Evidence: On 51,282 vectors a profile put about 30 of 37 s of the scan into sorting nearly every scored pair, though a query keeps five rows. The search stage took 20 of 27 task seconds.
Fix: Exact scores below a query's k-th best so far are dropped before sorting, and the first steps of a scan are short, so that a k-th best exists early. Results are the same, including ties.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 329 -> 179 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 17 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6800 -> 847 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 538 -> 49 s, peak JVM execution memory of a task 128 -> 128 MB; with hot keys, at 0.6 GB of input CPU 222 -> 183 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -98,37 +98,42 @@ class _Queries:
 
 
 def _scan(q: _Queries, ids: np.ndarray, rows: np.ndarray, rotation: np.ndarray, head: int, k: int, step: int = 1024):
-    """Best k rows of each query, given in descending length of the rows.
+    """Best k rows of each query that reach its floor, given in descending length of the rows.
 
     The product of the leading rotated components plus the product of the two
     residual lengths bounds a score from above (Cauchy-Schwarz). A row is scored
     exactly only if its bound reaches the query's k-th score so far, or is not a
-    number because the vectors are too long to be squared.
+    number because the vectors are too long to be squared. Of the exact scores,
+    those below the k-th so far are dropped before the rest is sorted. The first
+    steps are short, so that few rows are sorted before there is a k-th score.
     """
     best = np.repeat(q.floor[:, None], k, axis=1)
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     length = _lengths(rows)
-    for at in range(0, len(rows), step):
-        block = rows[at : at + step]
+    at, size = 0, min(64, step)
+    while at < len(rows):
+        part = slice(at, at + size)
         slack = 1e-9 * (q.length * length[at] + 1.0)
         live = np.flatnonzero(~(q.length * length[at] + slack < best[:, 0]))
         if not len(live):
             break
-        turned = block @ rotation
+        turned = rows[part] @ rotation
         bound = q.head[live] @ turned[:, :head].T + np.outer(q.tail[live], _lengths(turned[:, head:]))
-        i, j = np.nonzero(~(bound + slack[live, None] < best[live, :1]) & (q.ids[live, None] != ids[at : at + step]))
-        if not len(i):
-            continue
-        some, column = np.unique(j, return_inverse=True)
-        score = _scores(q.vectors[live], block[some], i, column, q.length.max() * length[at])
-        i, vec = live[i], ids[at + j]
-        order = np.lexsort((vec, -score, i))
-        place = np.arange(len(i)) - np.searchsorted(i[order], i[order])
-        top, place = order[place < k], place[place < k]
-        found.append((i[top], vec[top], score[top]))
-        fresh = np.full((len(best), k), -np.inf)
-        fresh[i[top], place] = score[top]
-        best = np.sort(np.concatenate([best, fresh], axis=1), axis=1)[:, -k:]
+        reach = ~(bound + slack[live, None] < best[live, :1]) & (q.ids[live, None] != ids[part])
+        some = np.flatnonzero(reach.any(axis=0))
+        if len(some):
+            i, j = np.nonzero(reach[:, some])
+            score = _scores(q.vectors[live], rows[part][some], i, j, q.length.max() * length[at])
+            high = score >= best[live[i], 0]
+            i, vec, score = live[i[high]], ids[part][some[j[high]]], score[high]
+            order = np.lexsort((vec, -score, i))
+            place = np.arange(len(i)) - np.searchsorted(i[order], i[order])
+            top, place = order[place < k], place[place < k]
+            found.append((i[top], vec[top], score[top]))
+            fresh = np.full((len(best), k), -np.inf)
+            fresh[i[top], place] = score[top]
+            best = np.sort(np.concatenate([best, fresh], axis=1), axis=1)[:, -k:]
+        at, size = at + size, min(2 * size, step)
     if not found:
         none = np.zeros(0, np.int64)
         return none, none, none

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bootlace.llm.search import top_products
+from bootlace.llm.search import _Queries, _scan, top_products
 
 SCHEMA = "vec_id long, embedding array<double>, label int, rank string, score string"
 
@@ -57,3 +57,19 @@ def test_lengths_have_no_limit(spark):
 def test_scores_beyond_a_long_are_an_error(spark, sign):
     with pytest.raises(Exception, match="does not fit a long"):
         found(spark, [(0, [2.0**40]), (1, [sign * 2.0**40])], 5)
+
+
+def test_scan_returns_only_rows_that_reach_the_floor():
+    rng = np.random.default_rng(3)
+    rows = np.floor(256 * rng.normal(size=(3000, 12)))
+    rows = rows[np.argsort(-(rows**2).sum(1))]
+    rows[1000:1100] = rows[1000]  # ties, decided by id
+    ids, products = rng.permutation(3000), rows[:40] @ rows.T
+    products[np.arange(40), np.arange(40)] = -np.inf  # no query meets itself
+    floor = np.sort(products, axis=1)[:, -3].astype(np.int64)  # two others are higher
+    rotation = np.linalg.eigh(rows.T @ rows)[1][:, ::-1]
+    query, vec, score = _scan(_Queries(ids[:40], ids[:40], rows[:40], floor, rotation, 4), ids, rows, rotation, 4, k=5)
+    for q in range(40):
+        reach = np.flatnonzero(products[q] >= floor[q])
+        best = sorted((-int(products[q, n]), int(ids[n])) for n in reach)[:5]
+        assert [(-int(s), int(v)) for v, s in zip(vec[query == q], score[query == q], strict=True)] == best
