@@ -140,27 +140,37 @@ def write_ids(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 0,
 
 
 def read_documents(blocks: DataFrame) -> DataFrame:
-    """Decode id files: one row per document, with the ids before it in the corpus."""
+    """Decode id files: one row per document, with the ids before it in the corpus.
+
+    Each block is decoded where it is read. What precedes it is joined to its documents
+    afterwards, so that only the columns that the caller selects are shuffled.
+    """
     per_block = blocks.select("file", "block", "n_ids")
     order = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
     bases = per_block.select("file", "block", F.coalesce(F.sum("n_ids").over(order), F.lit(0)).alias("base"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for n in range(batch.num_rows):  # a file may come as one batch; only one block at a time is copied
+                row = batch.slice(n, 1).to_pylist()[0]
                 ids = unpack_ids(np.frombuffer(row["words"], "<u8")).astype("<u4")
                 bounds = [*row["doc_starts"], len(ids)]
                 spans = list(zip(bounds[:-1], bounds[1:], strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [
+                        pa.array([row["file"]] * len(spans), pa.int32()),
+                        pa.array([row["block"]] * len(spans), pa.int32()),
                         pa.array(row["doc_ids"], pa.int64()),
-                        pa.array([row["base"] + a for a, _ in spans], pa.int64()),
+                        pa.array(bounds[:-1], pa.int64()),
                         pa.array([b - a for a, b in spans], pa.int64()),
                         pa.array([crc32(ids[a:b]) for a, b in spans], pa.int64()),
                         pa.array([ids[a:b].tobytes() for a, b in spans], pa.binary()),
                     ],
-                    ["doc_id", "start", "n_tokens", "ids_crc32", "ids"],
+                    ["file", "block", "doc_id", "offset", "n_tokens", "ids_crc32", "ids"],
                 )
 
-    located = blocks.join(bases, ["file", "block"]).select("base", "doc_ids", "doc_starts", "words")
-    return located.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
+    decoded = blocks.select("file", "block", "doc_ids", "doc_starts", "words").mapInArrow(
+        run, "file int, block int, doc_id long, offset long, n_tokens long, ids_crc32 long, ids binary"
+    )
+    start = (F.col("base") + F.col("offset")).alias("start")
+    return decoded.join(bases, ["file", "block"]).select("doc_id", start, "n_tokens", "ids_crc32", "ids")

@@ -7,6 +7,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bootlace.llm.id_files import pack_ids, read_documents, unpack_ids, write_ids
@@ -83,6 +84,22 @@ def test_id_files_give_back_every_document(spark, docs, scratch):
         before += len(ids)
 
 
+def test_reading_positions_shuffles_no_ids(spark, docs, scratch):
+    write_ids(docs.withColumn("doc_id", F.expr("nullif(doc_id, 1) div 7")), folder_file("byte_bpe_50k.json"), f"{scratch}/some", block_ids=4000)
+    found = read_documents(spark.read.parquet(f"{scratch}/some")).select("doc_id", "start", "n_tokens")
+    node = found._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().apply(0)
+    sides = [node.children().apply(n).output() for n in range(2)]
+    moved = {side.apply(n).name() for side in sides for n in range(side.size())}
+    assert moved == {"file", "block", "doc_id", "offset", "n_tokens", "base"}
+    rows = sorted(found.collect(), key=lambda r: r.start)
+    keys = [r.doc_id for r in rows]
+    assert keys == [None, 0, 0, 0, 1, 1, 1, 2, 2, 3]  # null first, repeated ids each
+    ends = np.cumsum([r.n_tokens for r in rows])
+    assert [r.start for r in rows] == [0, *ends[:-1]]
+
+
 def test_empty_table(spark, docs, scratch):
     assert pack(docs.limit(0), folder_file("word_bpe_49k.json")).count() == 0
     write_ids(docs.limit(0), folder_file("byte_bpe_50k.json"), f"{scratch}/none")
