@@ -118,6 +118,10 @@ def parse(html: str) -> Element:
             open_elements.append(element)
 
 
+def _is_container(element: Element) -> bool:
+    return element.name in BLOCKS and element.name not in TEXT_BLOCKS and not element.main
+
+
 def containers(root: Element) -> set[int]:
     """Hash every subtree, and return those of containers that a template may repeat.
 
@@ -139,7 +143,7 @@ def containers(root: Element) -> set[int]:
             else:
                 parts.append(" ".join(child.split()))
         element.print = xxhash.xxh3_64_intdigest("\x00".join(parts)) - 2**63
-        if element.name in BLOCKS and element.name not in TEXT_BLOCKS and not element.main and not element.dropped:
+        if _is_container(element) and not element.dropped:
             found.add(element.print)
     return found
 
@@ -161,6 +165,39 @@ def content(root: Element) -> int:
     return xxhash.xxh3_64_intdigest(",".join(map(str, found))) - 2**63
 
 
+def _main_elements(root: Element) -> list[Element]:
+    """The outermost main elements, in page order."""
+    mains, stack = [], [root]
+    while stack:
+        element = stack.pop()
+        if element.dropped:
+            continue
+        if element.name in ("article", "main"):
+            mains.append(element)
+        else:
+            stack += [c for c in reversed(element.children) if isinstance(c, Element)]
+    return mains
+
+
+def text_containers(root: Element) -> set[int]:
+    """Hashes of the containers among the text of a page. :func:`main_text` is the same with and without a
+    set of repeated containers that has none of these. Needs the hashes of :func:`containers`."""
+    found: set[int] = set()
+    for start in (_main_elements(root), [root]):
+        has_text, stack = False, list(start)
+        while stack:
+            item = stack.pop()
+            if isinstance(item, str):
+                has_text |= bool(item.strip())
+            elif not item.dropped:
+                if _is_container(item):
+                    found.add(item.print)
+                stack += item.children
+        if has_text:
+            break
+    return found
+
+
 def main_text(root: Element, repeated: frozenset[int] | set[int] = frozenset()) -> str:
     """Text blocks in page order, one per line: those of the main element if the
     page has one with text, otherwise those of the whole page."""
@@ -176,7 +213,7 @@ def main_text(root: Element, repeated: frozenset[int] | set[int] = frozenset())
                 blocks[-1].append(item)
             elif item.name == "br":
                 blocks[-1].append(" ")
-            elif not item.dropped and not (item.print in repeated and item.name in BLOCKS and item.name not in TEXT_BLOCKS and not item.main):
+            elif not item.dropped and not (item.print in repeated and _is_container(item)):
                 if item.name in BLOCKS:
                     blocks.append([])
                     stack.append(None)
@@ -184,15 +221,7 @@ def main_text(root: Element, repeated: frozenset[int] | set[int] = frozenset())
         lines = (" ".join("".join(block).split()) for block in blocks)
         return "\n".join(line for line in lines if line)
 
-    mains, stack = [], [root]
-    while stack:
-        element = stack.pop()
-        if element.dropped:
-            continue
-        if element.name in ("article", "main"):
-            mains.append(element)
-        else:
-            stack += [c for c in reversed(element.children) if isinstance(c, Element)]
+    mains = _main_elements(root)
     return (collect(mains) if mains else "") or collect([root])
 
 
@@ -217,26 +246,39 @@ def extract_pages(pages: DataFrame, min_pages: int = 10) -> DataFrame:
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, articles = [], []
+            found, among_text, articles = [], [], []
             for html in batch.column("html").to_pylist():
                 root = parse(html)
                 found.append(list(containers(root)))
+                among_text.append(list(text_containers(root)))
                 articles.append(content(root))
-            columns = [batch.column("host"), batch.column("page_key"), pa.array(articles, pa.int64()), pa.array(found, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["host", "page_key", "article", "prints"])
+            prints = [pa.array(x, pa.list_(pa.int64())) for x in (found, among_text)]
+            columns = [batch.column("host"), batch.column("page_key"), pa.array(articles, pa.int64()), *prints]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "page_key", "article", "prints", "text_prints"])
 
-    hashed = keyed.select("host", "page_key", "html").mapInArrow(hashes, "host string, page_key long, article long, prints array<long>")
+    hashed = keyed.select("host", "page_key", "html").mapInArrow(hashes, "host string, page_key long, article long, prints array<long>, text_prints array<long>")
     seen = stored(hashed.dropDuplicates(["host", "page_key"]), "page-elements")  # read twice below
-    each = seen.select("host", "page_key", "article", F.explode("prints").alias("print"))
+    each = seen.select("host", "page_key", "article", "text_prints", F.explode("prints").alias("print"))
     repeated = each.groupBy("host", "print").agg(F.count_distinct("article").alias("articles")).where(F.col("articles") >= min_pages)
-    removals = each.join(repeated.select("host", "print"), ["host", "print"]).groupBy("host", "page_key").agg(F.collect_list("print").alias("repeated"))
+    # a template changes only pages that have one of its containers among their text, and those get all of them
+    removals = (
+        each.where(F.size("text_prints") > 0)
+        .withColumn("in_text", F.array_contains("text_prints", F.col("print")))
+        .join(repeated, ["host", "print"])
+        .groupBy("host", "page_key")
+        .agg(F.collect_list("print").alias("repeated"), F.max("in_text").alias("in_text"))
+        .where("in_text")
+        .select("host", "page_key", "repeated")
+    )
+    removals = stored(removals, "page-removals")  # with its size known, pages are not shuffled to join a small one
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for html, repeated in zip(batch.column("html").to_pylist(), batch.column("repeated").to_pylist(), strict=True):
                 root = parse(html)
-                containers(root)
+                if repeated:
+                    containers(root)  # hashes are compared only with those of repeated containers
                 out.append(main_text(root, frozenset(repeated or ())))
             columns = [batch.column("page_id"), batch.column("url"), pa.array(out, pa.string()), pa.array(map(len, out), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])

@@ -1,7 +1,9 @@
+import random
+
 from pyspark.sql import functions as F
 
 from bootlace.llm.language import fit_languages, identify
-from bootlace.llm.pages import extract_pages
+from bootlace.llm.pages import containers, extract_pages, main_text, parse, text_containers
 
 
 def test_languages_of_held_out_texts(spark, mid_dir):
@@ -74,3 +76,45 @@ def test_section_template_goes_on_hosts_of_any_size(spark):
     for others in (0, 900):
         pages = [f"{menu}<p>Text {i}</p>" for i in range(12)] + [f"<p>Other {i}</p>" for i in range(others)]
         assert texts_of(spark, pages)[:12] == [f"Text {i}" for i in range(12)]
+
+
+def random_html(rng, depth=0):
+    parts = []
+    for _ in range(rng.randint(0, 3)):
+        name = rng.choice(["div", "ul", "section", "p", "li", "b", "article", "main", "nav", 'div class="ad"', "br"])
+        inner = "" if depth == 4 or name == "br" else random_html(rng, depth + 1)
+        parts.append(rng.choice(["", " ", "one", "two "]) + f"<{name}>" + inner + ("" if name == "br" else f"</{name.split()[0]}>"))
+    return "".join(parts)
+
+
+def test_only_containers_among_the_text_change_it():
+    rng = random.Random(5)
+    changed = 0
+    for _ in range(4000):
+        root = parse(random_html(rng))
+        found, among_text = containers(root), text_containers(root)
+        assert among_text <= found
+        assert main_text(root, found - among_text) == main_text(root)
+        changed += main_text(root, among_text) != main_text(root)
+    assert changed > 200
+
+
+def test_template_around_articles_moves_no_pages(spark):
+    """A menu on every page lies outside the articles, so no page needs a join that shuffles its markup."""
+    rows = [(i, f"https://h{i % 20}.example/{i}", f"<nav><ul><li>Menu</ul></nav><div><p>Welcome</div><article><p>Text {i}</article>") for i in range(2000)]
+    rows += [(5000, None, None), (5001, "https://h1.example/", ""), rows[7], (7, None, rows[7][2])]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        texts = sorted((r.page_id, r.text) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert texts == sorted([*((i, f"Text {i}") for i in range(2000)), (5000, ""), (5001, ""), (7, "Text 7"), (7, "Text 7")])
+
+
+def test_main_element_of_template_text_alone_gives_way_to_the_page(spark):
+    pages = [f"<div>Top</div><main><section>Please sign in</section></main><p>Text {i}</p>" for i in range(12)]
+    assert texts_of(spark, pages) == [f"Text {i}" for i in range(12)]
